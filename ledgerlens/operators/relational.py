@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.01, seed: int = 17) -> list:
+def hot_keys(
+    df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.05, min_rows: int = 30, seed: int = 17
+) -> list:
     """Keys holding at least ``share`` of the rows of ``df``, estimated from a seeded sample.
 
-    At most ``1 / share`` keys can qualify, so the list is small by construction and safe to
-    hold on the driver and ship to every task.
+    A key must also reach ``min_rows`` sampled rows, so sampling noise on small inputs does not
+    mark ordinary keys. At most ``1 / share`` keys can qualify, so the list is small by
+    construction and safe to hold on the driver and ship to every task.
     """
     sample = df.select(key).where(F.col(key).isNotNull()).sample(False, fraction, seed)
     total = sample.count()
@@ -27,7 +30,7 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.0
     limit = int(1 / share) + 1
     rows = (
         sample.groupBy(key).count()
-        .where(F.col("count") >= F.lit(max(1.0, share * total)))
+        .where(F.col("count") >= F.lit(max(float(min_rows), share * total)))
         .orderBy(F.desc("count"))
         .limit(limit)
         .collect()
@@ -55,12 +58,14 @@ def salted_join(
     is_hot = F.col(key).isin(list(hot))
     salted_big = big.withColumn(
         "_salt",
-        F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets))).otherwise(F.lit(0)),
+        F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets))).otherwise(F.lit(0)).cast("long"),
     )
     salted_small = small.withColumn(
         "_salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))).cast(
-            "long"
+        F.explode(
+            F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).otherwise(
+                F.array(F.lit(0).cast("long"))
+            )
         ),
     )
     return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
