@@ -100,3 +100,12 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 def bround_half_even(col: Column, places: int) -> Column:
     return F.bround(col, places)
+
+
+def exact_mean(col: str | Column) -> Column:
+    """Mean of a decimal column as double: the sum stays exact in decimal before one division.
+
+    Spark's ``avg`` on decimals rounds the result to six places; this keeps full precision.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))

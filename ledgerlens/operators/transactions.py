@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import month_name, ts_lit
+from ledgerlens.functions.columns import exact_mean, month_name, ts_lit
 from ledgerlens.operators.relational import hot_keys, salted_join
 
 ENRICHED_COLUMNS = ("transaction_id", "account_id", "transaction_date", "amount", "transaction_type")
@@ -21,7 +21,7 @@ def transaction_kpis(txns: DataFrame) -> DataFrame:
     """Distinct transactions and the mean amount over all non-null rows."""
     return txns.agg(
         F.count_distinct("transaction_id").alias("transactions"),
-        F.avg("amount").cast("double").alias("avg_amount"),
+        exact_mean("amount").alias("avg_amount"),
     )
 
 
