@@ -7,7 +7,7 @@ import os
 from pyspark.sql import SparkSession
 
 #: Session option naming the folder where jobs write their tables (outbox, features, models).
-OUTPUT_DIR_CONF = "ledgerlens.output.dir"
+OUTPUT_DIR_CONF = "spark.ledgerlens.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerlens", **conf: str) -> SparkSession:
@@ -52,7 +52,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
-    """Folder for a job's written tables: ``ledgerlens.output.dir`` or the SQL warehouse folder."""
+    """Folder for a job's written tables: ``spark.ledgerlens.output.dir`` or the SQL warehouse folder."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
     if root.startswith("file:"):
         root = root[len("file:"):]
