@@ -75,8 +75,12 @@ def _key(row):
     return tuple((v is None, str(v) if not isinstance(v, float) else f"{v:.6g}") for v in row)
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9, ordered: bool = False):
-    """Rows equal up to order (unless ``ordered``) and float rounding."""
+def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-7, ordered: bool = False):
+    """Rows equal up to order (unless ``ordered``) and float rounding.
+
+    Floats compare with a relative tolerance: engines sum and accumulate moments in different
+    orders and with different algorithms, which moves the last digits.
+    """
     a = [tuple(_norm(v) for v in r) for r in actual]
     e = [tuple(_norm(v) for v in r) for r in expected]
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
