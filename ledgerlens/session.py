@@ -57,3 +57,17 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, *parts)
+
+
+def stream_checkpoint(spark: SparkSession, *parts: str) -> str:
+    """A stable checkpoint location for a streaming query under ``spark.checkpoint.dir``.
+
+    Unlike ``SparkContext.setCheckpointDir`` (which adds a fresh folder per application), this
+    path is the same on every run, so a restarted query resumes where it stopped.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running a stream")
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    return os.path.join(base, "streams", *parts)
