@@ -17,6 +17,7 @@ from ledgerlens.functions.columns import shift_months
 from ledgerlens.functions.stats import exact_quantiles
 from ledgerlens.operators import models as ml
 from ledgerlens.operators.features import customer_features as build_features
+from ledgerlens.operators.relational import hot_keys, salted_join
 from ledgerlens.session import output_dir
 from ledgerlens.sources import BankTables
 from ledgerlens.sources.outbox import append_new
@@ -99,7 +100,7 @@ def fraud_alert_run(spark: SparkSession, data_dir: str, as_of: datetime = REPORT
     alerts = decided.where("alert").select(
         "transaction_id", "customer_id", "amount", "probability", F.lit(as_of.date()).alias("alert_date")
     )
-    append_new(alerts, output_dir(spark, "outbox", "fraud_alerts"), "transaction_id", "alert_date")
+    append_new(alerts, output_dir(spark, "outbox", "held_transactions"), "transaction_id", "alert_date")
     return decided.select("transaction_id", "customer_id", "amount", "probability", "risk_level", "action", "alert")
 
 
@@ -136,3 +137,31 @@ SELECT t.transaction_id, t.transaction_type, t.amount,
   CASE WHEN t.amount::DOUBLE < q.q1 - 1.5 * (q.q3 - q.q1) OR t.amount::DOUBLE > q.q3 + 1.5 * (q.q3 - q.q1)
        THEN -1 ELSE 1 END AS fraud
 FROM t LEFT JOIN q ON t.transaction_type IS NOT DISTINCT FROM q.transaction_type"""
+
+
+def fraud_alerts_for_scores(
+    spark: SparkSession, data_dir: str, scores: DataFrame, as_of: datetime = REPORT_AS_OF
+) -> DataFrame:
+    """Alert rows for scored transactions at or above 0.5, added to the outbox at most once.
+
+    ``scores`` holds transaction_id and probability from any scorer. The job attaches each
+    transaction's amount, date and owner (through accounts), the owner's tenure, balance and
+    recency at ``as_of``, and the alert text; every returned alert is in the outbox exactly
+    once, however often the job runs.
+    """
+    from ledgerlens.operators.reports import fraud_alert_rows
+
+    t = BankTables(spark, data_dir)
+    tx = t.txns.dropDuplicates(["transaction_id"]).select("transaction_id", "account_id", "amount", "transaction_date")
+    owners = t.accounts.where(F.col("account_id").isNotNull()).select("account_id", "customer_id")
+    scored = scores.select("transaction_id", "probability").join(tx, "transaction_id")
+    hot = hot_keys(scored, "account_id")
+    scored = salted_join(scored, owners, "account_id", spread_by=("transaction_id",), hot=hot)
+    alerts = fraud_alert_rows(scored, write_features(spark, t, as_of)).checkpoint(eager=True)
+    append_new(
+        alerts.withColumn("alert_date", F.lit(as_of.date())),
+        output_dir(spark, "outbox", "fraud_alerts"),
+        "transaction_id",
+        "alert_date",
+    )
+    return alerts
