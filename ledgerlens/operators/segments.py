@@ -9,6 +9,8 @@ clustering every customer.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -110,15 +112,19 @@ def behavior_segments(flags: DataFrame, k: int = 3, seed: int = 42, starts: int
     z = standardize_flags(flags)
     zcols = [c for c in z.columns if c != "customer_id"]
     with_flags = flags.join(z, "customer_id")
-    points = with_flags.groupBy(*FLAGS, *zcols).agg(F.count("*").cast("double").alias("weight"))
+    # At most 16 rows, so one partition: each k-means step is then a single small task.
+    points = with_flags.groupBy(*FLAGS, *zcols).agg(F.count("*").cast("double").alias("weight")).coalesce(1)
     points = VectorAssembler(inputCols=zcols, outputCol="features").transform(points).cache()
-    best = None
-    for s in range(seed, seed + starts):
-        model = KMeans(k=k, seed=s, weightCol="weight", maxIter=100, tol=0.0).fit(points)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0] - 1e-12:
-            best = (cost, model)
-    model = best[1]
+
+    def fit(s: int):
+        model = KMeans(k=k, seed=s, weightCol="weight", maxIter=50, tol=1e-9).fit(points)
+        return model.summary.trainingCost, s, model
+
+    # The starts are independent small jobs, so they run concurrently (as cross-validation
+    # does); the lowest cost wins, ties to the earliest seed.
+    with ThreadPoolExecutor(max_workers=min(starts, 8)) as pool:
+        fits = list(pool.map(fit, range(seed, seed + starts)))
+    model = min(fits, key=lambda f: (f[0], f[1]))[2]
     assigned = model.transform(points).select(*FLAGS, "weight", F.col("prediction").alias("cluster"))
     # At most 16 rows: one per flag combination.
     rows = assigned.collect()

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import clean_rate, parse_join_date
+from ledgerlens.sources.files import read_csv_table
 from ledgerlens.sources.tables import BANK_TABLES, SCHEMAS, read_table
 
 #: Tables that may come from the operational database, always together.
@@ -59,11 +60,21 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
 
 
+def read_files(spark: SparkSession, files_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """One table's file copy: ``<name>.parquet`` or headered ``<name>.csv`` in ``files_dir``."""
+    if file_format == "csv":
+        return read_csv_table(spark, os.path.join(files_dir, f"{name}.csv"), name)
+    return read_table(spark, files_dir, name)
+
+
 def resolve_sources(
-    spark: SparkSession, files_dir: str, database: Callable[[str], DataFrame] | None = None
+    spark: SparkSession,
+    files_dir: str,
+    database: Callable[[str], DataFrame] | None = None,
+    file_format: str = "parquet",
 ) -> tuple[dict[str, DataFrame], str]:
     """Raw relations for every table and the name of the source used for the database tables."""
-    tables = {name: read_table(spark, files_dir, name) for name in BANK_TABLES}
+    tables = {name: read_files(spark, files_dir, name, file_format) for name in BANK_TABLES}
     if database is None:
         return tables, "files"
     try:
@@ -92,12 +103,14 @@ def load_bank_tables(
     files_dir: str,
     out_dir: str,
     database: Callable[[str], DataFrame] | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Load every bank table; write typed and quarantine tables; return counts per table.
 
-    Columns: table, rows_read, rows_rejected, rows_written, unparsed_values, source.
+    File copies are Parquet or headered CSV (``file_format``). Columns of the result: table,
+    rows_read, rows_rejected, rows_written, unparsed_values, source.
     """
-    raw_tables, source = resolve_sources(spark, files_dir, database)
+    raw_tables, source = resolve_sources(spark, files_dir, database, file_format)
     counts = []
     for name in BANK_TABLES:
         converted, unparsed = typed(name, raw_tables[name])
