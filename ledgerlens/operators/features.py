@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_yes, parse_join_date, shift_months, ts_lit
+from ledgerlens.operators.transactions import one_row_per_transaction
 
 FEATURES = (
     "tenure",
@@ -77,8 +78,9 @@ def customer_features(
         )
     )
 
-    dated = txns.where(F.col("account_id").isNotNull() & (F.col("transaction_date") <= t)).dropDuplicates(
-        ["transaction_id"]
+    dated = one_row_per_transaction(
+        txns.where(F.col("account_id").isNotNull() & (F.col("transaction_date") <= t)),
+        ("account_id", "transaction_date", "amount"),
     )
     per_account = dated.groupBy("account_id").agg(
         F.max("transaction_date").alias("last_tx"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import parse_join_date, shift_months, ts_lit
 from ledgerlens.operators.features import FEATURES, NO_ROW_DEFAULTS
 from ledgerlens.operators.relational import hot_keys, salted_join
+from ledgerlens.operators.transactions import one_row_per_transaction
 
 #: Churn risk bands by probability: below 0.3 Low, below 0.7 Medium, else High.
 CHURN_BANDS = ((0.3, "Low Risk"), (0.7, "Medium Risk"))
@@ -143,17 +144,15 @@ def _with_owner_features(rows: DataFrame, features: DataFrame, amount_col: str)
 
 def fraud_training_rows(fraud: DataFrame, features: DataFrame) -> DataFrame:
     """Reviewed transactions (one per id, non-null outcome) with owner features and the label."""
-    reviewed = (
-        fraud.where(F.col("fraud").isNotNull())
-        .dropDuplicates(["transaction_id"])
-        .select("transaction_id", "customer_id", "amount", F.when(F.col("fraud") == -1, 1).otherwise(0).alias("label"))
+    reviewed = one_row_per_transaction(fraud.where(F.col("fraud").isNotNull()), ("customer_id", "amount", "fraud")).select(
+        "transaction_id", "customer_id", "amount", F.when(F.col("fraud") == -1, 1).otherwise(0).alias("label")
     )
     return _with_owner_features(reviewed, features, "amount")
 
 
 def transactions_to_score(txns: DataFrame, accounts: DataFrame, features: DataFrame) -> DataFrame:
     """One row per distinct transaction with its owner (through accounts) and owner features."""
-    distinct_tx = txns.dropDuplicates(["transaction_id"]).select("transaction_id", "account_id", "amount", "transaction_date")
+    distinct_tx = one_row_per_transaction(txns, ("account_id", "amount", "transaction_date"))
     owners = accounts.where(F.col("account_id").isNotNull()).select("account_id", "customer_id")
     hot = hot_keys(distinct_tx, "account_id")
     owned = salted_join(distinct_tx, owners, "account_id", spread_by=("transaction_id",), hot=hot)

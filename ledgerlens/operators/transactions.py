@@ -17,6 +17,17 @@ from ledgerlens.operators.relational import hot_keys, salted_join
 ENRICHED_COLUMNS = ("transaction_id", "account_id", "transaction_date", "amount", "transaction_type")
 
 
+def one_row_per_transaction(txns: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
+    """One row per transaction_id with ``columns`` taken from its copies.
+
+    Copies of a transaction agree on their non-null values but may differ in which fields are
+    null (a re-delivery can lose a field), so each column takes its non-null value whichever
+    copy carries it. This is a grouped aggregate, so it costs one shuffle like a de-duplication
+    and is deterministic under any row order.
+    """
+    return txns.groupBy("transaction_id").agg(*[F.max(c).alias(c) for c in columns])
+
+
 def transaction_kpis(txns: DataFrame) -> DataFrame:
     """Distinct transactions and the mean amount over all non-null rows."""
     return txns.agg(

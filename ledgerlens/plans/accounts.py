@@ -89,9 +89,9 @@ def dormancy_by_type(spark: SparkSession, data_dir: str, as_of: datetime = REPOR
 
 
 DORMANCY_BY_TYPE_SQL = f"""WITH {_ACCT_LAST}
-SELECT account_type, count_if(dormant)::BIGINT AS dormant_accounts, count(*)::BIGINT AS total_accounts,
-       count_if(dormant)::DOUBLE / count(*) AS dormancy_rate
-FROM d WHERE account_type IS NOT NULL GROUP BY account_type HAVING count_if(dormant) > 0"""
+SELECT account_type, count(*) FILTER (WHERE dormant)::BIGINT AS dormant_accounts, count(*)::BIGINT AS total_accounts,
+       count(*) FILTER (WHERE dormant)::DOUBLE / count(*) AS dormancy_rate
+FROM d WHERE account_type IS NOT NULL GROUP BY account_type HAVING count(*) FILTER (WHERE dormant) > 0"""
 
 
 def top_dormant_accounts(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF, k: int = 10) -> DataFrame:

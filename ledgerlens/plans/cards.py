@@ -20,9 +20,9 @@ def card_kpis(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF
 CARD_KPIS_SQL = """SELECT count(DISTINCT card_id)::BIGINT AS cards, count(DISTINCT customer_id)::BIGINT AS holders,
   CASE WHEN count(DISTINCT customer_id) = 0 THEN NULL
        ELSE count(DISTINCT card_id)::DOUBLE / count(DISTINCT customer_id) END AS cards_per_holder,
-  count_if(expiration_date > TIMESTAMP '2024-07-01' AND expiration_date <= TIMESTAMP '2024-09-29')::BIGINT AS expiring_90d,
+  count(*) FILTER (WHERE expiration_date > TIMESTAMP '2024-07-01' AND expiration_date <= TIMESTAMP '2024-09-29')::BIGINT AS expiring_90d,
   CASE WHEN count(DISTINCT card_id) = 0 THEN 0.0
-       ELSE count_if(expiration_date > TIMESTAMP '2024-07-01') * 100.0 / count(DISTINCT card_id) END AS active_percent
+       ELSE count(*) FILTER (WHERE expiration_date > TIMESTAMP '2024-07-01') * 100.0 / count(DISTINCT card_id) END AS active_percent
 FROM cards"""
 
 

@@ -25,9 +25,9 @@ def fraud_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.fraud_kpis(BankTables(spark, data_dir).fraud)
 
 
-FRAUD_KPIS_SQL = """SELECT count_if(fraud = -1)::BIGINT AS fraud_rows,
-  (count(*) - count_if(fraud = -1))::BIGINT AS legitimate_rows, count(*)::BIGINT AS total_rows,
-  CASE WHEN count(*) = 0 THEN NULL ELSE count_if(fraud = -1)::DOUBLE / count(*) END AS fraud_share,
+FRAUD_KPIS_SQL = """SELECT count(*) FILTER (WHERE fraud = -1)::BIGINT AS fraud_rows,
+  (count(*) - count(*) FILTER (WHERE fraud = -1))::BIGINT AS legitimate_rows, count(*)::BIGINT AS total_rows,
+  CASE WHEN count(*) = 0 THEN NULL ELSE count(*) FILTER (WHERE fraud = -1)::DOUBLE / count(*) END AS fraud_share,
   coalesce(sum(CASE WHEN fraud = -1 THEN amount END), 0)::DECIMAL(28,2) AS fraud_amount
 FROM fraud_txns"""
 

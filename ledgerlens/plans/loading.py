@@ -30,13 +30,13 @@ def load_bank_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count(table: str, key: str, unparsed: str = "0") -> str:
-    return f"""SELECT '{table}' AS "table", count(*)::BIGINT AS rows_read, count_if({key} IS NULL)::BIGINT AS rows_rejected,
-  (count(*) - count_if({key} IS NULL))::BIGINT AS rows_written, ({unparsed})::BIGINT AS unparsed_values FROM {table}"""
+    return f"""SELECT '{table}' AS "table", count(*)::BIGINT AS rows_read, count(*) FILTER (WHERE {key} IS NULL)::BIGINT AS rows_rejected,
+  (count(*) - count(*) FILTER (WHERE {key} IS NULL))::BIGINT AS rows_written, ({unparsed})::BIGINT AS unparsed_values FROM {table}"""
 
 
-_JOIN_UNPARSED = """count_if(join_date IS NOT NULL AND coalesce(try_strptime(trim(join_date), '%Y-%m-%d %H:%M:%S'),
+_JOIN_UNPARSED = """count(*) FILTER (WHERE join_date IS NOT NULL AND coalesce(try_strptime(trim(join_date), '%Y-%m-%d %H:%M:%S'),
   try_strptime(trim(join_date), '%Y-%m-%d')) IS NULL)"""
-_RATE_UNPARSED = """count_if(interest_rate IS NOT NULL AND (CASE WHEN regexp_full_match(
+_RATE_UNPARSED = """count(*) FILTER (WHERE interest_rate IS NOT NULL AND (CASE WHEN regexp_full_match(
   translate(trim(interest_rate), ',٫', '..'), '([0-9]+\\.?[0-9]*|\\.[0-9]+)')
   THEN TRY_CAST(translate(trim(interest_rate), ',٫', '..') AS DECIMAL(9,4)) END) IS NULL)"""
 

@@ -18,6 +18,7 @@ from ledgerlens.functions.stats import exact_quantiles
 from ledgerlens.operators import models as ml
 from ledgerlens.operators.features import customer_features as build_features
 from ledgerlens.operators.relational import hot_keys, salted_join
+from ledgerlens.operators.transactions import one_row_per_transaction
 from ledgerlens.session import output_dir
 from ledgerlens.sources import BankTables
 from ledgerlens.sources.outbox import append_new
@@ -107,7 +108,7 @@ def fraud_alert_run(spark: SparkSession, data_dir: str, as_of: datetime = REPORT
 def flag_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
     """The -1/1 fraud flag: amounts outside interquartile fences of their transaction type."""
     txns = BankTables(spark, data_dir).txns
-    return outlier_flags(txns.dropDuplicates(["transaction_id"]), k)
+    return outlier_flags(one_row_per_transaction(txns, ("transaction_type", "amount")), k)
 
 
 def outlier_flags(tx: DataFrame, k: float = 1.5) -> DataFrame:
@@ -130,7 +131,8 @@ def outlier_flags(tx: DataFrame, k: float = 1.5) -> DataFrame:
     )
 
 
-FLAG_OUTLIERS_SQL = """WITH t AS (SELECT DISTINCT ON (transaction_id) transaction_id, transaction_type, amount FROM txns),
+FLAG_OUTLIERS_SQL = """WITH t AS (SELECT transaction_id, max(transaction_type) AS transaction_type, max(amount) AS amount FROM txns
+        GROUP BY transaction_id),
   q AS (SELECT transaction_type, quantile_cont(amount::DOUBLE, 0.25) AS q1, quantile_cont(amount::DOUBLE, 0.75) AS q3
         FROM t WHERE amount IS NOT NULL GROUP BY 1)
 SELECT t.transaction_id, t.transaction_type, t.amount,
@@ -152,7 +154,7 @@ def fraud_alerts_for_scores(
     from ledgerlens.operators.reports import fraud_alert_rows
 
     t = BankTables(spark, data_dir)
-    tx = t.txns.dropDuplicates(["transaction_id"]).select("transaction_id", "account_id", "amount", "transaction_date")
+    tx = one_row_per_transaction(t.txns, ("account_id", "amount", "transaction_date"))
     owners = t.accounts.where(F.col("account_id").isNotNull()).select("account_id", "customer_id")
     scored = scores.select("transaction_id", "probability").join(tx, "transaction_id")
     hot = hot_keys(scored, "account_id")
@@ -165,3 +167,35 @@ def fraud_alerts_for_scores(
         "alert_date",
     )
     return alerts
+
+
+CUSTOMER_FEATURES_SQL = """WITH
+  j0 AS (SELECT customer_id, coalesce(try_strptime(trim(join_date), '%Y-%m-%d %H:%M:%S'),
+                                      try_strptime(trim(join_date), '%Y-%m-%d')) AS jd FROM bank_customers),
+  j AS (SELECT customer_id, CASE WHEN jd <= TIMESTAMP '2024-07-01' THEN jd END AS jd FROM j0),
+  b AS (SELECT customer_id, coalesce(sum(balance), 0)::DOUBLE AS total_balance, count(DISTINCT account_id) AS n_acc
+        FROM accounts WHERE customer_id IS NOT NULL GROUP BY 1),
+  tx AS (SELECT transaction_id, max(account_id) AS account_id, max(transaction_date) AS td, max(amount) AS amount
+         FROM txns WHERE account_id IS NOT NULL AND transaction_date <= TIMESTAMP '2024-07-01' GROUP BY 1),
+  act AS (SELECT a.customer_id, max(td) AS last_tx, count(*) FILTER (WHERE td >= TIMESTAMP '2023-07-01') AS tx_12m,
+                 sum(tx.amount) AS s, count(tx.amount) AS n
+          FROM tx JOIN accounts a ON tx.account_id = a.account_id WHERE a.customer_id IS NOT NULL GROUP BY 1),
+  cd AS (SELECT customer_id, count(DISTINCT card_id) AS n_cards FROM cards
+         WHERE customer_id IS NOT NULL AND issued_date <= TIMESTAMP '2024-07-01' GROUP BY 1),
+  ln AS (SELECT DISTINCT customer_id FROM loans WHERE customer_id IS NOT NULL
+         AND loan_start_date <= TIMESTAMP '2024-07-01' AND loan_end_date > TIMESTAMP '2024-07-01'),
+  cl AS (SELECT customer_id, count(*) AS n_calls, count(*) FILTER (WHERE lower(resolved) = 'yes') AS n_res FROM
+           (SELECT DISTINCT ON (call_id) * FROM support_calls
+            WHERE customer_id IS NOT NULL AND call_date <= TIMESTAMP '2024-07-01') GROUP BY 1)
+SELECT j.customer_id,
+  coalesce(floor((epoch_us(TIMESTAMP '2024-07-01') - epoch_us(j.jd)) / 86400000000.0) / 365.25, 0.0) AS tenure,
+  coalesce(b.total_balance, 0.0) AS total_balance, coalesce(b.n_acc, 0)::BIGINT AS number_of_accounts,
+  coalesce(floor((epoch_us(TIMESTAMP '2024-07-01') - epoch_us(act.last_tx)) / 86400000000.0),
+           floor((epoch_us(TIMESTAMP '2024-07-01') - epoch_us(j.jd)) / 86400000000.0), 0)::BIGINT AS recency,
+  coalesce(act.tx_12m, 0) / 12.0 AS frequency,
+  coalesce(CASE WHEN act.n > 0 THEN act.s::DOUBLE / act.n END, 0.0) AS monetary,
+  (ln.customer_id IS NOT NULL)::BIGINT AS has_active_loan, coalesce(cd.n_cards, 0)::BIGINT AS number_of_cards,
+  coalesce(cl.n_calls, 0)::BIGINT AS support_call_frequency,
+  coalesce(CASE WHEN cl.n_calls > 0 THEN cl.n_res::DOUBLE / cl.n_calls END, 1.0) AS resolution_rate
+FROM j LEFT JOIN b USING (customer_id) LEFT JOIN act USING (customer_id) LEFT JOIN cd USING (customer_id)
+LEFT JOIN ln USING (customer_id) LEFT JOIN cl USING (customer_id)"""

@@ -22,9 +22,9 @@ def profile_columns(spark: SparkSession, data_dir: str, table: str = "fraud_txns
 
 
 def _numeric_profile(col: str, dtype: str) -> str:
-    return f"""SELECT '{col}' AS "column", '{dtype}' AS data_type, count_if({col} IS NULL)::BIGINT AS missing,
-  count_if({col} IS NULL)::DOUBLE / count(*) AS missing_share, count(DISTINCT {col})::BIGINT AS distinct,
-  count_if({col} = 0)::BIGINT AS zeros, avg({col}::DOUBLE) AS mean, stddev_samp({col}::DOUBLE) AS stddev,
+    return f"""SELECT '{col}' AS "column", '{dtype}' AS data_type, count(*) FILTER (WHERE {col} IS NULL)::BIGINT AS missing,
+  count(*) FILTER (WHERE {col} IS NULL)::DOUBLE / count(*) AS missing_share, count(DISTINCT {col})::BIGINT AS distinct,
+  count(*) FILTER (WHERE {col} = 0)::BIGINT AS zeros, avg({col}::DOUBLE) AS mean, stddev_samp({col}::DOUBLE) AS stddev,
   quantile_cont({col}::DOUBLE, 0.25) AS p25, quantile_cont({col}::DOUBLE, 0.5) AS p50,
   quantile_cont({col}::DOUBLE, 0.75) AS p75, min({col})::VARCHAR AS min_value, max({col})::VARCHAR AS max_value,
   NULL::INTEGER AS min_length, NULL::INTEGER AS max_length FROM fraud_txns"""
@@ -32,7 +32,7 @@ def _numeric_profile(col: str, dtype: str) -> str:
 
 def _other_profile(col: str, dtype: str, text: bool) -> str:
     lengths = f"min(length({col}))::INTEGER, max(length({col}))::INTEGER" if text else "NULL::INTEGER, NULL::INTEGER"
-    return f"""SELECT '{col}', '{dtype}', count_if({col} IS NULL)::BIGINT, count_if({col} IS NULL)::DOUBLE / count(*),
+    return f"""SELECT '{col}', '{dtype}', count(*) FILTER (WHERE {col} IS NULL)::BIGINT, count(*) FILTER (WHERE {col} IS NULL)::DOUBLE / count(*),
   count(DISTINCT {col})::BIGINT, NULL::BIGINT, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE,
   min({col})::VARCHAR, max({col})::VARCHAR, {lengths} FROM fraud_txns"""
 

@@ -28,7 +28,7 @@ DAILY_REPORT_FIGURES_SQL = """WITH
            WHERE a.customer_id IS NOT NULL GROUP BY a.customer_id),
   last AS (SELECT c.customer_id, cust.t FROM bank_customers c LEFT JOIN cust USING (customer_id)),
   p AS (SELECT count(DISTINCT customer_id) AS total_customers,
-    count_if(coalesce(try_strptime(trim(join_date), '%Y-%m-%d %H:%M:%S'),
+    count(*) FILTER (WHERE coalesce(try_strptime(trim(join_date), '%Y-%m-%d %H:%M:%S'),
                       try_strptime(trim(join_date), '%Y-%m-%d'))::DATE = DATE '2024-07-01') AS new_today
     FROM bank_customers),
   r AS (SELECT count(DISTINCT CASE WHEN t IS NULL OR t < TIMESTAMP '2024-01-01' THEN customer_id END) AS at_risk FROM last),

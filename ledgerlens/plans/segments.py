@@ -46,10 +46,10 @@ def product_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRODUCT_ADOPTION_SQL = f"""WITH {_FLAGS}
-SELECT 'Banking Account' AS product, count_if(has_account) * 100.0 / count(*) AS adoption_rate FROM flags
-UNION ALL SELECT 'Card Services', count_if(has_card) * 100.0 / count(*) FROM flags
-UNION ALL SELECT 'Loan Products', count_if(has_loan) * 100.0 / count(*) FROM flags
-UNION ALL SELECT 'Support Services', count_if(has_support) * 100.0 / count(*) FROM flags"""
+SELECT 'Banking Account' AS product, count(*) FILTER (WHERE has_account) * 100.0 / count(*) AS adoption_rate FROM flags
+UNION ALL SELECT 'Card Services', count(*) FILTER (WHERE has_card) * 100.0 / count(*) FROM flags
+UNION ALL SELECT 'Loan Products', count(*) FILTER (WHERE has_loan) * 100.0 / count(*) FROM flags
+UNION ALL SELECT 'Support Services', count(*) FILTER (WHERE has_support) * 100.0 / count(*) FROM flags"""
 
 
 def product_combinations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -70,9 +70,9 @@ def multi_product_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MULTI_PRODUCT_SHARE_SQL = f"""WITH {_FLAGS}
 SELECT count(*)::BIGINT AS customers,
-  count_if(has_account::INT + has_card::INT + has_loan::INT >= 2)::BIGINT AS multi_product,
+  count(*) FILTER (WHERE has_account::INT + has_card::INT + has_loan::INT >= 2)::BIGINT AS multi_product,
   CASE WHEN count(*) = 0 THEN NULL
-       ELSE count_if(has_account::INT + has_card::INT + has_loan::INT >= 2) * 100.0 / count(*) END AS multi_product_percent
+       ELSE count(*) FILTER (WHERE has_account::INT + has_card::INT + has_loan::INT >= 2) * 100.0 / count(*) END AS multi_product_percent
 FROM flags"""
 
 
@@ -141,7 +141,7 @@ def high_value_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HIGH_VALUE_KPIS_SQL = f"""WITH {_TOTALS},
-  a AS (SELECT count(*) AS n, count_if(total_balance::DOUBLE > p75) AS hv,
+  a AS (SELECT count(*) AS n, count(*) FILTER (WHERE total_balance::DOUBLE > p75) AS hv,
     coalesce(sum(CASE WHEN total_balance::DOUBLE > p75 THEN total_balance END), 0) AS hv_total,
     sum(total_balance) AS total FROM tiers)
 SELECT hv::BIGINT AS high_value, CASE WHEN n > 0 THEN hv::DOUBLE / n END AS share_of_holders,

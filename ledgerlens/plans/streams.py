@@ -56,8 +56,8 @@ def stream_daily_activity(
     return spark.read.parquet(result)
 
 
-STREAM_DAILY_ACTIVITY_SQL = """WITH o AS (SELECT DISTINCT transaction_id, transaction_date::DATE AS day, amount FROM txns
-  WHERE transaction_date IS NOT NULL AND ingested_at <= transaction_date + INTERVAL 3 DAY)
+STREAM_DAILY_ACTIVITY_SQL = """WITH o AS (SELECT transaction_id, max(transaction_date::DATE) AS day, max(amount) AS amount FROM txns
+  WHERE transaction_date IS NOT NULL AND ingested_at <= transaction_date + INTERVAL 3 DAY GROUP BY transaction_id)
 SELECT day, count(*)::BIGINT AS transactions, coalesce(sum(amount), 0)::DECIMAL(28,2) AS amount FROM o GROUP BY day"""
 
 

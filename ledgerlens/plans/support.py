@@ -25,10 +25,10 @@ def call_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.call_kpis(BankTables(spark, data_dir).calls)
 
 
-CALL_KPIS_SQL = """SELECT count(DISTINCT call_id)::BIGINT AS total_calls, count_if(lower(resolved) = 'yes')::BIGINT AS resolved_calls,
-  (count(DISTINCT call_id) - count_if(lower(resolved) = 'yes'))::BIGINT AS unresolved_calls,
+CALL_KPIS_SQL = """SELECT count(DISTINCT call_id)::BIGINT AS total_calls, count(*) FILTER (WHERE lower(resolved) = 'yes')::BIGINT AS resolved_calls,
+  (count(DISTINCT call_id) - count(*) FILTER (WHERE lower(resolved) = 'yes'))::BIGINT AS unresolved_calls,
   CASE WHEN count(DISTINCT call_id) = 0 THEN 0.0
-       ELSE count_if(lower(resolved) = 'yes') * 100.0 / count(DISTINCT call_id) END AS resolution_rate
+       ELSE count(*) FILTER (WHERE lower(resolved) = 'yes') * 100.0 / count(DISTINCT call_id) END AS resolution_rate
 FROM support_calls"""
 
 
@@ -36,8 +36,8 @@ def call_resolution_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.call_resolution_split(BankTables(spark, data_dir).calls)
 
 
-CALL_RESOLUTION_SPLIT_SQL = f"""SELECT 'Resolved' AS resolution, count_if(lower(resolved) = 'yes')::BIGINT AS calls FROM {_SEL}
-UNION ALL SELECT 'Unresolved', (count(*) - count_if(lower(resolved) = 'yes'))::BIGINT FROM {_SEL}"""
+CALL_RESOLUTION_SPLIT_SQL = f"""SELECT 'Resolved' AS resolution, count(*) FILTER (WHERE lower(resolved) = 'yes')::BIGINT AS calls FROM {_SEL}
+UNION ALL SELECT 'Unresolved', (count(*) - count(*) FILTER (WHERE lower(resolved) = 'yes'))::BIGINT FROM {_SEL}"""
 
 
 def resolution_by_issue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +112,6 @@ def first_call_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIRST_CALL_RESOLUTION_SQL = f"""SELECT NULL::VARCHAR AS issue_type, true AS is_overall, count(*)::BIGINT AS calls,
-  count_if(first_call_resolution = 'Yes') * 100.0 / count(*) AS fcr_percent FROM {_SEL}
-UNION ALL SELECT issue_type, false, count(*)::BIGINT, count_if(first_call_resolution = 'Yes') * 100.0 / count(*)
+  count(*) FILTER (WHERE first_call_resolution = 'Yes') * 100.0 / count(*) AS fcr_percent FROM {_SEL}
+UNION ALL SELECT issue_type, false, count(*)::BIGINT, count(*) FILTER (WHERE first_call_resolution = 'Yes') * 100.0 / count(*)
 FROM {_SEL} WHERE issue_type IS NOT NULL GROUP BY 1"""

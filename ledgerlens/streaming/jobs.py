@@ -65,10 +65,20 @@ def daily_activity(stream: DataFrame, delay: timedelta = timedelta(days=3), dedu
     A transaction counts once, on its transaction date, if any of its rows is on time; the
     state per day is one row, so the aggregate is emitted in complete mode.
     """
-    counted = _dedupe(on_time(stream, delay), dedupe_horizon)
-    return counted.groupBy(F.to_date("transaction_date").alias("day")).agg(
-        F.count("*").alias("transactions"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"),
+    rows = on_time(stream, delay)
+    # Copies of a transaction agree on their non-null values but may differ in which fields
+    # are null, so ids are counted from one de-duplicated branch and amounts summed from a
+    # branch de-duplicated over rows that carry an amount; the result is then the same
+    # whichever copy arrives first.
+    ids = _dedupe(rows, dedupe_horizon).select(
+        F.to_date("transaction_date").alias("day"), F.lit(1).alias("n"), F.lit(None).cast("decimal(18,2)").alias("a")
+    )
+    amounts = _dedupe(rows.where(F.col("amount").isNotNull()), dedupe_horizon).select(
+        F.to_date("transaction_date").alias("day"), F.lit(0).alias("n"), F.col("amount").alias("a")
+    )
+    return ids.unionByName(amounts).groupBy("day").agg(
+        F.sum("n").cast("bigint").alias("transactions"),
+        F.coalesce(F.sum("a"), F.lit(0)).cast("decimal(28,2)").alias("amount"),
     )
 
 

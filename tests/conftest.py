@@ -42,15 +42,28 @@ def spark(scratch):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_views(folder: str):
+    """A DuckDB connection with one view per bank table of ``folder``."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in BANK_TABLES:
-        path = os.path.join(data_dir(), f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    con = duck_views(data_dir())
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    con = duck_views(data_dir("odd"))
     yield con
     con.close()
 

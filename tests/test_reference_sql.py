@@ -27,3 +27,11 @@ def test_job_matches_reference_sql(spark, duck, job, sql):
     result = job(spark, data_dir())
     expected = duck.execute(sql).fetchall()
     assert_same_rows(spark_rows(result), expected)
+
+
+@pytest.mark.parametrize("job,sql", list(_pairs()))
+def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, job, sql):
+    """The same comparison over the copy with nulls, repeated rows and repeated keys."""
+    result = job(spark, data_dir("odd"))
+    expected = duck_odd.execute(sql).fetchall()
+    assert_same_rows(spark_rows(result), expected)
