@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.session import output_dir
+from ledgerlens.session import dataset_output_dir
 from ledgerlens.sources import loader
 
 #: Session options naming an operational database for accounts, cards, loans and calls.
@@ -25,7 +25,7 @@ def load_bank_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             "password": spark.conf.get(JDBC_PASSWORD_CONF, ""),
         }
         database = partial(loader.read_jdbc, spark, url, properties=props)
-    counts = loader.load_bank_tables(spark, data_dir, output_dir(spark, "loaded"), database)
+    counts = loader.load_bank_tables(spark, data_dir, dataset_output_dir(spark, data_dir, "loaded"), database)
     return counts.drop("source")
 
 

@@ -19,7 +19,7 @@ from ledgerlens.operators import models as ml
 from ledgerlens.operators.features import customer_features as build_features
 from ledgerlens.operators.relational import hot_keys, salted_join
 from ledgerlens.operators.transactions import one_row_per_transaction
-from ledgerlens.session import output_dir
+from ledgerlens.session import dataset_output_dir
 from ledgerlens.sources import BankTables
 from ledgerlens.sources.outbox import append_new
 from ledgerlens.sources.sinks import replace_table
@@ -29,14 +29,27 @@ def _features(t: BankTables, as_of: datetime) -> DataFrame:
     return build_features(t.customers, t.accounts, t.txns, t.cards, t.loans, t.calls, as_of)
 
 
+#: Feature tables written by this application, so later jobs reuse them instead of
+#: rewriting files that earlier results may still be reading.
+_WRITTEN: set[tuple[str, str]] = set()
+
+
 def write_features(spark: SparkSession, t: BankTables, as_of: datetime) -> DataFrame:
-    """Compute the feature table for ``as_of`` and store it under its date; return the stored table."""
-    path = output_dir(spark, "customer_features", f"as_of={as_of:%Y-%m-%d}")
-    return replace_table(_features(t, as_of), path)
+    """Compute the feature table for ``as_of`` and store it under its date; return the stored table.
+
+    A new application replaces the table; within one application it is written once.
+    """
+    path = dataset_output_dir(spark, t.data_dir, "customer_features", f"as_of={as_of:%Y-%m-%d}")
+    marker = (spark.sparkContext.applicationId, path)
+    if marker in _WRITTEN:
+        return spark.read.parquet(path)
+    written = replace_table(_features(t, as_of), path)
+    _WRITTEN.add(marker)
+    return written
 
 
-def _model_path(spark: SparkSession, name: str) -> str:
-    return output_dir(spark, "models", name)
+def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    return dataset_output_dir(spark, data_dir, "models", name)
 
 
 def _saved(path: str) -> bool:
@@ -52,12 +65,12 @@ def train_churn_model(spark: SparkSession, data_dir: str, as_of: datetime = REPO
     t = BankTables(spark, data_dir)
     at_cutoff = write_features(spark, t, shift_months(as_of, -6))
     rows = ml.churn_training_rows(t.customers, t.accounts, t.txns, at_cutoff, as_of)
-    return ml.fit_and_evaluate(rows, _model_path(spark, "churn"))
+    return ml.fit_and_evaluate(rows, _model_path(spark, data_dir, "churn"))
 
 
 def churn_scores(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Churn probability for every customer from the saved model and features at ``as_of``."""
-    path = _model_path(spark, "churn")
+    path = _model_path(spark, data_dir, "churn")
     if not _saved(path):
         train_churn_model(spark, data_dir, as_of).collect()
     now = write_features(spark, BankTables(spark, data_dir), as_of)
@@ -68,20 +81,20 @@ def churn_prediction_run(spark: SparkSession, data_dir: str, as_of: datetime = R
     """Features at the cutoff and now, train and save the model, score everyone, band the scores."""
     train_churn_model(spark, data_dir, as_of).collect()
     now = write_features(spark, BankTables(spark, data_dir), as_of)
-    scored = ml.churn_score_bands(ml.score(_model_path(spark, "churn"), now, ["customer_id"]))
-    return replace_table(scored, output_dir(spark, "churn_scores", f"as_of={as_of:%Y-%m-%d}"))
+    scored = ml.churn_score_bands(ml.score(_model_path(spark, data_dir, "churn"), now, ["customer_id"]))
+    return replace_table(scored, dataset_output_dir(spark, data_dir, "churn_scores", f"as_of={as_of:%Y-%m-%d}"))
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Fit the fraud forest on reviewed transactions with their owners' features."""
     t = BankTables(spark, data_dir)
     features = write_features(spark, t, as_of)
-    return ml.fit_and_evaluate(ml.fraud_training_rows(t.fraud, features), _model_path(spark, "fraud"))
+    return ml.fit_and_evaluate(ml.fraud_training_rows(t.fraud, features), _model_path(spark, data_dir, "fraud"))
 
 
 def _fraud_scored(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     t = BankTables(spark, data_dir)
-    path = _model_path(spark, "fraud")
+    path = _model_path(spark, data_dir, "fraud")
     if not _saved(path):
         train_fraud_model(spark, data_dir, as_of).collect()
     features = write_features(spark, t, as_of)
@@ -101,7 +114,7 @@ def fraud_alert_run(spark: SparkSession, data_dir: str, as_of: datetime = REPORT
     alerts = decided.where("alert").select(
         "transaction_id", "customer_id", "amount", "probability", F.lit(as_of.date()).alias("alert_date")
     )
-    append_new(alerts, output_dir(spark, "outbox", "held_transactions"), "transaction_id", "alert_date")
+    append_new(alerts, dataset_output_dir(spark, data_dir, "outbox", "held_transactions"), "transaction_id", "alert_date")
     return decided.select("transaction_id", "customer_id", "amount", "probability", "risk_level", "action", "alert")
 
 
@@ -162,7 +175,7 @@ def fraud_alerts_for_scores(
     alerts = fraud_alert_rows(scored, write_features(spark, t, as_of)).checkpoint(eager=True)
     append_new(
         alerts.withColumn("alert_date", F.lit(as_of.date())),
-        output_dir(spark, "outbox", "fraud_alerts"),
+        dataset_output_dir(spark, data_dir, "outbox", "fraud_alerts"),
         "transaction_id",
         "alert_date",
     )

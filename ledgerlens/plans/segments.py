@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens import REPORT_AS_OF
 from ledgerlens.operators import customers as cust
 from ledgerlens.operators import segments as ops
-from ledgerlens.session import output_dir
+from ledgerlens.session import dataset_output_dir
 from ledgerlens.sources import BankTables
 from ledgerlens.sources.sinks import replace_table
 
@@ -162,7 +162,7 @@ def customer_360(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS
         _flags(t),
         ops.value_tiers(t.accounts, t.customers),
     )
-    return replace_table(profile, output_dir(spark, "customer_360"))
+    return replace_table(profile, dataset_output_dir(spark, data_dir, "customer_360"))
 
 
 CUSTOMER_360_SQL = f"""WITH {_FLAGS}, {_TOTALS},

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import REPORT_AS_OF
 from ledgerlens.plans.models import _model_path, _saved, train_fraud_model, write_features
-from ledgerlens.session import output_dir, stream_checkpoint
+from ledgerlens.session import dataset_output_dir, stream_checkpoint
 from ledgerlens.sources import BankTables, table_path
 from ledgerlens.sources.outbox import read_outbox
 from ledgerlens.streaming import jobs
@@ -45,7 +45,7 @@ def stream_daily_activity(
     spark: SparkSession, data_dir: str, delay: timedelta = timedelta(days=3), files_per_trigger: int | None = None
 ) -> DataFrame:
     stream, key = _feed(spark, data_dir, files_per_trigger)
-    result = output_dir(spark, "streams", "daily_activity", key)
+    result = dataset_output_dir(spark, data_dir, "streams", "daily_activity")
     query = jobs.start_daily_activity(
         stream,
         result,
@@ -63,7 +63,7 @@ SELECT day, count(*)::BIGINT AS transactions, coalesce(sum(amount), 0)::DECIMAL(
 
 def stream_last_activity(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     stream, key = _feed(spark, data_dir, files_per_trigger)
-    result = output_dir(spark, "streams", "last_activity", key)
+    result = dataset_output_dir(spark, data_dir, "streams", "last_activity")
     query = jobs.start_last_activity(
         stream,
         BankTables(spark, data_dir).accounts,
@@ -85,12 +85,12 @@ def stream_fraud_alerts(
 ) -> DataFrame:
     """Alerts for arriving transactions scored by the saved fraud model, each at most once."""
     t = BankTables(spark, data_dir)
-    model = _model_path(spark, "fraud")
+    model = _model_path(spark, data_dir, "fraud")
     if not _saved(model):
         train_fraud_model(spark, data_dir, as_of).collect()
     features = write_features(spark, t, as_of)
     stream, key = _feed(spark, data_dir, files_per_trigger)
-    outbox = output_dir(spark, "outbox", "stream_fraud_alerts", key)
+    outbox = dataset_output_dir(spark, data_dir, "outbox", "stream_fraud_alerts")
     query = jobs.start_fraud_alerts(
         stream,
         t.accounts,

@@ -71,3 +71,16 @@ def stream_checkpoint(spark: SparkSession, *parts: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "streams", *parts)
+
+
+def dataset_output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Output folder for tables derived from the bank tables in ``data_dir``.
+
+    Each input folder gets its own subfolder (its name plus a short hash of its path), so
+    features, models and outboxes built from different datasets never overwrite each other.
+    """
+    import hashlib
+
+    clean = data_dir.rstrip("/")
+    key = hashlib.sha1(clean.encode()).hexdigest()[:10]
+    return output_dir(spark, "datasets", f"{os.path.basename(clean)}-{key}", *parts)

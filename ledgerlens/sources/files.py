@@ -2,7 +2,10 @@
 
 A CSV export has a header row; some exporters add a leading, blank-named index column, which
 Spark names ``_c0``. Columns are matched by name and cast to the fixed schema, so column order
-in the file does not matter and missing optional columns come back as null.
+in the file does not matter and missing optional columns come back as null. Quoted fields may
+span lines (chat messages do) and quotes inside them are doubled; multi-line parsing reads
+each file in one task, so large exports should land as many files. CSV cannot tell an empty
+string from a missing value, so both are read as null.
 """
 
 from __future__ import annotations
@@ -18,7 +21,13 @@ INDEX_COLUMNS = ("_c0", "Unnamed: 0", "")
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one bank table from headered CSV and conform it to the table's fixed schema."""
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
     raw = raw.drop(*[c for c in raw.columns if c.strip() in INDEX_COLUMNS])
     present = {c.strip(): c for c in raw.columns}
     return raw.select(
