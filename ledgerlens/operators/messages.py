@@ -155,15 +155,28 @@ def column_catalog(tables: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, "spec_table string, table string, column string, key string, is_date boolean")
 
 
-def chart_request_answers(messages: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def chart_id() -> Column:
+    """Identifier of a distinct chart: table, x column, per-day flag and measure column."""
+    return F.concat_ws(
+        "|", F.col("table"), F.col("x_col"), F.when(F.col("by_day"), "day").otherwise("value"),
+        F.coalesce(F.col("y_col"), F.lit("count")),
+    )
+
+
+def chart_request_answers(messages: DataFrame, tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Answer every chart request with grouped counts, or sums of the measure, of its table.
 
-    Specs are resolved against the column catalog in Spark. The distinct resolved requests
-    are bounded by the schemas (tables x columns x measures), so they are gathered and each
-    (table, x) pair is computed once, with all its requested measures in one aggregate.
-    Unknown tables fall back to the fraud export; unknown x columns give no answer. Line
-    charts over a date or timestamp column are answered per calendar day.
-    Columns: conv_id, turn, chart_type, table, x, y, value, rows, y_count, y_sum.
+    Returns ``(requests, charts)``. ``requests`` has one row per chart request: conv_id, turn,
+    chart_type, table, x, y and the ``chart_id`` of its answer. ``charts`` holds each distinct
+    chart's groups once: chart_id, value, rows, y_count, y_sum. Keeping the groups apart from
+    the requests keeps the output proportional to the distinct charts, not to requests times
+    groups.
+
+    Specs are resolved against the column catalog in Spark. The distinct resolved charts are
+    bounded by the schemas (tables x columns x measures), so they are gathered, and each
+    table is aggregated once for all of its requested groupings. Unknown tables fall back to
+    the fraud export; unknown x columns give no answer. Line charts over a date or timestamp
+    column are answered per calendar day.
     """
     specs = extract_chart_specs(messages)
     catalog = column_catalog(tables)
@@ -183,45 +196,65 @@ def chart_request_answers(messages: DataFrame, tables: dict[str, DataFrame]) ->
             "conv_id", "turn", "chart_type", "table", "x_col", "y_col",
             ((F.col("chart_type") == F.lit("line")) & F.col("x_date")).alias("by_day"),
         )
+        .withColumn("chart_id", chart_id())
     )
     # Bounded by the schemas: one row per distinct (table, x column, by day, measure column).
     wanted = resolved.select("table", "x_col", "by_day", "y_col").distinct().collect()
-    plan: dict[tuple[str, str, bool], set[str]] = {}
+    per_table: dict[str, dict] = {}
     for r in wanted:
-        plan.setdefault((r["table"], r["x_col"], r["by_day"]), set())
+        plan = per_table.setdefault(r["table"], {"keys": set(), "ys": set()})
+        plan["keys"].add((r["x_col"], r["by_day"]))
         if r["y_col"] is not None:
-            plan[(r["table"], r["x_col"], r["by_day"])].add(r["y_col"])
-    parts = []
-    for (table, x_col, by_day), ys in sorted(plan.items()):
-        df = tables[table]
-        aggs = [F.count("*").alias("rows")]
-        for y in sorted(ys):
-            aggs += [F.count(y).alias(f"c__{y}"), measure_sum(df, y).cast("double").alias(f"s__{y}")]
-        key = F.date_format(F.to_date(F.col(x_col)), "yyyy-MM-dd") if by_day else F.col(x_col).cast("string")
-        grouped = df.where(F.col(x_col).isNotNull()).groupBy(key.alias("value")).agg(*aggs)
-        head = [F.lit(table).alias("table"), F.lit(x_col).alias("x_col"), F.lit(by_day).alias("by_day")]
-        parts.append(grouped.select(
-            *head, F.lit(None).cast("string").alias("y_col"),
-            "value", "rows", F.lit(None).cast("bigint").alias("y_count"), F.lit(None).cast("double").alias("y_sum"),
-        ))
-        for y in sorted(ys):
-            parts.append(grouped.select(
-                *head, F.lit(y).alias("y_col"), "value", "rows", F.col(f"c__{y}").alias("y_count"), F.col(f"s__{y}").alias("y_sum"),
-            ))
-    schema = (
-        "table string, x_col string, by_day boolean, y_col string, value string, rows bigint, y_count bigint, y_sum double"
-    )
-    answers = messages.sparkSession.createDataFrame([], schema)
-    for p in parts:
-        answers = answers.unionByName(p)
-    r, a = resolved.alias("r"), answers.alias("a")
-    match = (
-        (F.col("r.table") == F.col("a.table"))
-        & (F.col("r.x_col") == F.col("a.x_col"))
-        & (F.col("r.by_day") == F.col("a.by_day"))
-        & F.col("r.y_col").eqNullSafe(F.col("a.y_col"))
-    )
-    return r.join(a, match).select(
-        "r.conv_id", "r.turn", "r.chart_type", "r.table", F.col("r.x_col").alias("x"), F.col("r.y_col").alias("y"),
-        "a.value", "a.rows", "a.y_count", "a.y_sum",
+            plan["ys"].add(r["y_col"])
+    schema = "chart_id string, value string, rows bigint, y_count bigint, y_sum double"
+    charts = messages.sparkSession.createDataFrame([], schema)
+    for t, p in sorted(per_table.items()):
+        charts = charts.unionByName(answers_for_table(tables[t], t, sorted(p["keys"]), sorted(p["ys"])))
+    requests = resolved.select(
+        "conv_id", "turn", "chart_type", "table", F.col("x_col").alias("x"), F.col("y_col").alias("y"), "chart_id"
     )
+    return requests, charts
+
+
+def answers_for_table(df: DataFrame, table: str, keys: list[tuple[str, bool]], ys: list[str]) -> DataFrame:
+    """Chart groups (chart_id, value, rows, y_count, y_sum) for every requested grouping of one
+    table, in one pass.
+
+    Each (x column, by day) pair is a grouping set of a single ``groupingSets`` aggregate, so
+    the table is scanned and shuffled once however many groupings are asked of it. Rows whose
+    grouping value is null are left out, as a chart drops them.
+    """
+    names = [f"k{i}" for i in range(len(keys))]
+    exprs = [
+        (F.date_format(F.to_date(F.col(x)), "yyyy-MM-dd") if by_day else F.col(x).cast("string")).alias(n)
+        for n, (x, by_day) in zip(names, keys)
+    ]
+    slim = df.select(*exprs, *ys)
+    aggs = [F.count("*").alias("rows"), *[F.grouping(n).alias(f"g_{n}") for n in names]]
+    for y in ys:
+        aggs += [F.count(y).alias(f"c__{y}"), measure_sum(df, y).cast("double").alias(f"s__{y}")]
+    grouped = slim.groupingSets([[n] for n in names], *names).agg(*aggs)
+    which = None
+    for i, n in enumerate(names):
+        cond = F.col(f"g_{n}") == 0
+        which = F.when(cond, F.lit(i)) if which is None else which.when(cond, F.lit(i))
+    value = F.coalesce(*[F.when(F.col(f"g_{n}") == 0, F.col(n)) for n in names])
+    keyed = grouped.select(
+        which.alias("_set"), value.alias("value"), "rows", *[c for y in ys for c in (f"c__{y}", f"s__{y}")]
+    ).where(F.col("value").isNotNull())
+    measures = [F.struct(F.lit(None).cast("string").alias("y"), F.lit(None).cast("bigint").alias("c"),
+                         F.lit(None).cast("double").alias("s"))]
+    measures += [F.struct(F.lit(y).alias("y"), F.col(f"c__{y}").alias("c"), F.col(f"s__{y}").alias("s")) for y in ys]
+    x_names = F.array(*[F.lit(x) for x, _ in keys])
+    by_days = F.array(*[F.lit(b) for _, b in keys])
+    return keyed.select(
+        F.lit(table).alias("table"),
+        F.element_at(x_names, F.col("_set") + 1).alias("x_col"),
+        F.element_at(by_days, F.col("_set") + 1).alias("by_day"),
+        "value",
+        "rows",
+        F.explode(F.array(*measures)).alias("m"),
+    ).select(
+        "table", "x_col", "by_day", F.col("m.y").alias("y_col"), "value", "rows",
+        F.col("m.c").alias("y_count"), F.col("m.s").alias("y_sum"),
+    ).select(chart_id().alias("chart_id"), "value", "rows", "y_count", "y_sum")

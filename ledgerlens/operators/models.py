@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import parse_join_date, shift_months, ts_lit
 from ledgerlens.operators.features import FEATURES, NO_ROW_DEFAULTS
-from ledgerlens.operators.relational import hot_keys, salted_join
+from ledgerlens.operators.relational import hot_keys, owners_of, salted_join
 from ledgerlens.operators.transactions import one_row_per_transaction
 
 #: Churn risk bands by probability: below 0.3 Low, below 0.7 Medium, else High.
@@ -128,10 +128,9 @@ def fraud_decisions(scores: DataFrame) -> DataFrame:
     )
 
 
-def _with_owner_features(rows: DataFrame, features: DataFrame, amount_col: str) -> DataFrame:
+def _with_owner_features(rows: DataFrame, features: DataFrame, amount_col: str, hot_owners: list) -> DataFrame:
     """Owner features by customer_id (salted for heavy owners), monetary set to the amount."""
-    hot = hot_keys(rows, "customer_id")
-    joined = salted_join(rows, features, "customer_id", spread_by=("transaction_id",), hot=hot)
+    joined = salted_join(rows, features, "customer_id", spread_by=("transaction_id",), hot=hot_owners)
     filled = [
         F.coalesce(F.col(f), F.lit(NO_ROW_DEFAULTS[f])).alias(f) for f in FEATURES if f != "monetary"
     ]
@@ -147,13 +146,13 @@ def fraud_training_rows(fraud: DataFrame, features: DataFrame) -> DataFrame:
     reviewed = one_row_per_transaction(fraud.where(F.col("fraud").isNotNull()), ("customer_id", "amount", "fraud")).select(
         "transaction_id", "customer_id", "amount", F.when(F.col("fraud") == -1, 1).otherwise(0).alias("label")
     )
-    return _with_owner_features(reviewed, features, "amount")
+    return _with_owner_features(reviewed, features, "amount", hot_keys(fraud, "customer_id"))
 
 
 def transactions_to_score(txns: DataFrame, accounts: DataFrame, features: DataFrame) -> DataFrame:
     """One row per distinct transaction with its owner (through accounts) and owner features."""
     distinct_tx = one_row_per_transaction(txns, ("account_id", "amount", "transaction_date"))
     owners = accounts.where(F.col("account_id").isNotNull()).select("account_id", "customer_id")
-    hot = hot_keys(distinct_tx, "account_id")
+    hot = hot_keys(txns, "account_id")
     owned = salted_join(distinct_tx, owners, "account_id", spread_by=("transaction_id",), hot=hot)
-    return _with_owner_features(owned, features, "amount")
+    return _with_owner_features(owned, features, "amount", owners_of(hot, owners, "account_id", "customer_id"))

@@ -15,22 +15,26 @@ from pyspark.sql import functions as F
 
 
 def hot_keys(
-    df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.05, min_rows: int = 30, seed: int = 17
+    df: DataFrame, key: str, share: float = 0.01, sample_rows: int = 1_000_000, min_rows: int = 30, seed: int = 17
 ) -> list:
     """Keys holding at least ``share`` of the rows of ``df``, estimated from a seeded sample.
 
-    A key must also reach ``min_rows`` sampled rows, so sampling noise on small inputs does not
-    mark ordinary keys. At most ``1 / share`` keys can qualify, so the list is small by
-    construction and safe to hold on the driver and ship to every task.
+    ``df`` should be a scanned table (counting it reads no columns). About ``sample_rows``
+    rows are sampled whatever the table size, so the estimate costs the same on a thousand
+    rows as on a trillion. A key must also reach ``min_rows`` sampled rows, so sampling noise
+    on small inputs does not mark ordinary keys. At most ``1 / share`` keys can qualify, so the
+    list is small by construction and safe to hold on the driver and ship to every task.
     """
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(False, fraction, seed)
-    total = sample.count()
+    total = df.count()
     if total == 0:
         return []
+    fraction = min(1.0, sample_rows / total)
+    sample = df.select(key).where(F.col(key).isNotNull()).sample(False, fraction, seed)
+    expected = total * fraction
     limit = int(1 / share) + 1
     rows = (
         sample.groupBy(key).count()
-        .where(F.col("count") >= F.lit(max(float(min_rows), share * total)))
+        .where(F.col("count") >= F.lit(max(float(min_rows), share * expected)))
         .orderBy(F.desc("count"))
         .limit(limit)
         .collect()
@@ -38,6 +42,18 @@ def hot_keys(
     return [r[0] for r in rows]
 
 
+def owners_of(keys: Sequence, dimension: DataFrame, key: str, owner: str) -> list:
+    """The non-null ``owner`` values of the ``dimension`` rows whose ``key`` is in ``keys``.
+
+    With few keys this is a small list; heavy owners are found from heavy accounts this way
+    without sampling a joined result.
+    """
+    if not keys:
+        return []
+    rows = dimension.where(F.col(key).isin(list(keys)) & F.col(owner).isNotNull()).select(owner).distinct().collect()
+    return [r[0] for r in rows]
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,

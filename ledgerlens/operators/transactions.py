@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import exact_mean, month_name, ts_lit
-from ledgerlens.operators.relational import hot_keys, salted_join
+from ledgerlens.operators.relational import hot_keys, owners_of, salted_join
 
 ENRICHED_COLUMNS = ("transaction_id", "account_id", "transaction_date", "amount", "transaction_type")
 
@@ -102,12 +102,9 @@ def enrich_transactions(
     tx = txns.select(*ENRICHED_COLUMNS, "ingested_at")
     owners = accounts.where(F.col("account_id").isNotNull()).select("account_id", "customer_id")
     if hot is None:
-        hot = hot_keys(tx, "account_id")
+        hot = hot_keys(txns, "account_id")
     with_owner = salted_join(tx, owners, "account_id", spread_by=("transaction_id", "ingested_at"), hot=hot)
-    owner_hot = None
-    if hot:
-        hot_owners = owners.where(F.col("account_id").isin(list(hot))).select("customer_id").distinct()
-        owner_hot = [r[0] for r in hot_owners.where(F.col("customer_id").isNotNull()).collect()]
+    owner_hot = owners_of(hot, owners, "account_id", "customer_id")
     states = customers.select("customer_id", "state")
     enriched = salted_join(
         with_owner, states, "customer_id", spread_by=("transaction_id", "ingested_at"), hot=owner_hot

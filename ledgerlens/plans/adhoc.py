@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import adhoc as ops
 from ledgerlens.operators import messages as msg
+from ledgerlens.session import dataset_output_dir
 from ledgerlens.sources import BANK_TABLES, BankTables, read_table
+from ledgerlens.sources.sinks import replace_table
 
 
 def adhoc_frequency(spark: SparkSession, data_dir: str, table: str = "cards", x: str = "card_type") -> DataFrame:
@@ -94,6 +97,17 @@ FROM m GROUP BY conv_id"""
 
 
 def chart_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every chart request; the chart groups are written once per distinct chart.
+
+    The groups go to ``chart_answers/charts`` (replaced on each run); the result has one row per
+    request with its chart's id, number of groups and total rows.
+    """
     t = BankTables(spark, data_dir)
     tables = {name: t.table(name) for name in BANK_TABLES if name not in ("chat_messages", "geo_states")}
-    return msg.chart_request_answers(t.messages, tables)
+    requests, charts = msg.chart_request_answers(t.messages, tables)
+    written = replace_table(charts, dataset_output_dir(spark, data_dir, "chart_answers", "charts"))
+    summary = written.groupBy("chart_id").agg(F.count("*").alias("groups"), F.sum("rows").alias("grouped_rows"))
+    return requests.join(summary, "chart_id", "left").select(
+        "conv_id", "turn", "chart_type", "table", "x", "y", "chart_id",
+        F.coalesce(F.col("groups"), F.lit(0)).alias("groups"), F.coalesce(F.col("grouped_rows"), F.lit(0)).alias("grouped_rows"),
+    )

@@ -170,7 +170,7 @@ def fraud_alerts_for_scores(
     tx = one_row_per_transaction(t.txns, ("account_id", "amount", "transaction_date"))
     owners = t.accounts.where(F.col("account_id").isNotNull()).select("account_id", "customer_id")
     scored = scores.select("transaction_id", "probability").join(tx, "transaction_id")
-    hot = hot_keys(scored, "account_id")
+    hot = hot_keys(t.txns, "account_id")
     scored = salted_join(scored, owners, "account_id", spread_by=("transaction_id",), hot=hot)
     alerts = fraud_alert_rows(scored, write_features(spark, t, as_of)).checkpoint(eager=True)
     append_new(

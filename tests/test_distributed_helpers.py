@@ -77,7 +77,7 @@ def test_salted_join_equals_plain_join(spark):
         [(i, rng.choice([1, 1, 1, 1, 2, 3, 4, None, 99])) for i in range(3000)], "id bigint, key bigint"
     )
     small = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three"), (4, "four")], "key bigint, name string")
-    hot = hot_keys(big, "key", share=0.2, fraction=0.5, min_rows=10)
+    hot = hot_keys(big, "key", share=0.2, sample_rows=1500, min_rows=10)
     assert hot == [1]
     salted = salted_join(big, small, "key", spread_by=("id",), hot=hot, buckets=8)
     plain = big.join(small, "key", "left")
