@@ -31,23 +31,40 @@ FRAUD_HOLD, FRAUD_PROCESS = 0.5, 0.3
 
 
 def forest_pipeline(seed: int = 42, trees: int = 60, depth: int = 8) -> Pipeline:
+    """Feature assembly and a random forest.
+
+    The forest grows all trees level by level, one pass over the data per group of nodes;
+    a larger node-statistics budget and cached node ids mean fewer, cheaper passes.
+    """
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(
-        labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed
+        labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed,
+        maxMemoryInMB=1024, cacheNodeIds=True,
     )
     return Pipeline(stages=[assembler, forest])
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """At least one partition per core for CPU-heavy fitting; large inputs are left as they are.
+
+    A small training table is often coalesced into one partition, which would make every
+    pass of the forest a single task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def fit_and_evaluate(rows: DataFrame, path: str, seed: int = 42) -> DataFrame:
     """Fit on four fifths of ``rows`` (features + ``label``), save to ``path``, report quality.
 
     Returns one row: train_rows, test_rows, positive_rate and the held-out area under the
     ROC curve.
     """
-    rows = rows.select(*FEATURES, F.col("label").cast("double").alias("label"))
+    # Fixed once, so the two halves of the split are drawn from the same rows in the same order.
+    rows = spread(rows.select(*FEATURES, F.col("label").cast("double").alias("label"))).checkpoint(eager=True)
     train, test = rows.randomSplit([0.8, 0.2], seed=seed)
-    train = train.checkpoint(eager=True)
-    test = test.checkpoint(eager=True)
     model = forest_pipeline(seed).fit(train)
     model.write().overwrite().save(path)
     scored = PipelineModel.load(path).transform(test)
