@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import REPORT_AS_OF
 from ledgerlens.plans.models import _model_path, _saved, train_fraud_model, write_features
+from ledgerlens.operators.relational import hot_keys, owners_of
 from ledgerlens.session import dataset_output_dir, stream_checkpoint
 from ledgerlens.sources import BankTables, table_path
 from ledgerlens.sources.outbox import read_outbox
@@ -63,12 +64,14 @@ SELECT day, count(*)::BIGINT AS transactions, coalesce(sum(amount), 0)::DECIMAL(
 
 def stream_last_activity(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     stream, key = _feed(spark, data_dir, files_per_trigger)
+    t = BankTables(spark, data_dir)
     result = dataset_output_dir(spark, data_dir, "streams", "last_activity")
     query = jobs.start_last_activity(
         stream,
-        BankTables(spark, data_dir).accounts,
+        t.accounts,
         result,
         stream_checkpoint(spark, "last_activity", key),
+        hot_accounts=hot_keys(t.txns, "account_id"),
     )
     query.awaitTermination()
     return spark.read.parquet(result).select("customer_id", "last_transaction", "transactions")
@@ -90,6 +93,8 @@ def stream_fraud_alerts(
         train_fraud_model(spark, data_dir, as_of).collect()
     features = write_features(spark, t, as_of)
     stream, key = _feed(spark, data_dir, files_per_trigger)
+    # Heavy accounts are found from the feed's history, as read so far in batch.
+    hot = hot_keys(t.txns, "account_id")
     outbox = dataset_output_dir(spark, data_dir, "outbox", "stream_fraud_alerts")
     query = jobs.start_fraud_alerts(
         stream,
@@ -99,6 +104,8 @@ def stream_fraud_alerts(
         outbox,
         stream_checkpoint(spark, "fraud_alerts", key),
         as_of.date(),
+        hot_accounts=hot,
+        hot_owners=owners_of(hot, t.accounts, "account_id", "customer_id"),
     )
     query.awaitTermination()
     written = read_outbox(spark, outbox)

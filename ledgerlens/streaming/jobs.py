@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.features import FEATURES, NO_ROW_DEFAULTS
+from ledgerlens.operators.relational import salted_join
 from ledgerlens.sources.outbox import append_new, read_outbox
 from ledgerlens.sources.tables import SCHEMAS
 
@@ -104,12 +105,15 @@ def start_daily_activity(
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def last_activity(stream: DataFrame, accounts: DataFrame, dedupe_horizon: timedelta | None = None) -> DataFrame:
+def last_activity(
+    stream: DataFrame, accounts: DataFrame, dedupe_horizon: timedelta | None = None, hot_accounts: list | None = None
+) -> DataFrame:
     """Streaming latest transaction time and distinct transactions per customer.
 
-    The stream is joined to the static accounts table; one state row per customer holds the
-    running maximum and count, emitted in update mode for changed customers only. No row is
-    dropped for lateness unless a de-duplication horizon is set.
+    The stream is joined to the static accounts table, salted for ``hot_accounts`` so that a
+    heavy account's rows in a micro-batch spread over several tasks; one state row per
+    customer holds the running maximum and count, emitted in update mode for changed customers
+    only. No row is dropped for lateness unless a de-duplication horizon is set.
     """
     owners = accounts.where(F.col("customer_id").isNotNull() & F.col("account_id").isNotNull()).select(
         "account_id", "customer_id"
@@ -118,7 +122,7 @@ def last_activity(stream: DataFrame, accounts: DataFrame, dedupe_horizon: timede
         stream.where(F.col("transaction_date").isNotNull() & F.col("account_id").isNotNull()), dedupe_horizon
     )
     return (
-        counted.join(owners, "account_id")
+        salted_join(counted, owners, "account_id", spread_by=("transaction_id",), how="inner", hot=hot_accounts)
         .groupBy("customer_id")
         .agg(F.max("transaction_date").alias("last_transaction"), F.count("*").alias("transactions"))
     )
@@ -149,6 +153,7 @@ def start_last_activity(
     buckets: int = 64,
     dedupe_horizon: timedelta | None = None,
     available_now: bool = True,
+    hot_accounts: list | None = None,
 ) -> StreamingQuery:
     """Upsert one row per customer into ``result_path`` after every micro-batch."""
 
@@ -156,7 +161,7 @@ def start_last_activity(
         upsert_buckets(batch, result_path, "customer_id", buckets)
 
     writer = (
-        last_activity(stream, accounts, dedupe_horizon)
+        last_activity(stream, accounts, dedupe_horizon, hot_accounts)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
@@ -165,7 +170,13 @@ def start_last_activity(
 
 
 def scored_transactions(
-    stream: DataFrame, accounts: DataFrame, features: DataFrame, model_path: str, dedupe_horizon: timedelta | None = None
+    stream: DataFrame,
+    accounts: DataFrame,
+    features: DataFrame,
+    model_path: str,
+    dedupe_horizon: timedelta | None = None,
+    hot_accounts: list | None = None,
+    hot_owners: list | None = None,
 ) -> DataFrame:
     """Distinct arriving transactions scored by the saved fraud pipeline.
 
@@ -177,7 +188,8 @@ def scored_transactions(
 
     owners = accounts.where(F.col("account_id").isNotNull()).select("account_id", "customer_id")
     tx = _dedupe(stream, dedupe_horizon).select("transaction_id", "account_id", "amount", "transaction_date")
-    with_owner = tx.join(owners, "account_id", "left").join(features, "customer_id", "left")
+    with_account = salted_join(tx, owners, "account_id", spread_by=("transaction_id",), hot=hot_accounts)
+    with_owner = salted_join(with_account, features, "customer_id", spread_by=("transaction_id",), hot=hot_owners)
     rows = with_owner.select(
         "transaction_id", "customer_id", "amount", "transaction_date",
         *[F.coalesce(F.col(f), F.lit(NO_ROW_DEFAULTS[f])).alias(f) for f in FEATURES if f != "monetary"],
@@ -201,6 +213,8 @@ def start_fraud_alerts(
     threshold: float = 0.5,
     dedupe_horizon: timedelta | None = None,
     available_now: bool = True,
+    hot_accounts: list | None = None,
+    hot_owners: list | None = None,
 ) -> StreamingQuery:
     """Append an alert for each arriving transaction at or above ``threshold``, at most once.
 
@@ -215,7 +229,7 @@ def start_fraud_alerts(
         append_new(alerts, outbox_path, "transaction_id", "alert_date")
 
     writer = (
-        scored_transactions(stream, accounts, features, model_path, dedupe_horizon)
+        scored_transactions(stream, accounts, features, model_path, dedupe_horizon, hot_accounts, hot_owners)
         .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)

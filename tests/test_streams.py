@@ -9,6 +9,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerlens.operators.relational import hot_keys, owners_of
 from ledgerlens.plans import streams
 from ledgerlens.plans.models import fraud_scores
 from ledgerlens.sources import BankTables
@@ -63,12 +64,20 @@ def test_last_activity_equals_batch_across_batches_and_restart(spark, scale):
     landing, _ = _staging(paths)
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     result, checkpoint = os.path.join(scratch, "result"), os.path.join(scratch, "checkpoint")
-    accounts = BankTables(spark, data_dir(scale)).accounts
+    tables = BankTables(spark, data_dir(scale))
+    accounts = tables.accounts
+    hot = hot_keys(tables.txns, "account_id")
+    assert hot, "the feed has a heavy account, so the salted join path is exercised"
+
+    def run():
+        jobs.start_last_activity(
+            jobs.transaction_stream(spark, landing, 1), accounts, result, checkpoint, buckets=4, hot_accounts=hot
+        ).awaitTermination()
 
     _land(paths[:2], landing)
-    jobs.start_last_activity(jobs.transaction_stream(spark, landing, 1), accounts, result, checkpoint, buckets=4).awaitTermination()
+    run()
     _land(paths[2:], landing)
-    jobs.start_last_activity(jobs.transaction_stream(spark, landing, 1), accounts, result, checkpoint, buckets=4).awaitTermination()
+    run()
 
     got = spark.read.parquet(result).select("customer_id", "last_transaction", "transactions").collect()
     expected = duck_views(data_dir(scale)).execute(streams.STREAM_LAST_ACTIVITY_SQL).fetchall()
@@ -88,11 +97,12 @@ def test_fraud_alerts_once_across_repeats_and_restarts(spark):
     from ledgerlens.plans.models import _model_path, write_features
 
     features = write_features(spark, t, AS_OF)
+    hot = hot_keys(t.txns, "account_id", min_rows=5)
 
     def run():
         jobs.start_fraud_alerts(
             jobs.transaction_stream(spark, landing, 1), t.accounts, features, _model_path(spark, scale, "fraud"),
-            outbox, checkpoint, AS_OF.date(),
+            outbox, checkpoint, AS_OF.date(), hot_accounts=hot, hot_owners=owners_of(hot, t.accounts, "account_id", "customer_id"),
         ).awaitTermination()
 
     _land(paths[:2], landing)
