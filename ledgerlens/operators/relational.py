@@ -85,3 +85,16 @@ def salted_join(
         ),
     )
     return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+
+
+def first_available(df: DataFrame, candidates: Sequence[str], alias: str, dtype: str = "string") -> F.Column:
+    """The first of ``candidates`` that ``df`` has, named ``alias``; a typed null if none is present.
+
+    Extracts from different systems spell optional columns differently (``name``,
+    ``customer_name``, ``full_name``); the first spelling found wins.
+    """
+    present = {c.lower(): c for c in df.columns}
+    for name in candidates:
+        if name.lower() in present:
+            return F.col(f"`{present[name.lower()]}`").cast(dtype).alias(alias)
+    return F.lit(None).cast(dtype).alias(alias)

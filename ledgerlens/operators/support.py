@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import day_name, is_yes, ratio, ts_lit, weekday_monday0
 from ledgerlens.functions.stats import equal_width_histogram
+from ledgerlens.operators.relational import first_available
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -128,12 +129,20 @@ def calls_per_customer_histogram(calls: DataFrame, bins: int = 5) -> DataFrame:
     return equal_width_histogram(_calls_per_customer(calls), "calls", bins, "customers")
 
 
+#: Spellings of the optional customer-name column, in order of preference.
+NAME_COLUMNS = ("name", "customer_name", "full_name")
+
+
 def top_callers(calls: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
-    """Heaviest callers with name and state; the top ``k`` are cut before the customer join."""
+    """Heaviest callers with name and state; the top ``k`` are cut before the customer join.
+
+    Name and state are optional in a customer extract; when absent they come back null.
+    """
     top = _calls_per_customer(calls).orderBy(F.desc("calls"), "customer_id").limit(k)
-    return top.join(customers.select("customer_id", "name", "state"), "customer_id", "left").select(
-        "customer_id", "calls", "name", "state"
+    details = customers.select(
+        "customer_id", first_available(customers, NAME_COLUMNS, "name"), first_available(customers, ("state",), "state")
     )
+    return top.join(details, "customer_id", "left").select("customer_id", "calls", "name", "state")
 
 
 def call_duration_by_issue(calls: DataFrame, k: int = 10) -> DataFrame:

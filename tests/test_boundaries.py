@@ -224,3 +224,16 @@ def test_top_k_ties_break_by_key(spark):
     ])
     got = [r["transaction_type"] for r in frd.fraud_by_type(fraud, k=3).collect()]
     assert got == ["a", "b", "c"]
+
+
+def test_top_callers_with_optional_columns_absent_or_respelled(spark):
+    calls = frame(spark, "support_calls", [
+        {"call_id": i, "customer_id": c, "call_date": AS_OF} for i, c in enumerate([1, 1, 2, None])
+    ])
+    bare = spark.createDataFrame([(1,), (2,)], "customer_id bigint")
+    assert [tuple(r) for r in sup.top_callers(calls, bare).orderBy("customer_id").collect()] == [
+        (1, 2, None, None), (2, 1, None, None)
+    ]
+    respelled = spark.createDataFrame([(1, "Ana", "Qadira")], "customer_id bigint, full_name string, state string")
+    row = sup.top_callers(calls, respelled).where("customer_id = 1").first()
+    assert (row["name"], row["state"]) == ("Ana", "Qadira")

@@ -159,3 +159,35 @@ def test_behaviour_segment_laws(spark):
     order = list(mean_products.sort_values().index)
     names = ["Low Engagement", "Moderate Engagement", "High Engagement"]
     assert order == [s for s in names if s in order]
+
+
+def _lloyd(points, weights, centres, iterations=100):
+    for _ in range(iterations):
+        d = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        label = d.argmin(axis=1)
+        new = np.array([
+            np.average(points[label == j], axis=0, weights=weights[label == j]) if (label == j).any() else centres[j]
+            for j in range(len(centres))
+        ])
+        if np.allclose(new, centres):
+            break
+        centres = new
+    d = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    return float((d.min(axis=1) * weights).sum())
+
+
+def test_behaviour_segments_cost_is_near_best_of_random_starts(spark):
+    z = segment_jobs.standardize_product_flags(spark, data_dir()).toPandas()
+    segs = segment_jobs.behavior_segments(spark, data_dir()).toPandas()
+    zc = ["z_account", "z_card", "z_loan", "z_support"]
+    joined = z.merge(segs, on="customer_id")
+    centres = joined.groupby("segment")[zc].transform("mean").to_numpy()
+    ours = float(((joined[zc].to_numpy() - centres) ** 2).sum())
+    distinct = joined.groupby(zc).size().reset_index(name="w")
+    points, weights = distinct[zc].to_numpy(), distinct["w"].to_numpy().astype(float)
+    rng = np.random.default_rng(0)
+    best = min(
+        _lloyd(points, weights, points[rng.choice(len(points), size=min(3, len(points)), replace=False)])
+        for _ in range(10)
+    )
+    assert ours <= best * (1 + 1e-6) + 1e-9
