@@ -109,3 +109,13 @@ def exact_mean(col: str | Column) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
+
+
+def literal_table(spark, columns: tuple[str, ...], rows: list[tuple]) -> "DataFrame":
+    """A small fixed table (segment labels, buckets, weekdays) built on the JVM side.
+
+    The rows become one array of literal structs exploded from a one-row range, so no Python
+    data is shipped; use it for domains of a few fixed values, not for data.
+    """
+    structs = [F.struct(*[F.lit(v).alias(c) for c, v in zip(columns, row)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

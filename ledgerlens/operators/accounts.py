@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import ratio, shift_months, ts_lit
+from ledgerlens.functions.columns import literal_table, ratio, shift_months, ts_lit
 from ledgerlens.operators.customers import account_last_activity
 
 #: Activity segments by transaction count: (ordinal, label, lowest count, highest count).
@@ -90,8 +90,7 @@ def account_activity_segments(accounts: DataFrame, txns: DataFrame) -> DataFrame
     ordinal, _ = _segment(F.coalesce(F.col("n"), F.lit(0)))
     per_segment = counted.groupBy(ordinal.alias("ordinal")).agg(F.count("*").alias("accounts"))
     total = accounts.agg(F.count("*").alias("_total"))
-    spark = accounts.sparkSession
-    domain = spark.createDataFrame([(o, name) for o, name, _, _ in ACTIVITY_SEGMENTS], "ordinal int, segment string")
+    domain = literal_table(accounts.sparkSession, ("ordinal", "segment"), [(o, name) for o, name, _, _ in ACTIVITY_SEGMENTS])
     return (
         domain.join(per_segment, "ordinal", "left")
         .crossJoin(F.broadcast(total))

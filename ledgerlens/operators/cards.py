@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import date_lit, midnight, ratio, ts_lit
+from ledgerlens.functions.columns import date_lit, literal_table, midnight, ratio, ts_lit
 from ledgerlens.operators.accounts import leader
 
 #: Expiry buckets for active cards by whole days left, right-closed: (ordinal, label, above, up to).
@@ -119,9 +119,7 @@ def card_expiry_buckets(cards: DataFrame, as_of: datetime) -> DataFrame:
         .groupBy("ordinal")
         .agg(F.count("*").alias("cards"))
     )
-    domain = cards.sparkSession.createDataFrame(
-        [(o, label) for o, label, _, _ in EXPIRY_BUCKETS], "ordinal int, bucket string"
-    )
+    domain = literal_table(cards.sparkSession, ("ordinal", "bucket"), [(o, label) for o, label, _, _ in EXPIRY_BUCKETS])
     return domain.join(counts, "ordinal", "left").select(
         "ordinal", "bucket", F.coalesce(F.col("cards"), F.lit(0)).cast("bigint").alias("cards")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.columns import literal_table
 from ledgerlens.operators.adhoc import measure_sum
 
 #: Words that mark a chart request, matched as lower-cased substrings (Arabic and English).
@@ -152,7 +153,7 @@ def column_catalog(tables: dict[str, DataFrame]) -> DataFrame:
                 (alias, table, f.name, _normal(f.name), isinstance(f.dataType, DATE_TYPES))
                 for f in tables[table].schema.fields
             ]
-    return spark.createDataFrame(rows, "spec_table string, table string, column string, key string, is_date boolean")
+    return literal_table(spark, ("spec_table", "table", "column", "key", "is_date"), rows)
 
 
 def chart_id() -> Column:

@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import ratio
+from ledgerlens.functions.columns import literal_table, ratio
 from ledgerlens.functions.stats import exact_quantiles
 
 #: Product flags in label order, with the display names used by the adoption report.
@@ -138,9 +138,9 @@ def behavior_segments(flags: DataFrame, k: int = 3, seed: int = 42, starts: int
     order = sorted(weights, key=lambda c: (products[c] / weights[c], tuple(centres[c])))
     names = {c: ENGAGEMENT_LABELS[i] if len(order) == len(ENGAGEMENT_LABELS) else _label_for(i, len(order))
              for i, c in enumerate(order)}
-    mapping = flags.sparkSession.createDataFrame(
+    mapping = literal_table(
+        flags.sparkSession, (*FLAGS, "segment"),
         [tuple(bool(r[f]) for f in FLAGS) + (names[r["cluster"]],) for r in rows],
-        ", ".join(f"{f} boolean" for f in FLAGS) + ", segment string",
     )
     return flags.join(F.broadcast(mapping), list(FLAGS)).select("customer_id", "segment")
 

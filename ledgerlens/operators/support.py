@@ -12,7 +12,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import day_name, is_yes, ratio, ts_lit, weekday_monday0
+from ledgerlens.functions.columns import day_name, is_yes, literal_table, ratio, ts_lit, weekday_monday0
 from ledgerlens.functions.stats import equal_width_histogram
 from ledgerlens.operators.relational import first_available
 
@@ -89,7 +89,7 @@ def calls_by_weekday(calls: DataFrame) -> DataFrame:
         .groupBy(weekday_monday0("call_date").alias("weekday"))
         .agg(F.count("*").alias("n"))
     )
-    domain = calls.sparkSession.createDataFrame(list(enumerate(WEEKDAYS)), "weekday int, day_name string")
+    domain = literal_table(calls.sparkSession, ("weekday", "day_name"), list(enumerate(WEEKDAYS)))
     full = domain.join(counts, "weekday", "left").select(
         "weekday", "day_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("calls")
     )

@@ -2,8 +2,9 @@
 
 Each job reads ``<data_dir>/txns.parquet`` as a stream with an available-now trigger, so it
 processes what has arrived and stops; run again, it resumes from its checkpoint and only
-reads new files. State and results live under folders keyed by the source path, so different
-feeds never share state. The ``*_SQL`` statements give the batch result each stream must
+reads new files. State lives under ``spark.checkpoint.dir`` in a folder keyed by both the
+feed and the result location, so different feeds, or a fresh result folder, never resume
+another run's progress. The ``*_SQL`` statements give the batch result each stream must
 equal.
 """
 
@@ -50,7 +51,7 @@ def stream_daily_activity(
     query = jobs.start_daily_activity(
         stream,
         result,
-        stream_checkpoint(spark, "daily_activity", key),
+        stream_checkpoint(spark, "daily_activity", key, _feed_key(result)),
         delay,
     )
     query.awaitTermination()
@@ -70,7 +71,7 @@ def stream_last_activity(spark: SparkSession, data_dir: str, files_per_trigger:
         stream,
         t.accounts,
         result,
-        stream_checkpoint(spark, "last_activity", key),
+        stream_checkpoint(spark, "last_activity", key, _feed_key(result)),
         hot_accounts=hot_keys(t.txns, "account_id"),
     )
     query.awaitTermination()
@@ -102,7 +103,7 @@ def stream_fraud_alerts(
         features,
         model,
         outbox,
-        stream_checkpoint(spark, "fraud_alerts", key),
+        stream_checkpoint(spark, "fraud_alerts", key, _feed_key(outbox)),
         as_of.date(),
         hot_accounts=hot,
         hot_owners=owners_of(hot, t.accounts, "account_id", "customer_id"),

@@ -34,6 +34,17 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens", **con
     return builder.getOrCreate()
 
 
+def _configured_checkpoint(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, or, only where it is unset, a folder under the output location.
+
+    The output location (``spark.ledgerlens.output.dir`` or the SQL warehouse) is where the
+    jobs already write their tables, so it is shared storage on a cluster.
+    """
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    return configured or output_dir(spark, "_checkpoints")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context if needed.
 
@@ -44,9 +55,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    configured = _configured_checkpoint(spark)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -65,9 +74,7 @@ def stream_checkpoint(spark: SparkSession, *parts: str) -> str:
     Unlike ``SparkContext.setCheckpointDir`` (which adds a fresh folder per application), this
     path is the same on every run, so a restarted query resumes where it stopped.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running a stream")
+    base = _configured_checkpoint(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "streams", *parts)

@@ -32,12 +32,15 @@ def spark(scratch):
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "8",
-            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             OUTPUT_DIR_CONF: os.path.join(scratch, "out"),
             "spark.driver.memory": "4g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    # The session's own checkpoint folder is used; only where none is configured do the tests
+    # name one.
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
