@@ -2,8 +2,8 @@
 
 Statistics for every column come from one wide aggregate, reshaped to one row per column;
 quantiles for all numeric columns come from a single distributed sort of the long
-(column, value) form; frequent values use an exact two-stage top-k so that a column with many
-distinct values is never ranked in one task.
+(column, value) form; frequent values use a top-k per column that Spark limits on the map side,
+so a column with many distinct values is never ranked in one task.
 """
 
 from __future__ import annotations
@@ -137,7 +137,7 @@ def profile_values(df: DataFrame, k: int = 5) -> DataFrame:
         _long_text(df).where(F.col("value").isNotNull())
         .groupBy("column", "value").agg(F.count("*").alias("rows"))
     )
-    top = top_k_per_group(counts, ["column"], [F.desc("rows"), F.asc("value")], k, seed_cols=["value"])
+    top = top_k_per_group(counts, ["column"], [F.desc("rows"), F.asc("value")], k)
     dup = df.agg(F.count("*").alias("_n")).crossJoin(df.distinct().agg(F.count("*").alias("_d"))).select(
         (F.col("_n") - F.col("_d")).alias("duplicate_rows")
     )

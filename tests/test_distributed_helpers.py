@@ -14,6 +14,7 @@ from ledgerlens.plans import accounts as account_jobs
 from ledgerlens.plans import customers as customer_jobs
 from ledgerlens.plans import fraud as fraud_jobs
 from ledgerlens.plans import segments as segment_jobs
+from ledgerlens.plans import transactions as transaction_jobs
 from tests.conftest import data_dir
 
 
@@ -62,7 +63,7 @@ def test_top_k_per_group_matches_brute_force(spark):
     rng = random.Random(5)
     rows = [(rng.choice("xyz"), f"v{rng.randint(0, 60)}", rng.randint(1, 5)) for _ in range(600)]
     df = spark.createDataFrame(rows, "g string, value string, n int")
-    got = top_k_per_group(df, ["g"], [F.desc("n"), F.asc("value")], 4, spread=8, seed_cols=["value"])
+    got = top_k_per_group(df, ["g"], [F.desc("n"), F.asc("value")], 4)
     got = sorted((r["g"], r["rank"], r["value"], r["n"]) for r in got.collect())
     want = []
     for g in "xyz":
@@ -106,7 +107,7 @@ def _plan(df) -> str:
         customer_jobs.churn_risk_distribution,
         customer_jobs.payments_by_state,
         account_jobs.dormancy_summary,
-        account_jobs.enrich_transactions,
+        transaction_jobs.enrich_transactions,
         fraud_jobs.fraud_kpis,
         segment_jobs.product_flags,
     ],
@@ -117,8 +118,14 @@ def test_no_python_in_the_plan(spark, job):
         assert node not in plan
 
 
+def test_top_k_is_limited_before_the_shuffle(spark):
+    df = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").alias("n"))
+    plan = _plan(top_k_per_group(df, ["g"], [F.desc("n")], 5))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
 def test_period_filter_reaches_the_scan(spark):
-    plan = _plan(account_jobs.transactions_by_month(spark, data_dir()))
+    plan = _plan(transaction_jobs.transactions_by_month(spark, data_dir()))
     assert "PushedFilters: [IsNotNull(transaction_date), GreaterThanOrEqual(transaction_date" in plan
     assert "ReadSchema: struct<transaction_date:timestamp_ntz>" in plan
 
