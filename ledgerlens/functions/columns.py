@@ -98,10 +98,6 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def bround_half_even(col: Column, places: int) -> Column:
-    return F.bround(col, places)
-
-
 def exact_mean(col: str | Column) -> Column:
     """Mean of a decimal column as double: the sum stays exact in decimal before one division.
 

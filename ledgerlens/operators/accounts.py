@@ -75,19 +75,19 @@ def transactions_per_account(txns: DataFrame) -> DataFrame:
     return txns.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.count("*").alias("n"))
 
 
-def _segment(n: Column) -> tuple[Column, Column]:
-    ordinal, label = None, None
-    for o, name, lo, hi in ACTIVITY_SEGMENTS:
+def _segment(n: Column) -> Column:
+    """Ordinal of the activity segment for a transaction count."""
+    ordinal = None
+    for o, _, lo, hi in ACTIVITY_SEGMENTS:
         cond = (n >= lo) if hi is None else n.between(lo, hi)
         ordinal = F.when(cond, F.lit(o)) if ordinal is None else ordinal.when(cond, F.lit(o))
-        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    return ordinal, label
+    return ordinal
 
 
 def account_activity_segments(accounts: DataFrame, txns: DataFrame) -> DataFrame:
     """Accounts per activity segment; all four segments are returned, empty ones with 0."""
     counted = accounts.select("account_id").join(transactions_per_account(txns), "account_id", "left")
-    ordinal, _ = _segment(F.coalesce(F.col("n"), F.lit(0)))
+    ordinal = _segment(F.coalesce(F.col("n"), F.lit(0)))
     per_segment = counted.groupBy(ordinal.alias("ordinal")).agg(F.count("*").alias("accounts"))
     total = accounts.agg(F.count("*").alias("_total"))
     domain = literal_table(accounts.sparkSession, ("ordinal", "segment"), [(o, name) for o, name, _, _ in ACTIVITY_SEGMENTS])
