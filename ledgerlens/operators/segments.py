@@ -91,9 +91,19 @@ def multi_product_share(flags: DataFrame) -> DataFrame:
 
 
 def standardize_flags(flags: DataFrame) -> DataFrame:
-    """Population z-scores of the four flags; a constant flag scores 0 for everyone."""
+    """Population z-scores of the four flags; a constant flag scores 0 for everyone.
+
+    For a 0/1 flag held by a share p of customers the mean is p and the population variance is
+    exactly p(1 - p), so both come from two counts and the scores do not depend on the order
+    in which rows are summed.
+    """
     as_num = flags.select("customer_id", *[F.col(f).cast("double").alias(f) for f in FLAGS])
-    stats = as_num.agg(*[F.avg(f).alias(f"{f}_m") for f in FLAGS], *[F.stddev_pop(f).alias(f"{f}_s") for f in FLAGS])
+    counts = flags.agg(F.count("*").alias("_n"), *[F.count_if(f).alias(f"{f}_k") for f in FLAGS])
+    shares = [(F.col(f"{f}_k").cast("double") / F.col("_n").cast("double")) for f in FLAGS]
+    stats = counts.select(
+        *[p.alias(f"{f}_m") for f, p in zip(FLAGS, shares)],
+        *[F.sqrt(p * (F.lit(1.0) - p)).alias(f"{f}_s") for f, p in zip(FLAGS, shares)],
+    )
     zcols = []
     for flag, name, _ in PRODUCTS:
         m, s = F.col(f"{flag}_m"), F.col(f"{flag}_s")

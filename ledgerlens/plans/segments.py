@@ -83,8 +83,12 @@ def standardize_product_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 STANDARDIZE_PRODUCT_FLAGS_SQL = f"""WITH {_FLAGS},
   n AS (SELECT customer_id, has_account::DOUBLE AS a, has_card::DOUBLE AS c, has_loan::DOUBLE AS l,
                has_support::DOUBLE AS s FROM flags),
-  st AS (SELECT avg(a) AS am, stddev_pop(a) AS asd, avg(c) AS cm, stddev_pop(c) AS csd, avg(l) AS lm,
-                stddev_pop(l) AS lsd, avg(s) AS sm, stddev_pop(s) AS ssd FROM n)
+  p AS (SELECT count(*) FILTER (WHERE has_account)::DOUBLE / count(*) AS am,
+               count(*) FILTER (WHERE has_card)::DOUBLE / count(*) AS cm,
+               count(*) FILTER (WHERE has_loan)::DOUBLE / count(*) AS lm,
+               count(*) FILTER (WHERE has_support)::DOUBLE / count(*) AS sm FROM flags),
+  st AS (SELECT am, sqrt(am * (1.0 - am)) AS asd, cm, sqrt(cm * (1.0 - cm)) AS csd, lm, sqrt(lm * (1.0 - lm)) AS lsd,
+                sm, sqrt(sm * (1.0 - sm)) AS ssd FROM p)
 SELECT customer_id, CASE WHEN asd > 0 THEN (a - am) / asd ELSE 0.0 END AS z_account,
   CASE WHEN csd > 0 THEN (c - cm) / csd ELSE 0.0 END AS z_card,
   CASE WHEN lsd > 0 THEN (l - lm) / lsd ELSE 0.0 END AS z_loan,
