@@ -161,3 +161,20 @@ def test_csv_copies_load_like_parquet(spark):
     a = spark.read.parquet(os.path.join(out_csv, "typed", "accounts")).orderBy("account_id").collect()
     b = spark.read.parquet(os.path.join(out_pq, "typed", "accounts")).orderBy("account_id").collect()
     assert a == b
+
+
+def test_fraud_scores_one_row_per_transaction(spark):
+    scores = models.fraud_scores(spark, data_dir())
+    distinct = BankTables(spark, data_dir()).txns.select("transaction_id").distinct().count()
+    assert scores.count() == scores.select("transaction_id").distinct().count() == distinct
+    assert scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_churn_training_covers_the_eligible_customers(spark, duck):
+    report = models.train_churn_model(spark, data_dir()).first()
+    eligible = duck.execute(
+        """SELECT count(*) FROM bank_customers WHERE coalesce(try_strptime(trim(join_date), '%Y-%m-%d %H:%M:%S'),
+           try_strptime(trim(join_date), '%Y-%m-%d')) <= TIMESTAMP '2024-01-01'"""
+    ).fetchone()[0]
+    assert report["train_rows"] + report["test_rows"] == eligible
+    assert 0.1 < report["test_rows"] / eligible < 0.3
