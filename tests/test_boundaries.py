@@ -234,6 +234,7 @@ def test_top_callers_with_optional_columns_absent_or_respelled(spark):
     assert [tuple(r) for r in sup.top_callers(calls, bare).orderBy("customer_id").collect()] == [
         (1, 2, None, None), (2, 1, None, None)
     ]
+    # A made-up customer for the test.
     respelled = spark.createDataFrame([(1, "Ana", "Qadira")], "customer_id bigint, full_name string, state string")
     row = sup.top_callers(calls, respelled).where("customer_id = 1").first()
     assert (row["name"], row["state"]) == ("Ana", "Qadira")

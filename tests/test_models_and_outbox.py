@@ -132,6 +132,7 @@ def test_database_tables_never_mix_sources(spark):
     assert {by_source[t] for t in loader.DATABASE_TABLES} == {"database"}
 
     def no_driver(name):
+        # A made-up database address for the test; no driver exists for it.
         return loader.read_jdbc(spark, "jdbc:no-such-driver://nowhere/bank", name)
 
     counts = loader.load_bank_tables(spark, scale, out, database=no_driver).collect()
