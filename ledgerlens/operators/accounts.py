@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import literal_table, ratio, shift_months, ts_lit
+from ledgerlens.functions.stats import equal_width_histogram
 from ledgerlens.operators.customers import account_last_activity
 
 #: Activity segments by transaction count: (ordinal, label, lowest count, highest count).
@@ -161,3 +162,8 @@ def top_dormant_accounts(accounts: DataFrame, txns: DataFrame, as_of: datetime,
         .orderBy(F.desc("balance"), F.asc("account_id"))
         .limit(k)
     )
+
+
+def balance_histogram(accounts: DataFrame, bins: int = 20) -> DataFrame:
+    """Distribution of account balances, overdrafts included, in equal-width bins."""
+    return equal_width_histogram(accounts, "balance", bins, "accounts")

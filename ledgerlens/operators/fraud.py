@@ -129,3 +129,17 @@ def fraud_search(
     if types:
         rows = rows.where(F.col("transaction_type").isin(list(types)))
     return rows.select("transaction_id", "customer_id", "transaction_date", "transaction_type", "amount", "state")
+
+
+def fraud_rate_by_type(fraud: DataFrame) -> DataFrame:
+    """Reviewed rows, fraudulent rows and the fraud rate per stored transaction type.
+
+    The count ranking shows where most fraud is; the rate shows which types are riskiest,
+    so a rare type with a high rate is not hidden behind common ones.
+    """
+    return (
+        fraud.where(F.col("transaction_type").isNotNull())
+        .groupBy("transaction_type")
+        .agg(F.count("*").alias("reviewed_rows"), F.count_if(is_fraud()).alias("fraud_rows"))
+        .select("transaction_type", "reviewed_rows", "fraud_rows", ratio(F.col("fraud_rows"), F.col("reviewed_rows")).alias("fraud_rate"))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import REPORT_AS_OF
 from ledgerlens.operators import accounts as acc
+from ledgerlens.plans.fraud import histogram_sql
 from ledgerlens.sources import BankTables
 
 _ACCT_LAST = """acct AS (SELECT account_id, max(transaction_date) AS last_transaction FROM txns
@@ -101,3 +102,10 @@ def top_dormant_accounts(spark: SparkSession, data_dir: str, as_of: datetime = R
 TOP_DORMANT_ACCOUNTS_SQL = f"""WITH {_ACCT_LAST}
 SELECT account_id, customer_id, account_type, balance, last_transaction FROM d
 WHERE dormant AND balance IS NOT NULL ORDER BY balance DESC, account_id LIMIT 10"""
+
+
+def balance_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    return acc.balance_histogram(BankTables(spark, data_dir).accounts, bins)
+
+
+BALANCE_HISTOGRAM_SQL = histogram_sql("SELECT balance::DOUBLE AS v FROM accounts WHERE balance IS NOT NULL", 20, "accounts")

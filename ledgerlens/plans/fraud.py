@@ -100,3 +100,13 @@ def fraud_search(spark: SparkSession, data_dir: str) -> DataFrame:
 FRAUD_SEARCH_SQL = """SELECT transaction_id, customer_id, transaction_date, transaction_type, amount, state
 FROM fraud_txns WHERE fraud = -1 AND amount BETWEEN 5000.00 AND 50000.00
   AND transaction_type IN ('Transfer', 'Payment')"""
+
+
+def fraud_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.fraud_rate_by_type(BankTables(spark, data_dir).fraud)
+
+
+FRAUD_RATE_BY_TYPE_SQL = """SELECT transaction_type, count(*)::BIGINT AS reviewed_rows,
+  count(*) FILTER (WHERE fraud = -1)::BIGINT AS fraud_rows,
+  (count(*) FILTER (WHERE fraud = -1))::DOUBLE / count(*) AS fraud_rate
+FROM fraud_txns WHERE transaction_type IS NOT NULL GROUP BY 1"""
