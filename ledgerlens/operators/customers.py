@@ -27,18 +27,22 @@ def account_last_activity(txns: DataFrame) -> DataFrame:
     )
 
 
-def customer_last_activity(customers: DataFrame, accounts: DataFrame, txns: DataFrame) -> DataFrame:
-    """One row per customer with the latest transaction over all their accounts, or null.
-
-    Future-dated transactions count; null keys never match.
-    """
+def holder_last_activity(accounts: DataFrame, txns: DataFrame) -> DataFrame:
+    """Latest transaction per account holder with any dated transaction: (customer_id, last_transaction)."""
     owned = accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id")
-    per_customer = (
+    return (
         owned.join(account_last_activity(txns), "account_id")
         .groupBy("customer_id")
         .agg(F.max("last_transaction").alias("last_transaction"))
     )
-    return customers.select("customer_id").join(per_customer, "customer_id", "left")
+
+
+def customer_last_activity(customers: DataFrame, accounts: DataFrame, txns: DataFrame) -> DataFrame:
+    """One row per customer with the latest transaction over all their accounts, or null.
+
+    Future-dated transactions count; null keys never match.
+    """
+    return customers.select("customer_id").join(holder_last_activity(accounts, txns), "customer_id", "left")
 
 
 def churn_band(last_activity: Column, as_of: datetime) -> Column:
@@ -84,11 +88,10 @@ def top_churn_states(
     customers: DataFrame, accounts: DataFrame, txns: DataFrame, as_of: datetime, k: int = 10
 ) -> DataFrame:
     """States with most High or Very High risk customers; ties by state, top ``k``."""
-    activity = customer_last_activity(customers, accounts, txns)
-    banded = activity.select("customer_id", churn_band(F.col("last_transaction"), as_of).alias("band"))
+    activity = customers.select("customer_id", "state").join(holder_last_activity(accounts, txns), "customer_id", "left")
+    banded = activity.select("state", churn_band(F.col("last_transaction"), as_of).alias("band"))
     return (
         banded.where(F.col("band").isin("High Risk", "Very High Risk"))
-        .join(customers.select("customer_id", "state"), "customer_id")
         .where(F.col("state").isNotNull())
         .groupBy("state")
         .agg(F.count("*").alias("at_risk_customers"))

@@ -32,17 +32,22 @@ FLAGS = tuple(p[0] for p in PRODUCTS)
 ENGAGEMENT_LABELS = ("Low Engagement", "Moderate Engagement", "High Engagement")
 
 
-def product_flags(
-    customers: DataFrame, accounts: DataFrame, cards: DataFrame, loans: DataFrame, calls: DataFrame
-) -> DataFrame:
-    """One row per customer: whether they hold an account, a card, a loan, and have called."""
+def product_holdings(accounts: DataFrame, cards: DataFrame, loans: DataFrame, calls: DataFrame) -> DataFrame:
+    """The four flags for every customer id that appears in any product table (ids as found)."""
     tagged = None
     for flag, table in zip(FLAGS, (accounts, cards, loans, calls)):
         keys = table.where(F.col("customer_id").isNotNull()).select(
             "customer_id", *[F.lit(f == flag).alias(f) for f in FLAGS]
         )
         tagged = keys if tagged is None else tagged.unionByName(keys)
-    held = tagged.groupBy("customer_id").agg(*[F.bool_or(f).alias(f) for f in FLAGS])
+    return tagged.groupBy("customer_id").agg(*[F.bool_or(f).alias(f) for f in FLAGS])
+
+
+def product_flags(
+    customers: DataFrame, accounts: DataFrame, cards: DataFrame, loans: DataFrame, calls: DataFrame
+) -> DataFrame:
+    """One row per customer: whether they hold an account, a card, a loan, and have called."""
+    held = product_holdings(accounts, cards, loans, calls)
     return customers.select("customer_id").join(held, "customer_id", "left").select(
         "customer_id", *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in FLAGS]
     )
@@ -196,17 +201,20 @@ def _tier(total: F.Column, p50: F.Column, p75: F.Column) -> F.Column:
     return F.when(t >= p75, F.lit("Platinum")).when(t >= p50, F.lit("Gold")).otherwise(F.lit("Silver"))
 
 
-def value_tiers(accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Platinum at or above the exact p75 of holder totals, Gold at or above p50, else Silver."""
+def holder_tiers(accounts: DataFrame) -> DataFrame:
+    """(customer_id, total_balance, tier) for every account holder."""
     totals = holder_totals(accounts)
     cuts = exact_quantiles(totals, "total_balance", {"p50": 0.5, "p75": 0.75})
-    return (
-        totals.crossJoin(F.broadcast(cuts))
-        .join(customers.select("customer_id", "state"), "customer_id", "left")
-        .select("customer_id", "total_balance", _tier(F.col("total_balance"), F.col("p50"), F.col("p75")).alias("tier"), "state")
+    return totals.crossJoin(F.broadcast(cuts)).select(
+        "customer_id", "total_balance", _tier(F.col("total_balance"), F.col("p50"), F.col("p75")).alias("tier")
     )
 
 
+def value_tiers(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Platinum at or above the exact p75 of holder totals, Gold at or above p50, else Silver."""
+    return holder_tiers(accounts).join(customers.select("customer_id", "state"), "customer_id", "left")
+
+
 def value_tiers_approx(accounts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Tiers from mergeable quantile sketches; cut-off ranks are within ``1/accuracy`` of exact."""
     totals = holder_totals(accounts)
@@ -271,22 +279,23 @@ def customer_360(
     customers: DataFrame,
     last_activity: DataFrame,
     bands: F.Column,
-    flags: DataFrame,
+    holdings: DataFrame,
     tiers: DataFrame,
 ) -> DataFrame:
     """One profile row per customer: activity, churn band, holdings, balance and tier.
 
-    Every input is keyed by customer_id, so after the first shuffle the later joins reuse the
-    same hash partitioning of the customer side.
+    The inputs are per-holder results keyed by customer_id that have not been joined to the
+    customer table, so the customer table is read and shuffled once; after that shuffle the
+    later joins reuse the same hash partitioning of the customer side.
     """
     return (
         customers.select("customer_id", "state")
         .join(last_activity, "customer_id", "left")
         .withColumn("churn_band", bands)
-        .join(flags, "customer_id", "left")
+        .join(holdings, "customer_id", "left")
         .join(tiers.select("customer_id", "total_balance", "tier"), "customer_id", "left")
         .select(
             "customer_id", "state", "last_transaction", "churn_band",
-            *FLAGS, "total_balance", "tier",
+            *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in FLAGS], "total_balance", "tier",
         )
     )

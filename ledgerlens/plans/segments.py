@@ -158,13 +158,12 @@ SELECT hv::BIGINT AS high_value, CASE WHEN n > 0 THEN hv::DOUBLE / n END AS shar
 def customer_360(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Builds the customer profile table, replaces it on disk and returns the written table."""
     t = BankTables(spark, data_dir)
-    last = cust.customer_last_activity(t.customers, t.accounts, t.txns)
     profile = ops.customer_360(
         t.customers,
-        last,
+        cust.holder_last_activity(t.accounts, t.txns),
         cust.churn_band(F.col("last_transaction"), as_of),
-        _flags(t),
-        ops.value_tiers(t.accounts, t.customers),
+        ops.product_holdings(t.accounts, t.cards, t.loans, t.calls),
+        ops.holder_tiers(t.accounts),
     )
     return replace_table(profile, dataset_output_dir(spark, data_dir, "customer_360"))
 
