@@ -116,20 +116,36 @@ def standardize_flags(flags: DataFrame) -> DataFrame:
     return as_num.crossJoin(F.broadcast(stats)).select("customer_id", *zcols)
 
 
-def behavior_segments(flags: DataFrame, k: int = 3, seed: int = 42, starts: int = 10) -> DataFrame:
-    """Engagement segment per customer from k-means on the standardized flags.
+def flag_combinations(flags: DataFrame) -> DataFrame:
+    """Customers per combination of the four flags, with each combination's z-scores.
 
-    Customers are first grouped by their flag combination (at most 16 points, each weighted
-    by its customer count); k-means runs from ``starts`` seeds beginning at ``seed`` and the
-    lowest-cost fit is kept. Clusters are named by the mean number of products of their
-    members, fewest first; ties go to the lexicographically smaller centre.
+    At most 16 rows, so the result is one partition. The z-scores use the same shares and
+    population deviations as ``standardize_flags``, computed from the combination counts.
     """
-    z = standardize_flags(flags)
-    zcols = [c for c in z.columns if c != "customer_id"]
-    with_flags = flags.join(z, "customer_id")
-    # At most 16 rows, so one partition: each k-means step is then a single small task.
-    points = with_flags.groupBy(*FLAGS, *zcols).agg(F.count("*").cast("double").alias("weight")).coalesce(1)
-    points = VectorAssembler(inputCols=zcols, outputCol="features").transform(points).cache()
+    combos = flags.groupBy(*FLAGS).agg(F.count("*").alias("customers")).coalesce(1)
+    totals = combos.agg(
+        F.sum("customers").alias("_n"), *[F.sum(F.when(F.col(f), F.col("customers"))).alias(f"{f}_k") for f in FLAGS]
+    )
+    zcols = []
+    for flag, name, _ in PRODUCTS:
+        p = F.coalesce(F.col(f"{flag}_k"), F.lit(0)).cast("double") / F.col("_n").cast("double")
+        sd = F.sqrt(p * (F.lit(1.0) - p))
+        zcols.append(F.when(sd > 0, (F.col(flag).cast("double") - p) / sd).otherwise(F.lit(0.0)).alias(f"z_{name.lower()}"))
+    return combos.crossJoin(F.broadcast(totals)).select(*FLAGS, "customers", *zcols)
+
+
+def engagement_segments(combos: DataFrame, k: int = 3, seed: int = 42, starts: int = 10) -> DataFrame:
+    """Engagement segment of every flag combination, from k-means on the standardized flags.
+
+    The combinations are weighted by their customer counts, which gives the same centres as
+    clustering every customer. ``starts`` seeded fits run concurrently and the lowest cost
+    wins. Clusters are named by the mean number of products of their members, fewest first;
+    ties go to the lexicographically smaller centre. Returns the four flags and ``segment``.
+    """
+    zcols = [f"z_{name.lower()}" for _, name, _ in PRODUCTS]
+    points = VectorAssembler(inputCols=zcols, outputCol="features").transform(
+        combos.withColumn("weight", F.col("customers").cast("double"))
+    ).cache()
 
     def fit(s: int):
         model = KMeans(k=k, seed=s, weightCol="weight", maxIter=50, tol=1e-9).fit(points)
@@ -153,10 +169,15 @@ def behavior_segments(flags: DataFrame, k: int = 3, seed: int = 42, starts: int
     order = sorted(weights, key=lambda c: (products[c] / weights[c], tuple(centres[c])))
     names = {c: ENGAGEMENT_LABELS[i] if len(order) == len(ENGAGEMENT_LABELS) else _label_for(i, len(order))
              for i, c in enumerate(order)}
-    mapping = literal_table(
-        flags.sparkSession, (*FLAGS, "segment"),
+    return literal_table(
+        combos.sparkSession, (*FLAGS, "segment"),
         [tuple(bool(r[f]) for f in FLAGS) + (names[r["cluster"]],) for r in rows],
     )
+
+
+def behavior_segments(flags: DataFrame, k: int = 3, seed: int = 42, starts: int = 10) -> DataFrame:
+    """Engagement segment per customer: the segment of the customer's flag combination."""
+    mapping = engagement_segments(flag_combinations(flags), k, seed, starts)
     return flags.join(F.broadcast(mapping), list(FLAGS)).select("customer_id", "segment")
 
 
@@ -167,21 +188,28 @@ def _label_for(position: int, clusters: int) -> str:
     return ENGAGEMENT_LABELS[0] if position == 0 else ENGAGEMENT_LABELS[-1]
 
 
-def behavior_segment_profile(segments: DataFrame, flags: DataFrame) -> DataFrame:
-    """Size, percent and mean of each flag per segment, one row per (segment, product)."""
-    joined = segments.join(flags, "customer_id")
-    per_segment = joined.groupBy("segment").agg(
-        F.count("*").alias("customers"), *[F.avg(F.col(f).cast("double")).alias(f) for f in FLAGS]
+def behavior_segment_profile(flags: DataFrame, k: int = 3, seed: int = 42, starts: int = 10) -> DataFrame:
+    """Size, percent and mean of each flag per segment, one row per (segment, product).
+
+    Everything follows from the customers per flag combination and the combinations'
+    segments, so no per-customer rows are touched after the combinations are counted.
+    """
+    combos = flag_combinations(flags)
+    segmented = combos.join(F.broadcast(engagement_segments(combos, k, seed, starts)), list(FLAGS))
+    per_segment = segmented.groupBy("segment").agg(
+        F.sum("customers").alias("customers"),
+        *[F.sum(F.when(F.col(f), F.col("customers")).otherwise(F.lit(0))).alias(f) for f in FLAGS],
     )
-    total = joined.agg(F.count("*").alias("_total"))
+    total = combos.agg(F.sum("customers").alias("_total"))
     long = per_segment.select(
         "segment", "customers",
         F.explode(F.array(*[
-            F.struct(F.lit(name).alias("product"), F.col(flag).alias("flag_mean")) for flag, name, _ in PRODUCTS
+            F.struct(F.lit(name).alias("product"), (F.col(flag).cast("double") / F.col("customers").cast("double")).alias("flag_mean"))
+            for flag, name, _ in PRODUCTS
         ])).alias("p"),
     )
     return long.crossJoin(F.broadcast(total)).select(
-        "segment", "p.product", "customers",
+        "segment", "p.product", F.col("customers").cast("bigint").alias("customers"),
         F.bround(F.col("customers") * 100.0 / F.col("_total"), 1).alias("percent"),
         "p.flag_mean",
     )

@@ -100,8 +100,7 @@ def behavior_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def behavior_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    flags = _flags(BankTables(spark, data_dir))
-    return ops.behavior_segment_profile(ops.behavior_segments(flags), flags)
+    return ops.behavior_segment_profile(_flags(BankTables(spark, data_dir)))
 
 
 def value_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
