@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import date_lit, exact_mean, midnight, parse_join_date, ratio, shift_months, ts_lit
-from ledgerlens.operators.customers import customer_last_activity
+from ledgerlens.operators.customers import holder_last_activity
 
 
 def daily_report(customers: DataFrame, accounts: DataFrame, txns: DataFrame, as_of: datetime) -> DataFrame:
@@ -23,15 +23,18 @@ def daily_report(customers: DataFrame, accounts: DataFrame, txns: DataFrame, as_
     """
     today = midnight(as_of)
     six_months = ts_lit(shift_months(as_of, -6))
-    people = customers.agg(
-        F.count_distinct("customer_id").alias("total_customers"),
-        F.count_if(parse_join_date("join_date").cast("date") == date_lit(today)).alias("new_today"),
+    # One pass over the customers gives the total, today's joins and the churn risk.
+    activity = customers.select("customer_id", "join_date").join(
+        holder_last_activity(accounts, txns), "customer_id", "left"
     )
-    activity = customer_last_activity(customers, accounts, txns)
-    risk = activity.agg(
+    people = activity.agg(
+        F.count_distinct("customer_id").alias("total_customers"),
+        F.count_if(F.coalesce(parse_join_date("join_date").cast("date") == date_lit(today), F.lit(False))).alias(
+            "new_today"
+        ),
         F.count_distinct(
             F.when(F.col("last_transaction").isNull() | (F.col("last_transaction") < six_months), F.col("customer_id"))
-        ).alias("at_risk")
+        ).alias("at_risk"),
     )
     money = accounts.agg(
         F.coalesce(F.sum("balance"), F.lit(0)).cast("decimal(28,2)").alias("total_balance"),
@@ -40,7 +43,7 @@ def daily_report(customers: DataFrame, accounts: DataFrame, txns: DataFrame, as_
     recent = txns.where(F.col("transaction_date") >= ts_lit(today - timedelta(days=1))).agg(
         F.count("*").alias("recent_transactions")
     )
-    row = people.crossJoin(risk).crossJoin(money).crossJoin(recent).select(
+    row = people.crossJoin(money).crossJoin(recent).select(
         date_lit(today).alias("report_date"),
         "total_customers",
         "new_today",

@@ -117,8 +117,7 @@ def value_tiers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = BankTables(spark, data_dir)
-    return ops.value_tier_summary(ops.value_tiers(t.accounts, t.customers))
+    return ops.value_tier_summary(ops.holder_tiers(BankTables(spark, data_dir).accounts))
 
 
 VALUE_TIER_SUMMARY_SQL = f"""WITH {_TOTALS}
