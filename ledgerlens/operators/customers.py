@@ -227,3 +227,38 @@ def new_customers_by_day(customers: DataFrame, year: int, month: int) -> DataFra
     return daily.crossJoin(F.broadcast(total)).select(
         F.col("day").cast("int"), "new_customers", "month_total"
     )
+
+
+def churn_band_transitions(
+    customers: DataFrame, accounts: DataFrame, txns: DataFrame, as_of: datetime, previous: datetime
+) -> DataFrame:
+    """Customers per (band at ``previous``, band at ``as_of``) pair.
+
+    The earlier band uses only transactions dated at or before ``previous``, as that report saw
+    them; the current band is the one churn_risk_distribution gives. Both come from one pass
+    over the transactions: each account keeps its latest date overall and its latest date up
+    to ``previous``.
+    """
+    cut = ts_lit(previous)
+    per_account = (
+        txns.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .groupBy("account_id")
+        .agg(
+            F.max("transaction_date").alias("last_now"),
+            F.max(F.when(F.col("transaction_date") <= cut, F.col("transaction_date"))).alias("last_then"),
+        )
+    )
+    per_customer = (
+        accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id")
+        .join(per_account, "account_id")
+        .groupBy("customer_id")
+        .agg(F.max("last_then").alias("last_then"), F.max("last_now").alias("last_now"))
+    )
+    return (
+        customers.select("customer_id").join(per_customer, "customer_id", "left")
+        .groupBy(
+            churn_band(F.col("last_then"), previous).alias("from_band"),
+            churn_band(F.col("last_now"), as_of).alias("to_band"),
+        )
+        .agg(F.count("*").alias("customers"))
+    )

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import REPORT_AS_OF
+from ledgerlens.functions.columns import shift_months
 from ledgerlens.operators import customers as ops
 from ledgerlens.sources import BankTables
 
@@ -158,3 +159,26 @@ NEW_CUSTOMERS_BY_DAY_SQL = f"""WITH j AS (SELECT {_JOINED} AS d FROM bank_custom
   m AS (SELECT d FROM j WHERE year(d) = 2024 AND month(d) = 6)
 SELECT day(d)::INTEGER AS day, count(*)::BIGINT AS new_customers,
        (SELECT count(*) FROM m)::BIGINT AS month_total FROM m GROUP BY 1"""
+
+
+def churn_band_transitions(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF, months_back: int = 1
+) -> DataFrame:
+    """Customers moving between churn bands from the report ``months_back`` earlier to this one."""
+    t = BankTables(spark, data_dir)
+    return ops.churn_band_transitions(t.customers, t.accounts, t.txns, as_of, shift_months(as_of, -months_back))
+
+
+CHURN_BAND_TRANSITIONS_SQL = """WITH
+  acct AS (SELECT account_id, max(transaction_date) AS now_t,
+                  max(CASE WHEN transaction_date <= TIMESTAMP '2024-06-01' THEN transaction_date END) AS then_t
+           FROM txns WHERE account_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY account_id),
+  cust AS (SELECT a.customer_id, max(then_t) AS then_t, max(now_t) AS now_t FROM accounts a JOIN acct USING (account_id)
+           WHERE a.customer_id IS NOT NULL GROUP BY a.customer_id),
+  c AS (SELECT b.customer_id, cust.then_t, cust.now_t FROM bank_customers b LEFT JOIN cust USING (customer_id))
+SELECT CASE WHEN then_t IS NULL THEN 'Very High Risk' WHEN then_t < TIMESTAMP '2023-12-01' THEN 'High Risk'
+            WHEN then_t < TIMESTAMP '2024-03-01' THEN 'Medium Risk' ELSE 'Low Risk' END AS from_band,
+       CASE WHEN now_t IS NULL THEN 'Very High Risk' WHEN now_t < TIMESTAMP '2024-01-01' THEN 'High Risk'
+            WHEN now_t < TIMESTAMP '2024-04-01' THEN 'Medium Risk' ELSE 'Low Risk' END AS to_band,
+       count(*)::BIGINT AS customers
+FROM c GROUP BY 1, 2"""
