@@ -43,13 +43,14 @@ NO_ROW_DEFAULTS = {
     "resolution_rate": 1.0,
 }
 
-_SECONDS_PER_DAY = 86400
-
 
 def whole_days(earlier: Column, later: Column) -> Column:
-    """Whole elapsed days between two timestamps, rounded down."""
-    seconds = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
-    return F.floor(seconds / F.lit(_SECONDS_PER_DAY * 1_000_000)).cast("bigint")
+    """Whole elapsed days from ``earlier`` to ``later`` (naive timestamps, no time zone involved).
+
+    Only instants at or before the feature date are compared, so the difference is never
+    negative and truncation is rounding down.
+    """
+    return F.timestamp_diff("DAY", earlier, later).cast("bigint")
 
 
 def customer_features(
