@@ -48,11 +48,13 @@ def write_features(spark: SparkSession, t: BankTables, as_of: datetime) -> DataF
     return written
 
 
-def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the pipeline ``name`` trained on the tables of ``data_dir`` is saved."""
     return dataset_output_dir(spark, data_dir, "models", name)
 
 
-def _saved(path: str) -> bool:
+def model_saved(path: str) -> bool:
+    """Whether a pipeline has been saved at ``path``."""
     return os.path.exists(os.path.join(path, "metadata"))
 
 
@@ -65,13 +67,13 @@ def train_churn_model(spark: SparkSession, data_dir: str, as_of: datetime = REPO
     t = BankTables(spark, data_dir)
     at_cutoff = write_features(spark, t, shift_months(as_of, -6))
     rows = ml.churn_training_rows(t.customers, t.accounts, t.txns, at_cutoff, as_of)
-    return ml.fit_and_evaluate(rows, _model_path(spark, data_dir, "churn"))
+    return ml.fit_and_evaluate(rows, model_path(spark, data_dir, "churn"))
 
 
 def churn_scores(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Churn probability for every customer from the saved model and features at ``as_of``."""
-    path = _model_path(spark, data_dir, "churn")
-    if not _saved(path):
+    path = model_path(spark, data_dir, "churn")
+    if not model_saved(path):
         train_churn_model(spark, data_dir, as_of).collect()
     now = write_features(spark, BankTables(spark, data_dir), as_of)
     return ml.score(path, now, ["customer_id"])
@@ -81,7 +83,7 @@ def churn_prediction_run(spark: SparkSession, data_dir: str, as_of: datetime = R
     """Features at the cutoff and now, train and save the model, score everyone, band the scores."""
     train_churn_model(spark, data_dir, as_of).collect()
     now = write_features(spark, BankTables(spark, data_dir), as_of)
-    scored = ml.churn_score_bands(ml.score(_model_path(spark, data_dir, "churn"), now, ["customer_id"]))
+    scored = ml.churn_score_bands(ml.score(model_path(spark, data_dir, "churn"), now, ["customer_id"]))
     return replace_table(scored, dataset_output_dir(spark, data_dir, "churn_scores", f"as_of={as_of:%Y-%m-%d}"))
 
 
@@ -89,13 +91,13 @@ def train_fraud_model(spark: SparkSession, data_dir: str, as_of: datetime = REPO
     """Fit the fraud forest on reviewed transactions with their owners' features."""
     t = BankTables(spark, data_dir)
     features = write_features(spark, t, as_of)
-    return ml.fit_and_evaluate(ml.fraud_training_rows(t.fraud, features), _model_path(spark, data_dir, "fraud"))
+    return ml.fit_and_evaluate(ml.fraud_training_rows(t.fraud, features), model_path(spark, data_dir, "fraud"))
 
 
 def _fraud_scored(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     t = BankTables(spark, data_dir)
-    path = _model_path(spark, data_dir, "fraud")
-    if not _saved(path):
+    path = model_path(spark, data_dir, "fraud")
+    if not model_saved(path):
         train_fraud_model(spark, data_dir, as_of).collect()
     features = write_features(spark, t, as_of)
     rows = ml.transactions_to_score(t.txns, t.accounts, features)

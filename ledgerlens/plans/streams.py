@@ -17,8 +17,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import REPORT_AS_OF
-from ledgerlens.plans.models import _model_path, _saved, train_fraud_model, write_features
 from ledgerlens.operators.relational import hot_keys, owners_of
+from ledgerlens.plans.models import model_path, model_saved, train_fraud_model, write_features
 from ledgerlens.session import dataset_output_dir, stream_checkpoint
 from ledgerlens.sources import BankTables, table_path
 from ledgerlens.sources.outbox import read_outbox
@@ -89,8 +89,8 @@ def stream_fraud_alerts(
 ) -> DataFrame:
     """Alerts for arriving transactions scored by the saved fraud model, each at most once."""
     t = BankTables(spark, data_dir)
-    model = _model_path(spark, data_dir, "fraud")
-    if not _saved(model):
+    model = model_path(spark, data_dir, "fraud")
+    if not model_saved(model):
         train_fraud_model(spark, data_dir, as_of).collect()
     features = write_features(spark, t, as_of)
     stream, key = _feed(spark, data_dir, files_per_trigger)

@@ -94,14 +94,14 @@ def test_fraud_alerts_once_across_repeats_and_restarts(spark):
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     outbox, checkpoint = os.path.join(scratch, "outbox"), os.path.join(scratch, "checkpoint")
     t = BankTables(spark, scale)
-    from ledgerlens.plans.models import _model_path, write_features
+    from ledgerlens.plans.models import model_path, write_features
 
     features = write_features(spark, t, AS_OF)
     hot = hot_keys(t.txns, "account_id", min_rows=5)
 
     def run():
         jobs.start_fraud_alerts(
-            jobs.transaction_stream(spark, landing, 1), t.accounts, features, _model_path(spark, scale, "fraud"),
+            jobs.transaction_stream(spark, landing, 1), t.accounts, features, model_path(spark, scale, "fraud"),
             outbox, checkpoint, AS_OF.date(), hot_accounts=hot, hot_owners=owners_of(hot, t.accounts, "account_id", "customer_id"),
         ).awaitTermination()
 
