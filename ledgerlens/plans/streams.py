@@ -17,11 +17,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import REPORT_AS_OF
-from ledgerlens.operators.relational import hot_keys, owners_of
+from ledgerlens.operators.relational import hot_keys
 from ledgerlens.plans.models import model_path, model_saved, train_fraud_model, write_features
 from ledgerlens.session import dataset_output_dir, stream_checkpoint
 from ledgerlens.sources import BankTables, table_path
 from ledgerlens.sources.outbox import read_outbox
+from ledgerlens.sources.sinks import replace_table
 from ledgerlens.streaming import jobs
 
 
@@ -96,17 +97,20 @@ def stream_fraud_alerts(
     stream, key = _feed(spark, data_dir, files_per_trigger)
     # Heavy accounts are found from the feed's history, as read so far in batch.
     hot = hot_keys(t.txns, "account_id")
+    # The static side (owner and owner features per account) is joined once and stored.
+    context = replace_table(
+        jobs.account_context(t.accounts, features, hot_keys(t.accounts, "customer_id")),
+        dataset_output_dir(spark, data_dir, "streams", "fraud_context"),
+    )
     outbox = dataset_output_dir(spark, data_dir, "outbox", "stream_fraud_alerts")
     query = jobs.start_fraud_alerts(
         stream,
-        t.accounts,
-        features,
+        context,
         model,
         outbox,
         stream_checkpoint(spark, "fraud_alerts", key, _feed_key(outbox)),
         as_of.date(),
         hot_accounts=hot,
-        hot_owners=owners_of(hot, t.accounts, "account_id", "customer_id"),
     )
     query.awaitTermination()
     written = read_outbox(spark, outbox)

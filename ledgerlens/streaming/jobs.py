@@ -169,28 +169,40 @@ def start_last_activity(
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def account_context(
+    accounts: DataFrame, features: DataFrame, hot_owners: list | None = None
+) -> DataFrame:
+    """Each account's owner and the owner's features: the static side of fraud scoring.
+
+    Accounts and owner features are both static, so they are joined once, before the stream
+    starts; each micro-batch then needs a single lookup by account_id. Owners missing from the
+    features keep null features, filled with the no-row defaults when scored. The owner join
+    is salted for ``hot_owners`` (customers holding very many accounts).
+    """
+    owners = accounts.where(F.col("account_id").isNotNull()).select("account_id", "customer_id")
+    joined = salted_join(owners, features, "customer_id", spread_by=("account_id",), hot=hot_owners)
+    return joined.select("account_id", "customer_id", *[f for f in FEATURES if f != "monetary"])
+
+
 def scored_transactions(
     stream: DataFrame,
-    accounts: DataFrame,
-    features: DataFrame,
+    context: DataFrame,
     model_path: str,
     dedupe_horizon: timedelta | None = None,
     hot_accounts: list | None = None,
-    hot_owners: list | None = None,
 ) -> DataFrame:
     """Distinct arriving transactions scored by the saved fraud pipeline.
 
-    Owners come from the static accounts table and their features from the static feature
-    table; unknown owners get the no-row defaults and ``monetary`` is the transaction amount.
+    ``context`` is ``account_context``: owner and owner features per account. Transactions of
+    unknown accounts or owners get the no-row defaults, and ``monetary`` is the transaction's
+    amount. The lookup is salted for ``hot_accounts``.
     """
     from pyspark.ml import PipelineModel
     from pyspark.ml.functions import vector_to_array
 
-    owners = accounts.where(F.col("account_id").isNotNull()).select("account_id", "customer_id")
     tx = _dedupe(stream, dedupe_horizon).select("transaction_id", "account_id", "amount", "transaction_date")
-    with_account = salted_join(tx, owners, "account_id", spread_by=("transaction_id",), hot=hot_accounts)
-    with_owner = salted_join(with_account, features, "customer_id", spread_by=("transaction_id",), hot=hot_owners)
-    rows = with_owner.select(
+    with_context = salted_join(tx, context, "account_id", spread_by=("transaction_id",), hot=hot_accounts)
+    rows = with_context.select(
         "transaction_id", "customer_id", "amount", "transaction_date",
         *[F.coalesce(F.col(f), F.lit(NO_ROW_DEFAULTS[f])).alias(f) for f in FEATURES if f != "monetary"],
         F.coalesce(F.col("amount").cast("double"), F.lit(0.0)).alias("monetary"),
@@ -204,8 +216,7 @@ def scored_transactions(
 
 def start_fraud_alerts(
     stream: DataFrame,
-    accounts: DataFrame,
-    features: DataFrame,
+    context: DataFrame,
     model_path: str,
     outbox_path: str,
     checkpoint: str,
@@ -214,7 +225,6 @@ def start_fraud_alerts(
     dedupe_horizon: timedelta | None = None,
     available_now: bool = True,
     hot_accounts: list | None = None,
-    hot_owners: list | None = None,
 ) -> StreamingQuery:
     """Append an alert for each arriving transaction at or above ``threshold``, at most once.
 
@@ -229,7 +239,7 @@ def start_fraud_alerts(
         append_new(alerts, outbox_path, "transaction_id", "alert_date")
 
     writer = (
-        scored_transactions(stream, accounts, features, model_path, dedupe_horizon, hot_accounts, hot_owners)
+        scored_transactions(stream, context, model_path, dedupe_horizon, hot_accounts)
         .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)

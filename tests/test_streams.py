@@ -9,7 +9,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerlens.operators.relational import hot_keys, owners_of
+from ledgerlens.operators.relational import hot_keys
 from ledgerlens.plans import streams
 from ledgerlens.plans.models import fraud_scores
 from ledgerlens.sources import BankTables
@@ -99,10 +99,12 @@ def test_fraud_alerts_once_across_repeats_and_restarts(spark):
     features = write_features(spark, t, AS_OF)
     hot = hot_keys(t.txns, "account_id", min_rows=5)
 
+    context = jobs.account_context(t.accounts, features, hot_keys(t.accounts, "customer_id", min_rows=2))
+
     def run():
         jobs.start_fraud_alerts(
-            jobs.transaction_stream(spark, landing, 1), t.accounts, features, model_path(spark, scale, "fraud"),
-            outbox, checkpoint, AS_OF.date(), hot_accounts=hot, hot_owners=owners_of(hot, t.accounts, "account_id", "customer_id"),
+            jobs.transaction_stream(spark, landing, 1), context, model_path(spark, scale, "fraud"),
+            outbox, checkpoint, AS_OF.date(), hot_accounts=hot,
         ).awaitTermination()
 
     _land(paths[:2], landing)
