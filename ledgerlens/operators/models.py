@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import parse_join_date, shift_months, ts_lit
 from ledgerlens.operators.features import FEATURES, NO_ROW_DEFAULTS
-from ledgerlens.operators.relational import hot_keys, owners_of, salted_join
+from ledgerlens.operators.relational import hot_keys, salted_join
 from ledgerlens.operators.transactions import one_row_per_transaction
 
 #: Churn risk bands by probability: below 0.3 Low, below 0.7 Medium, else High.
@@ -166,10 +166,30 @@ def fraud_training_rows(fraud: DataFrame, features: DataFrame) -> DataFrame:
     return _with_owner_features(reviewed, features, "amount", hot_keys(fraud, "customer_id"))
 
 
+def account_context(accounts: DataFrame, features: DataFrame, hot_owners: list | None = None) -> DataFrame:
+    """Each account's owner and the owner's features (all but ``monetary``).
+
+    Joining the two account- and customer-sized tables first means a transaction-sized table
+    then needs a single join by account_id, instead of one join to find the owner and a second,
+    again transaction-sized, to fetch the owner's features. Owners missing from the features
+    keep null features. The owner join is salted for ``hot_owners`` (customers holding very
+    many accounts).
+    """
+    owners = accounts.where(F.col("account_id").isNotNull()).select("account_id", "customer_id")
+    joined = salted_join(owners, features, "customer_id", spread_by=("account_id",), hot=hot_owners)
+    return joined.select("account_id", "customer_id", *[f for f in FEATURES if f != "monetary"])
+
+
 def transactions_to_score(txns: DataFrame, accounts: DataFrame, features: DataFrame) -> DataFrame:
-    """One row per distinct transaction with its owner (through accounts) and owner features."""
+    """One row per distinct transaction with its owner (through accounts) and owner features.
+
+    Unknown accounts or owners get the no-row defaults; ``monetary`` is the transaction amount.
+    """
     distinct_tx = one_row_per_transaction(txns, ("account_id", "amount", "transaction_date"))
-    owners = accounts.where(F.col("account_id").isNotNull()).select("account_id", "customer_id")
-    hot = hot_keys(txns, "account_id")
-    owned = salted_join(distinct_tx, owners, "account_id", spread_by=("transaction_id",), hot=hot)
-    return _with_owner_features(owned, features, "amount", owners_of(hot, owners, "account_id", "customer_id"))
+    context = account_context(accounts, features, hot_keys(accounts, "customer_id"))
+    joined = salted_join(distinct_tx, context, "account_id", spread_by=("transaction_id",), hot=hot_keys(txns, "account_id"))
+    return joined.select(
+        "transaction_id", "account_id", "customer_id", "amount", "transaction_date",
+        *[F.coalesce(F.col(f), F.lit(NO_ROW_DEFAULTS[f])).alias(f) for f in FEATURES if f != "monetary"],
+        F.coalesce(F.col("amount").cast("double"), F.lit(0.0)).alias("monetary"),
+    )

@@ -42,18 +42,6 @@ def hot_keys(
     return [r[0] for r in rows]
 
 
-def owners_of(keys: Sequence, dimension: DataFrame, key: str, owner: str) -> list:
-    """The non-null ``owner`` values of the ``dimension`` rows whose ``key`` is in ``keys``.
-
-    With few keys this is a small list; heavy owners are found from heavy accounts this way
-    without sampling a joined result.
-    """
-    if not keys:
-        return []
-    rows = dimension.where(F.col(key).isin(list(keys)) & F.col(owner).isNotNull()).select(owner).distinct().collect()
-    return [r[0] for r in rows]
-
-
 def salted_join(
     big: DataFrame,
     small: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import exact_mean, month_name, ts_lit
-from ledgerlens.operators.relational import hot_keys, owners_of, salted_join
+from ledgerlens.operators.relational import hot_keys, salted_join
 
 ENRICHED_COLUMNS = ("transaction_id", "account_id", "transaction_date", "amount", "transaction_type")
 
@@ -95,18 +95,17 @@ def enrich_transactions(
 ) -> DataFrame:
     """Every transaction row with its owner's customer_id and state (null when unmatched).
 
-    The transaction side can be dominated by one account, so the account join is salted for
-    the heaviest accounts (found from a sample unless ``hot`` is given). Customers are unique
-    on customer_id and carry only two narrow columns here.
+    Accounts are first joined to their owners' state (account- and customer-sized tables), so
+    the transaction rows need a single join by account_id. The transaction side can be
+    dominated by one account, so that join is salted for the heaviest accounts (found from a
+    sample unless ``hot`` is given); the owner join is salted for customers holding very many
+    accounts.
     """
     tx = txns.select(*ENRICHED_COLUMNS, "ingested_at")
     owners = accounts.where(F.col("account_id").isNotNull()).select("account_id", "customer_id")
+    states = customers.select("customer_id", "state")
+    context = salted_join(owners, states, "customer_id", spread_by=("account_id",), hot=hot_keys(accounts, "customer_id"))
     if hot is None:
         hot = hot_keys(txns, "account_id")
-    with_owner = salted_join(tx, owners, "account_id", spread_by=("transaction_id", "ingested_at"), hot=hot)
-    owner_hot = owners_of(hot, owners, "account_id", "customer_id")
-    states = customers.select("customer_id", "state")
-    enriched = salted_join(
-        with_owner, states, "customer_id", spread_by=("transaction_id", "ingested_at"), hot=owner_hot
-    )
+    enriched = salted_join(tx, context, "account_id", spread_by=("transaction_id", "ingested_at"), hot=hot)
     return enriched.select(*ENRICHED_COLUMNS, "customer_id", "state")

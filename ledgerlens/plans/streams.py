@@ -17,6 +17,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import REPORT_AS_OF
+from ledgerlens.operators.models import account_context
 from ledgerlens.operators.relational import hot_keys
 from ledgerlens.plans.models import model_path, model_saved, train_fraud_model, write_features
 from ledgerlens.session import dataset_output_dir, stream_checkpoint
@@ -99,7 +100,7 @@ def stream_fraud_alerts(
     hot = hot_keys(t.txns, "account_id")
     # The static side (owner and owner features per account) is joined once and stored.
     context = replace_table(
-        jobs.account_context(t.accounts, features, hot_keys(t.accounts, "customer_id")),
+        account_context(t.accounts, features, hot_keys(t.accounts, "customer_id")),
         dataset_output_dir(spark, data_dir, "streams", "fraud_context"),
     )
     outbox = dataset_output_dir(spark, data_dir, "outbox", "stream_fraud_alerts")

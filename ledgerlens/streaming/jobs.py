@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.features import FEATURES, NO_ROW_DEFAULTS
+from ledgerlens.operators.models import account_context
 from ledgerlens.operators.relational import salted_join
 from ledgerlens.sources.outbox import append_new, read_outbox
 from ledgerlens.sources.tables import SCHEMAS
@@ -169,21 +170,6 @@ def start_last_activity(
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def account_context(
-    accounts: DataFrame, features: DataFrame, hot_owners: list | None = None
-) -> DataFrame:
-    """Each account's owner and the owner's features: the static side of fraud scoring.
-
-    Accounts and owner features are both static, so they are joined once, before the stream
-    starts; each micro-batch then needs a single lookup by account_id. Owners missing from the
-    features keep null features, filled with the no-row defaults when scored. The owner join
-    is salted for ``hot_owners`` (customers holding very many accounts).
-    """
-    owners = accounts.where(F.col("account_id").isNotNull()).select("account_id", "customer_id")
-    joined = salted_join(owners, features, "customer_id", spread_by=("account_id",), hot=hot_owners)
-    return joined.select("account_id", "customer_id", *[f for f in FEATURES if f != "monetary"])
-
-
 def scored_transactions(
     stream: DataFrame,
     context: DataFrame,
@@ -193,7 +179,8 @@ def scored_transactions(
 ) -> DataFrame:
     """Distinct arriving transactions scored by the saved fraud pipeline.
 
-    ``context`` is ``account_context``: owner and owner features per account. Transactions of
+    ``context`` is ``account_context`` (owner and owner features per account), joined once
+    before the stream starts. Transactions of
     unknown accounts or owners get the no-row defaults, and ``monetary`` is the transaction's
     amount. The lookup is salted for ``hot_accounts``.
     """

@@ -9,6 +9,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerlens.operators.models import account_context
 from ledgerlens.operators.relational import hot_keys
 from ledgerlens.plans import streams
 from ledgerlens.plans.models import fraud_scores
@@ -99,7 +100,7 @@ def test_fraud_alerts_once_across_repeats_and_restarts(spark):
     features = write_features(spark, t, AS_OF)
     hot = hot_keys(t.txns, "account_id", min_rows=5)
 
-    context = jobs.account_context(t.accounts, features, hot_keys(t.accounts, "customer_id", min_rows=2))
+    context = account_context(t.accounts, features, hot_keys(t.accounts, "customer_id", min_rows=2))
 
     def run():
         jobs.start_fraud_alerts(
