@@ -198,3 +198,30 @@ def test_behaviour_segments_cost_is_near_best_of_random_starts(spark):
         for _ in range(10)
     )
     assert ours <= best * (1 + 1e-6) + 1e-9
+
+
+def _all_jobs():
+    import importlib
+    import inspect
+    import pkgutil
+
+    import ledgerlens.plans as plans_pkg
+
+    for info in pkgutil.iter_modules(plans_pkg.__path__):
+        module = importlib.import_module(f"ledgerlens.plans.{info.name}")
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "data_dir"] and all(
+                p.default is not inspect.Parameter.empty for p in params[2:]
+            ):
+                yield pytest.param(fn, id=f"{info.name}.{name}")
+
+
+@pytest.mark.parametrize("job", list(_all_jobs()))
+def test_every_job_stays_on_the_jvm(spark, job):
+    """No job runs Python per row: its physical plan has no Python evaluation node."""
+    plan = _plan(job(spark, data_dir("sf0.001")))
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
+        assert node not in plan
