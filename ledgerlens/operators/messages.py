@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.columns import literal_table
 from ledgerlens.operators.adhoc import measure_sum
+from ledgerlens.session import durable
 
 #: Words that mark a chart request, matched as lower-cased substrings (Arabic and English).
 CHART_KEYWORDS = ("رسم", "شارت", "رسم بياني", "plot", "chart", "visualize", "graph", "عرض")
@@ -199,6 +200,9 @@ def chart_request_answers(messages: DataFrame, tables: dict[str, DataFrame]) ->
         )
         .withColumn("chart_id", chart_id())
     )
+    # One row per request; fixed once so the replies are parsed a single time for both the
+    # list of distinct charts and the request rows.
+    resolved = durable(resolved)
     # Bounded by the schemas: one row per distinct (table, x column, by day, measure column).
     wanted = resolved.select("table", "x_col", "by_day", "y_col").distinct().collect()
     per_table: dict[str, dict] = {}

@@ -22,6 +22,7 @@ from ledgerlens.functions.columns import parse_join_date, shift_months, ts_lit
 from ledgerlens.operators.features import FEATURES, NO_ROW_DEFAULTS
 from ledgerlens.operators.relational import hot_keys, salted_join
 from ledgerlens.operators.transactions import one_row_per_transaction
+from ledgerlens.session import durable
 
 #: Churn risk bands by probability: below 0.3 Low, below 0.7 Medium, else High.
 CHURN_BANDS = ((0.3, "Low Risk"), (0.7, "Medium Risk"))
@@ -63,7 +64,7 @@ def fit_and_evaluate(rows: DataFrame, path: str, seed: int = 42) -> DataFrame:
     ROC curve.
     """
     # Fixed once, so the two halves of the split are drawn from the same rows in the same order.
-    rows = spread(rows.select(*FEATURES, F.col("label").cast("double").alias("label"))).checkpoint(eager=True)
+    rows = durable(spread(rows.select(*FEATURES, F.col("label").cast("double").alias("label"))))
     train, test = rows.randomSplit([0.8, 0.2], seed=seed)
     model = forest_pipeline(seed).fit(train)
     model.write().overwrite().save(path)

@@ -19,7 +19,7 @@ from ledgerlens.operators import models as ml
 from ledgerlens.operators.features import customer_features as build_features
 from ledgerlens.operators.relational import hot_keys, salted_join
 from ledgerlens.operators.transactions import one_row_per_transaction
-from ledgerlens.session import dataset_output_dir
+from ledgerlens.session import dataset_output_dir, durable
 from ledgerlens.sources import BankTables
 from ledgerlens.sources.outbox import append_new
 from ledgerlens.sources.sinks import replace_table
@@ -112,7 +112,7 @@ def fraud_alert_run(spark: SparkSession, data_dir: str, as_of: datetime = REPORT
     """Train, score every transaction, decide, and add each held transaction to the outbox once."""
     train_fraud_model(spark, data_dir, as_of).collect()
     scored = _fraud_scored(spark, data_dir, as_of)
-    decided = ml.fraud_decisions(scored).checkpoint(eager=True)
+    decided = durable(ml.fraud_decisions(scored))
     alerts = decided.where("alert").select(
         "transaction_id", "customer_id", "amount", "probability", F.lit(as_of.date()).alias("alert_date")
     )
@@ -174,7 +174,7 @@ def fraud_alerts_for_scores(
     scored = scores.select("transaction_id", "probability").join(tx, "transaction_id")
     hot = hot_keys(t.txns, "account_id")
     scored = salted_join(scored, owners, "account_id", spread_by=("transaction_id",), hot=hot)
-    alerts = fraud_alert_rows(scored, write_features(spark, t, as_of)).checkpoint(eager=True)
+    alerts = durable(fraud_alert_rows(scored, write_features(spark, t, as_of)))
     append_new(
         alerts.withColumn("alert_date", F.lit(as_of.date())),
         dataset_output_dir(spark, data_dir, "outbox", "fraud_alerts"),

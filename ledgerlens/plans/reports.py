@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import REPORT_AS_OF
 from ledgerlens.operators import reports as ops
-from ledgerlens.session import dataset_output_dir
+from ledgerlens.session import dataset_output_dir, durable
 from ledgerlens.sources import BankTables
 from ledgerlens.sources.outbox import replace_day
 
@@ -16,7 +16,7 @@ from ledgerlens.sources.outbox import replace_day
 def daily_report(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """The report for ``as_of``; its outbox partition is replaced, so reruns keep one row per day."""
     t = BankTables(spark, data_dir)
-    report = ops.daily_report(t.customers, t.accounts, t.txns, as_of).checkpoint(eager=True)
+    report = durable(ops.daily_report(t.customers, t.accounts, t.txns, as_of))
     replace_day(report, dataset_output_dir(spark, data_dir, "outbox", "daily_report"), "report_date")
     return report
 

@@ -91,3 +91,12 @@ def dataset_output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     clean = data_dir.rstrip("/")
     key = hashlib.sha1(clean.encode()).hexdigest()[:10]
     return output_dir(spark, "datasets", f"{os.path.basename(clean)}-{key}", *parts)
+
+
+def durable(df):
+    """``df`` computed once and written to the shared checkpoint folder, lineage cut.
+
+    Later reads, including re-execution after a lost executor, start from the written copy.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.session import durable
 from ledgerlens.sources.sinks import replace_partitions
 
 
@@ -25,7 +26,7 @@ def append_new(rows: DataFrame, path: str, key: str, partition_by: str) -> int:
     """Append the rows whose ``key`` is not yet in the outbox; return how many were added."""
     existing = read_outbox(rows.sparkSession, path)
     fresh = rows if existing is None else rows.join(existing.select(key), key, "left_anti")
-    fresh = fresh.dropDuplicates([key]).checkpoint(eager=True)
+    fresh = durable(fresh.dropDuplicates([key]))
     added = fresh.count()
     if added:
         fresh.write.mode("append").partitionBy(partition_by).parquet(path)

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.operators.features import FEATURES, NO_ROW_DEFAULTS
 from ledgerlens.operators.models import account_context
 from ledgerlens.operators.relational import salted_join
+from ledgerlens.session import durable
 from ledgerlens.sources.outbox import append_new, read_outbox
 from ledgerlens.sources.tables import SCHEMAS
 
@@ -142,7 +143,7 @@ def upsert_buckets(updates: DataFrame, path: str, key: str, buckets: int) -> Non
     if existing is not None:
         touched = rows.select("bucket").distinct()
         kept = existing.join(touched, "bucket", "left_semi").join(rows.select(key), key, "left_anti")
-        rows = kept.unionByName(rows).checkpoint(eager=True)
+        rows = durable(kept.unionByName(rows))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
