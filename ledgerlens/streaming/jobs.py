@@ -49,9 +49,18 @@ def _interval(delta: timedelta) -> str:
 
 
 def _dedupe(stream: DataFrame, horizon: timedelta | None) -> DataFrame:
+    """One row per transaction_id: exact by default, or with state bounded by ``horizon``.
+
+    Watermarks need a zoned timestamp, so the naive arrival time is read in the session zone
+    for the watermark only; any fixed zone keeps the arrival order.
+    """
     if horizon is None:
         return stream.dropDuplicates(["transaction_id"])
-    return stream.withWatermark("ingested_at", _interval(horizon)).dropDuplicatesWithinWatermark(["transaction_id"])
+    return (
+        stream.withColumn("_arrived", F.col("ingested_at").cast("timestamp"))
+        .withWatermark("_arrived", _interval(horizon))
+        .dropDuplicatesWithinWatermark(["transaction_id"])
+    )
 
 
 def on_time(stream: DataFrame, delay: timedelta) -> DataFrame:

@@ -120,3 +120,37 @@ def test_fraud_alerts_once_across_repeats_and_restarts(spark):
     assert len(ids) == len(set(ids))
     assert set(ids) == expected
     assert all(r["probability"] >= 0.5 for r in alerts.collect())
+
+
+def test_bounded_dedupe_state_equals_batch_on_an_ordered_feed(spark):
+    """With re-deliveries arriving within the horizon, bounding the state changes nothing."""
+    from datetime import timedelta
+
+    paths = _split_feed(os.path.join(data_dir(), "txns.parquet"), 4)
+    landing, _ = _staging(paths)
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    result, checkpoint = os.path.join(scratch, "result"), os.path.join(scratch, "checkpoint")
+    _land(paths, landing)
+    jobs.start_daily_activity(
+        jobs.transaction_stream(spark, landing, 1), result, checkpoint, dedupe_horizon=timedelta(days=30)
+    ).awaitTermination()
+    expected = duck_views(data_dir()).execute(streams.STREAM_DAILY_ACTIVITY_SQL).fetchall()
+    assert_same_rows([tuple(r) for r in spark.read.parquet(result).collect()], expected)
+
+
+def test_bounded_dedupe_state_for_last_activity(spark):
+    from datetime import timedelta
+
+    paths = _split_feed(os.path.join(data_dir(), "txns.parquet"), 3)
+    landing, _ = _staging(paths)
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    result, checkpoint = os.path.join(scratch, "result"), os.path.join(scratch, "checkpoint")
+    _land(paths, landing)
+    accounts = BankTables(spark, data_dir()).accounts
+    jobs.start_last_activity(
+        jobs.transaction_stream(spark, landing, 1), accounts, result, checkpoint, buckets=4,
+        dedupe_horizon=timedelta(days=30),
+    ).awaitTermination()
+    got = spark.read.parquet(result).select("customer_id", "last_transaction", "transactions").collect()
+    expected = duck_views(data_dir()).execute(streams.STREAM_LAST_ACTIVITY_SQL).fetchall()
+    assert_same_rows([tuple(r) for r in got], expected)
