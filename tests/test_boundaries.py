@@ -238,3 +238,57 @@ def test_top_callers_with_optional_columns_absent_or_respelled(spark):
     respelled = spark.createDataFrame([(1, "Ana", "Qadira")], "customer_id bigint, full_name string, state string")
     row = sup.top_callers(calls, respelled).where("customer_id = 1").first()
     assert (row["name"], row["state"]) == ("Ana", "Qadira")
+
+
+def test_resolution_split_date_range_is_inclusive(spark):
+    calls = frame(spark, "support_calls", [
+        {"call_id": 1, "call_date": datetime(2024, 1, 1, 0, 0), "resolved": "Yes"},
+        {"call_id": 2, "call_date": datetime(2024, 1, 31, 23, 59), "resolved": "no"},
+        {"call_id": 3, "call_date": datetime(2024, 2, 1, 0, 0), "resolved": "YES"},
+        {"call_id": 4, "call_date": None, "resolved": "Yes"},
+    ])
+    got = dict(sup.call_resolution_split(calls, date(2024, 1, 1), date(2024, 1, 31)).collect())
+    assert got == {"Resolved": 1, "Unresolved": 1}
+    assert dict(sup.call_resolution_split(calls).collect()) == {"Resolved": 2, "Unresolved": 1}
+
+
+def test_fraud_search_empty_type_list_means_all(spark):
+    fraud = frame(spark, "fraud_txns", [
+        {"transaction_id": 1, "fraud": -1, "amount": Decimal("5000.00"), "transaction_type": "Deposit"},
+        {"transaction_id": 2, "fraud": -1, "amount": Decimal("50000.00"), "transaction_type": "Payment"},
+        {"transaction_id": 3, "fraud": -1, "amount": Decimal("50000.01"), "transaction_type": "Payment"},
+        {"transaction_id": 4, "fraud": 1, "amount": Decimal("6000.00"), "transaction_type": "Payment"},
+        {"transaction_id": 5, "fraud": -1, "amount": None, "transaction_type": "Payment"},
+    ])
+    assert sorted(r[0] for r in frd.fraud_search(fraud).collect()) == [2]
+    assert sorted(r[0] for r in frd.fraud_search(fraud, types=()).collect()) == [1, 2]
+
+
+def test_line_series_keeps_non_date_columns_as_values(spark):
+    from ledgerlens.operators import adhoc
+
+    loans = frame(spark, "loans", [
+        {"loan_id": 1, "loan_type": "Auto", "loan_amount": Decimal("10")},
+        {"loan_id": 2, "loan_type": "Auto", "loan_amount": None},
+        {"loan_id": 3, "loan_type": "Home", "loan_amount": Decimal("5")},
+        {"loan_id": 4, "loan_type": None, "loan_amount": Decimal("7")},
+    ])
+    got = [tuple(r) for r in adhoc.adhoc_series(loans, "loan_type", "loan_amount").collect()]
+    assert got == [("Auto", 2, Decimal("10.00")), ("Home", 1, Decimal("5.00"))]
+
+
+def test_clean_table_on_odd_upload(spark):
+    from ledgerlens.operators import profiling
+
+    # A made-up upload for the test: padded headers, an empty column, blank rows, mixed text.
+    from pyspark.sql import types as T
+
+    headers = T.StructType([T.StructField(n, T.StringType()) for n in (" amount ", " label ", " notes ", "mixed")])
+    upload = spark.createDataFrame(
+        [(" 12 ", "a", None, "1.5"), (None, None, None, None), ("7", "b", None, "x"), ("-3.25", None, None, None)],
+        headers,
+    )
+    cleaned = profiling.clean_table(upload)
+    assert cleaned.columns == ["amount", "label", "mixed"]
+    assert dict(cleaned.dtypes) == {"amount": "double", "label": "string", "mixed": "string"}
+    assert [tuple(r) for r in cleaned.collect()] == [(12.0, "a", "1.5"), (7.0, "b", "x"), (-3.25, None, None)]
