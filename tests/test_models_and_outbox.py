@@ -108,6 +108,9 @@ def test_loader_converts_quarantines_and_counts(spark):
         assert r["source"] == "files"
         written = spark.read.parquet(os.path.join(out, "typed", name))
         assert written.count() == r["rows_written"]
+        quarantined = spark.read.parquet(os.path.join(out, "quarantine", name))
+        assert quarantined.count() == r["rows_rejected"]
+        assert quarantined.where(F.col("reason").isNull()).count() == 0
     customers = spark.read.parquet(os.path.join(out, "typed", "bank_customers"))
     loans = spark.read.parquet(os.path.join(out, "typed", "loans"))
     assert dict(customers.dtypes)["join_date"] == "timestamp_ntz"
