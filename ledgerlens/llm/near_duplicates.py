@@ -106,7 +106,8 @@ def _band_keys(signatures: np.ndarray) -> np.ndarray:
 
 def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
     """Per row of ``docs`` (``item``, ``text``): ``item``, ``content`` (a 128-bit digest of the
-    shingle multiset, equal for texts with equal words) and ``bands`` (keys; null without words)."""
+    shingle multiset, equal for texts with equal words), ``size`` (shingles in all) and ``bands``
+    (keys; null without words)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,19 +125,18 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
                     [
                         items.slice(first, n),
                         pa.array([row.tobytes() for row in sums], pa.binary()),
+                        pa.array(np.bincount(rows, counts, n).astype(np.int64)),
                         pa.array([k if s else None for k, s in zip(bands.to_pylist(), some)], pa.list_(pa.int64())) if not some.all() else bands,
                     ],
-                    names=["item", "content", "bands"],
+                    names=["item", "content", "size", "bands"],
                 )
 
-    return docs.select("item", "text").mapInArrow(sign, "item bigint, content binary, bands array<bigint>")
+    return docs.select("item", "text").mapInArrow(sign, "item bigint, content binary, size bigint, bands array<bigint>")
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold: float, words: int = 5) -> DataFrame:
-    """The rows of ``pairs`` (``a``, ``b``) whose texts reach ``threshold``, with ``similarity``.
-
-    Similarity is the weighted Jaccard of the shingle multisets: shared count over joint count.
-    """
+def compared(pairs: DataFrame, texts: DataFrame, words: int = 5) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with ``similarity``, the weighted Jaccard of their texts' shingle
+    multisets: shared count over joint count. ``texts`` has ``item`` and ``text``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,14 +152,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold: float, words: in
                 twin = np.flatnonzero((rows[1:] == rows[:-1]) & (shingles[1:] == shingles[:-1]))
                 shared = np.bincount(rows[twin], np.minimum(counts[twin], counts[twin + 1]), n)
                 similarity = shared / np.maximum(total - shared, 1)
-                keep = np.flatnonzero(similarity >= threshold)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("a").take(pa.array(keep)), part.column("b").take(pa.array(keep)), pa.array(similarity[keep])],
-                    names=["a", "b", "similarity"],
-                )
+                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(similarity)], names=["a", "b", "similarity"])
 
-    texts = pairs.select(F.col("a").alias("item")).union(pairs.select("b")).distinct().join(docs, "item")
-    texts = written(texts.select("item", "text"), "candidate-texts")
     return (
         pairs.join(texts.select(F.col("item").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("item").alias("a"), F.col("text").alias("text_a")), "a")
@@ -171,47 +165,57 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold: float, words: in
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """Group near copies: one row per distinct ``item`` with ``group``, its group's smallest item.
 
-    ``docs`` has ``item`` (a long, not null) and ``text``; other columns are ignored. Texts with
-    equal words form one node. In every band bucket each node is compared with the bucket's
-    smallest one, and groups join through the links that hold. Then nodes that still lie outside
-    the largest group of a bucket are compared with every node of that bucket in another group, so
-    the groups are those that comparing all pairs of every bucket would give, while a bucket of
-    near copies costs a comparison for each member and not for each pair.
-
-    Rows without an item are left out. Null, empty and wordless texts have equal (no) words and form one group. Rows that repeat an
-    item with other texts link it wherever one of the texts does. An empty table gives an empty
-    result.
+    ``docs`` has ``item`` (a long) and ``text``; other columns are ignored. Texts with equal words
+    form one node. In every band bucket each node is compared with the bucket's smallest one, the
+    head, and groups join through the links that hold. Nodes that still lie outside the largest
+    group of a bucket are then compared with the nodes of its other groups, so the groups are those
+    that comparing all pairs of every bucket would give, while a bucket of near copies costs a
+    comparison for each member and not for each pair. Since 1 - similarity is a distance, two nodes
+    whose distances from the head differ by more than a link allows need no comparison, nor do two
+    whose sizes do.
+
+    Rows without an item are left out. Null, empty and wordless texts have equal (no) words and
+    form one group. Rows that repeat an item with other texts link it wherever one of the texts
+    does. An empty table gives an empty result.
     """
     docs = docs.where(F.col("item").isNotNull())
     signed = written(signatures(docs, words), "signatures")
-    nodes = written(
-        signed.groupBy("content").agg(F.min("item").alias("node"), F.first("bands").alias("bands")), "nodes"
-    )
-    members = written(nodes.select("node", F.explode("bands").alias("band")), "bands")
-    heads = members.groupBy("band").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = written(members.join(heads, "band").select("band", "node", "head"), "buckets")
+    nodes = signed.groupBy("content").agg(F.min("item").alias("node"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    nodes = written(nodes, "nodes")
+    members = nodes.select("node", "size", F.explode("bands").alias("band"))
+    heads = members.groupBy("band").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    members = written(members.join(heads, "band"), "buckets")
+    # Texts travel once, by the same join at every size, for all nodes that share a bucket.
+    texts = docs.select("item", "text").join(members.select(F.col("node").alias("item")).distinct().hint("merge"), "item")
+    texts = written(texts, "candidate-texts")
     pairs = members.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    links = written(similar_pairs(written(pairs, "pairs"), docs, threshold, words), "links")
+    first = written(compared(pairs, texts, words), "compared")
+    links = first.where(F.col("similarity") >= threshold).select("a", "b")
     groups = connected(links)
 
-    # What the comparisons with the smallest node left open: other groups in the same bucket.
-    placed = members.join(groups.select(F.col("item").alias("node"), "group"), "node", "left").select(
-        "band", "node", "head", F.coalesce("group", "node").alias("group")
+    apart = first.groupBy(F.col("a").alias("head"), F.col("b").alias("node")).agg((1 - F.max("similarity")).alias("apart"))
+    placed = (
+        members.where("node != head")
+        .join(apart, ["head", "node"])
+        .join(groups.select(F.col("item").alias("node"), "group"), "node", "left")
+        .select("band", "node", "size", "apart", F.coalesce("group", "node").alias("group"))
     )
+    placed = written(placed, "placed")
     sizes = placed.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "group")).alias("top"), F.count(F.lit(1)).alias("groups"))
-    split = written(placed.join(largest.where("groups > 1").select("band", "top.group").withColumnRenamed("group", "top"), "band"), "split-buckets")
-    outside = split.where("group != top").select("band", F.col("node").alias("other"), F.col("group").alias("other_group"))
+    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "group")).alias("top"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    split = placed.join(largest.select("band", F.col("top.group").alias("top")), "band")
+    outside = split.where("group != top").select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "group", "size", "apart")])
     rest = (
         outside.join(split, "band")
-        .where("group != other_group and node != head and other != head")
-        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+        .where((F.col("group") != F.col("other_group")) & (F.abs(F.col("apart") - F.col("other_apart")) <= 1 - threshold + 1e-9))
+        .where(F.least("size", "other_size") >= (threshold - 1e-9) * F.greatest("size", "other_size"))
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")
     )
-    more = similar_pairs(written(rest, "open-pairs"), docs, threshold, words)
-    groups = connected(written(links.select("a", "b").union(more.select("a", "b")), "all-links"))
+    more = compared(written(rest, "open-pairs"), texts, words).where(F.col("similarity") >= threshold).select("a", "b")
+    groups = connected(written(links.union(more), "all-links"))
     final = nodes.join(groups.select(F.col("item").alias("node"), "group"), "node", "left").select(
         "content", F.coalesce("group", "node").alias("group")
     )
-    return signed.join(final, "content").groupBy("item").agg(F.min("group").alias("group"))
+    return signed.select("item", "content").join(final, "content").groupBy("item").agg(F.min("group").alias("group"))
