@@ -37,8 +37,8 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest ``doc_id``, of each group of near copies. Rows without a ``doc_id`` stay."""
-    groups = near_duplicate_groups(_texts(docs))
-    return docs.join(groups.where("item != group").select(F.col("item").alias("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    copies = near_duplicate_groups(_texts(docs)).where("item != group").select(F.col("item").alias("doc_id"))
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

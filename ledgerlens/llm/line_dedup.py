@@ -197,7 +197,7 @@ def _updated_filters(filters: DataFrame | None, came: DataFrame, went: DataFrame
     return written(made, "line-filters")
 
 
-def possibly_repeated(references: DataFrame, index: LineIndex, spread: int = 16) -> DataFrame:
+def possibly_repeated(references: DataFrame, index: LineIndex, spread: int = 64) -> DataFrame:
     """The ``references`` (``key``, ``item``) whose key the filters hold, and few others.
 
     Each shard's filter travels ahead of its lines in sorted partitions, in ``spread`` copies so
@@ -270,5 +270,6 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, references: DataFrame
                 names=["_rest", "text", "lines", "dropped"],
             )
 
-    cleaned = rest.join(doomed, "item", "left").select("_rest", "text", "_doomed").mapInArrow(drop, schema)
+    # One kind of join at every size, so that its cost can be foreseen.
+    cleaned = rest.join(doomed.hint("merge"), "item", "left").select("_rest", "text", "_doomed").mapInArrow(drop, schema)
     return cleaned.select(*[F.col(f"_rest.`{c}`") if c != "text" else F.col("text") for c in docs.columns if c not in ("lines", "dropped")], "lines", "dropped")
