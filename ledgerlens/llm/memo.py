@@ -9,7 +9,7 @@ class Memo:
     """Values of ``compute`` by word. Two generations of ``room`` words each: when the young one is
     full the old one is forgotten, so words that keep coming are never computed again."""
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], room: int = 250_000, at_once: int = 20_000):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], room: int = 400_000, at_once: int = 20_000):
         self.compute, self.room, self.at_once = compute, room, at_once
         self.young: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}

@@ -10,7 +10,9 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,16 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
 
 
+@lru_cache(maxsize=1)
+def word_tokens(ranks_path: str) -> tuple[Callable[[str], bytes], Memo]:
+    """An encoder to 32-bit little-endian ids, and its results for single words, kept by a worker between tasks."""
+    import tiktoken
+
+    coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=load_ranks(ranks_path), special_tokens={})
+    encode = lambda text: array("I", coder.encode_ordinary(text)).tobytes()
+    return encode, Memo(lambda words: [encode(word.decode("utf-8", "replace")) for word in words])
+
+
 def token_pieces(docs: DataFrame, ranks_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """Tokenise ``docs`` (``item``, ``text``), put ``end_id`` after each, and cut at every ``capacity`` ids.
 
@@ -46,11 +58,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, end_id: int, capacity: int =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=load_ranks(ranks_path), special_tokens={})
-        encode = lambda text: np.array(coder.encode_ordinary(text), "<u4").tobytes()
-        known = Memo(lambda words: [encode(word.decode("utf-8", "replace")) for word in words])
+        encode, known = word_tokens(ranks_path)
         end = np.array([end_id], "<u4").tobytes()
         step = 4 * capacity
         for batch in batches:

@@ -19,7 +19,7 @@ from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import pack, ranks_file, token_pieces
 from ledgerlens.llm.quality import score_quality, train_quality
 from ledgerlens.llm.sharding import balanced_shards
-from ledgerlens.llm.storage import table, written
+from ledgerlens.llm.storage import table
 from ledgerlens.llm.subwords import decode, encode, load_vocabulary
 from ledgerlens.llm.top_k import top_k
 
@@ -106,10 +106,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest(vectors.where(F.col("item") % 20 == 0), vectors, 20).withColumnRenamed("item", "vec_id")
 
 
+def _subword_model(tokenizers: str | None) -> str:
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def subword_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every document as subword pieces, and whether decoding them restores its text."""
-    vocab = load_vocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    both = decode(encode(_texts(spark, folder), vocab), vocab)
+    path = _subword_model(tokenizers)
+    both = decode(encode(_texts(spark, folder), path), path)
     restored = F.coalesce("text", F.lit("")) == F.col("decoded")
     return both.select(F.col("item").alias("doc_id"), F.size("ids").cast("long").alias("n_pieces"), "ids", restored.alias("restored"))
 
@@ -123,7 +127,7 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def text_probabilities(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Log-probability of every document under a word and a subword model; fold 2 of 7 is held out."""
-    vocab = load_vocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    vocab = load_vocabulary(_subword_model(tokenizers))
     docs = _texts(spark, folder).withColumn("train", fold(F.col("item"), 7) != 2)
     return score_texts(docs, vocab).select(
         F.col("item").alias("doc_id"), (~F.col("train")).alias("held_out"), F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), "train_tokens", "base_score", "score"

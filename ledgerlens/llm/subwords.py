@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,7 @@ class Vocabulary:
     piece: np.ndarray
 
 
+@lru_cache(maxsize=1)
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a SentencePiece model file; its normal pieces enter the trie."""
     from sentencepiece import SentencePieceProcessor
@@ -193,21 +195,24 @@ def encode_texts(texts: list[bytes], known: Memo) -> list[bytes]:
     return known.joined([_CHUNK.findall(b" " + text) if text else [] for text in texts])
 
 
-def segmentations(vocab: Vocabulary) -> Memo:
-    """The best segmentation of any word, remembered."""
-    return Memo(lambda words: best_segmentations(words, vocab))
+@lru_cache(maxsize=1)
+def segmentations(path: str) -> Memo:
+    """The best segmentation of any word by the model file ``path``, kept by a worker between tasks."""
+    return Memo(lambda words: best_segmentations(words, load_vocabulary(path)))
 
 
-def encode(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, path: str) -> DataFrame:
     """``docs`` (``item``, ``text``) with ``ids``, the pieces of the best segmentation of the whole text.
 
+    ``path`` is a SentencePiece model file, which must exist where tasks run.
+
     Returns ``item``, ``text`` and ``ids``. Null and empty texts have no pieces. Characters that
     no piece covers become byte pieces, so every text can be decoded. Repeated rows give repeated
     results; other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = segmentations(vocab)
+        known = segmentations(path)
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
@@ -224,10 +229,11 @@ def decode_ids(ids: np.ndarray, vocab: Vocabulary) -> str:
     return b"".join(map(vocab.pieces.__getitem__, ids.tolist())).removeprefix(b" ").decode("utf-8", "replace")
 
 
-def decode(coded: DataFrame, vocab: Vocabulary) -> DataFrame:
+def decode(coded: DataFrame, path: str) -> DataFrame:
     """``coded`` (with ``ids``) plus ``decoded``, the text that the pieces spell. Null ids give an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocab = load_vocabulary(path)
         for batch in batches:
             lists = batch.column("ids")
             texts = [decode_ids(i.values.to_numpy(), vocab) if i.is_valid else "" for i in lists]
