@@ -32,13 +32,13 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that at least three of them hold; the largest ``doc_id`` keeps a line."""
     texts = _texts(docs)
     index = build_index(texts)
-    return drop_repeated_lines(docs, index, index.references, item="doc_id")
+    return drop_repeated_lines(docs, index, index.references, item="doc_id").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest ``doc_id``, of each group of near copies. Rows without a ``doc_id`` stay."""
     copies = near_duplicate_groups(_texts(docs)).where("item != group").select(F.col("item").alias("doc_id"))
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -139,7 +139,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = 4000) -> Quali
     ``docs`` has ``item`` and ``text``, ``labels`` has ``item`` and ``label``. Labels other than 0
     and 1 and rows with a null item are left out. Null where no labelled document is left.
     """
-    drawn = labels.where(F.col("label").isin(0, 1) & F.col("item").isNotNull()).orderBy(F.xxhash64("item"), "item", "label").limit(most)
+    drawn = labels.where(F.col("label").isin(0, 1) & F.col("item").isNotNull()).orderBy(F.xxhash64("item"), "item", "label").limit(most).select("item", "label")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +149,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = 4000) -> Quali
                 some = batch.slice(start, len(coded))
                 yield pa.RecordBatch.from_arrays([some.column("item"), some.column("label"), pa.array(coded, pa.binary())], names=["item", "label", "coded"])
 
-    labelled = docs.join(F.broadcast(drawn), "item").select("item", F.col("label").cast("int").alias("label"), "text")
+    labelled = docs.select("item", "text").join(F.broadcast(drawn), "item").select("item", F.col("label").cast("int").alias("label"), "text")
     rows = labelled.mapInArrow(encode, "item bigint, label int, coded binary").toArrow().sort_by("item")
     if not rows.num_rows:
         return None

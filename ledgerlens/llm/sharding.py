@@ -33,8 +33,8 @@ def propagate_shards(links: DataFrame, shards: int, capacity: int, rounds: int =
     are neighbours. Items start in the shard that the hash of their id names. In each round every
     hub counts its members per shard, an item asks for the shard where its neighbours are most
     numerous, and a shard admits as many as it has places free, whole hubs first, so that no
-    shard gets more than about ``capacity`` linked items. A full shard is no longer asked for, so
-    the rest of a hub that doesn't fit in one shard gathers in the next.
+    shard gets more than about ``capacity`` linked items. A hub that is larger than that gathers in
+    as many shards as it fills.
     """
     start = F.pmod(F.xxhash64("item", F.lit(11)), F.lit(shards)).cast("int")
     state = written(links.select("item", "hub", start.alias("shard")), "shard-links")
@@ -42,15 +42,20 @@ def propagate_shards(links: DataFrame, shards: int, capacity: int, rounds: int =
         loads = _loads(state.select("item", "shard").distinct(), shards)
         free = [max(0, capacity - n) for n in loads]
         votes = state.groupBy("hub", "shard").agg(F.count(F.lit(1)).alias("votes"))
-        best = (
-            votes.where(_lookup(free, F.col("shard")) > 0)
-            .groupBy("hub")
-            .agg(F.max(F.struct("votes", F.xxhash64("hub", "shard").alias("tie"), "shard")).alias("best"))
-        )
+        # A hub's shards by votes. Full ones count only where most of the hub lies already.
+        ranked = F.sort_array(F.collect_list(F.struct("votes", F.xxhash64("hub", "shard").alias("tie"), "shard", (_lookup(free, F.col("shard")) > 0).alias("open"))), False)
+        best = votes.groupBy("hub").agg(ranked.alias("ranked"), F.sum("votes").alias("members"))
+        most = F.least("members", F.lit(capacity))
+        best = best.select("hub", "members", F.filter("ranked", lambda s: s["open"] | (2 * s["votes"] > most)).alias("ranked"))
+        # A hub larger than a shard goes to as many shards as it fills, each member to a fixed one.
+        part = F.floor(F.pmod(F.xxhash64("item", F.lit(3)), F.lit(1 << 20)) / F.lit(float(1 << 20)) * F.col("members") / F.lit(capacity)).cast("int")
+        wish = F.get("ranked", part)
         wishes = (
             state.join(best, "hub")
+            .select("item", "shard", "hub", wish.alias("wish"))
+            .where(F.col("wish").isNotNull())
             .groupBy("item", "shard")
-            .agg(F.max(F.struct("best.votes", "best.tie", F.col("best.shard").alias("to"), "hub")).alias("wish"))
+            .agg(F.max(F.struct("wish.votes", "wish.tie", F.col("wish.shard").alias("to"), "hub")).alias("wish"))
             .select("item", "shard", "wish.to", F.pmod(F.xxhash64("wish.hub", F.lit(turn)), F.lit(QUOTA_STEPS)).alias("step"))
             .where(F.col("to") != F.col("shard"))
             .drop("shard")
