@@ -23,7 +23,7 @@ CHART_KEYWORDS = ("رسم", "شارت", "رسم بياني", "plot", "chart", "v
 #: The spec used when a reply holds no parsable JSON object.
 DEFAULT_SPEC = {"chart_type": "bar", "dataframe": "fraud_df", "x": "TransactionType", "y": "count"}
 
-#: Table names a spec may use (English and Arabic), and the bank table each one means.
+#: Table names a spec may use, and the bank table each one means.
 SPEC_TABLES = {
     "customers": "bank_customers",
     "accounts": "accounts",
@@ -33,14 +33,6 @@ SPEC_TABLES = {
     "calls": "support_calls",
     "fraud": "fraud_txns",
     "fraud_df": "fraud_txns",
-    "العملاء": "bank_customers",
-    "الحسابات": "accounts",
-    "المعاملات": "txns",
-    "العمليات": "txns",
-    "القروض": "loans",
-    "البطاقات": "cards",
-    "المكالمات": "support_calls",
-    "الاحتيال": "fraud_txns",
 }
 
 
@@ -141,7 +133,7 @@ DATE_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def column_catalog(tables: dict[str, DataFrame]) -> DataFrame:
-    """(spec_table, table, column, key, is_date) for every column of the tables a spec may name.
+    """(spec_table, table, column, key, is_date, is_number) for every column of the tables a spec may name.
 
     ``key`` is the column name lower-cased with non-alphanumerics removed, so a spec saying
     ``TransactionType`` finds ``transaction_type``. The catalog is as small as the schemas.
@@ -151,25 +143,26 @@ def column_catalog(tables: dict[str, DataFrame]) -> DataFrame:
     for alias, table in SPEC_TABLES.items():
         if table in tables:
             rows += [
-                (alias, table, f.name, _normal(f.name), isinstance(f.dataType, DATE_TYPES))
+                (alias, table, f.name, _normal(f.name), isinstance(f.dataType, DATE_TYPES), isinstance(f.dataType, T.NumericType))
                 for f in tables[table].schema.fields
             ]
-    return literal_table(spark, ("spec_table", "table", "column", "key", "is_date"), rows)
+    return literal_table(spark, ("spec_table", "table", "column", "key", "is_date", "is_number"), rows)
 
 
 def chart_id() -> Column:
     """Identifier of a distinct chart: table, x column, per-day flag and measure column."""
-    return F.concat_ws(
+    named = F.concat_ws(
         "|", F.col("table"), F.col("x_col"), F.when(F.col("by_day"), "day").otherwise("value"),
         F.coalesce(F.col("y_col"), F.lit("count")),
     )
+    return F.when(F.col("x_col").isNotNull(), named)
 
 
 def chart_request_answers(messages: DataFrame, tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Answer every chart request with grouped counts, or sums of the measure, of its table.
 
     Returns ``(requests, charts)``. ``requests`` has one row per chart request: conv_id, turn,
-    chart_type, table, x, y and the ``chart_id`` of its answer. ``charts`` holds each distinct
+    chart_type, table, x, y, the ``chart_id`` of its answer and ``problem``. ``charts`` holds each distinct
     chart's groups once: chart_id, value, rows, y_count, y_sum. Keeping the groups apart from
     the requests keeps the output proportional to the distinct charts, not to requests times
     groups.
@@ -177,7 +170,8 @@ def chart_request_answers(messages: DataFrame, tables: dict[str, DataFrame]) ->
     Specs are resolved against the column catalog in Spark. The distinct resolved charts are
     bounded by the schemas (tables x columns x measures), so they are gathered, and each
     table is aggregated once for all of its requested groupings. Unknown tables fall back to
-    the fraud export; unknown x columns give no answer. Line charts over a date or timestamp
+    the fraud export. A request whose x column is unknown stays, without a chart id and with
+    ``problem`` saying so. Measures that aren't numbers are counted, not summed. Line charts over a date or timestamp
     column are answered per calendar day.
     """
     specs = extract_chart_specs(messages)
@@ -186,17 +180,18 @@ def chart_request_answers(messages: DataFrame, tables: dict[str, DataFrame]) ->
     with_table = specs.join(known, specs["dataframe"] == known["spec_table"], "left").select(
         "conv_id", "turn", "chart_type", F.coalesce("table", F.lit(SPEC_TABLES["fraud_df"])).alias("table"), "x", "y"
     )
-    cols = F.broadcast(catalog.select("table", "column", "key", "is_date").distinct())
+    cols = F.broadcast(catalog.select("table", "column", "key", "is_date", "is_number").distinct())
     xr = cols.select(
         F.col("table").alias("xt"), F.col("column").alias("x_col"), F.col("key").alias("xk"), F.col("is_date").alias("x_date")
     )
-    yr = cols.select(F.col("table").alias("yt"), F.col("column").alias("y_col"), F.col("key").alias("yk"))
+    yr = cols.where("is_number").select(F.col("table").alias("yt"), F.col("column").alias("y_col"), F.col("key").alias("yk"))
     resolved = (
-        with_table.join(xr, (with_table["table"] == xr["xt"]) & (_normal_col(with_table["x"]) == xr["xk"]))
+        with_table.join(xr, (with_table["table"] == xr["xt"]) & (_normal_col(with_table["x"]) == xr["xk"]), "left")
         .join(yr, (F.col("table") == yr["yt"]) & (_normal_col(F.col("y")) == yr["yk"]), "left")
         .select(
             "conv_id", "turn", "chart_type", "table", "x_col", "y_col",
-            ((F.col("chart_type") == F.lit("line")) & F.col("x_date")).alias("by_day"),
+            F.coalesce((F.col("chart_type") == F.lit("line")) & F.col("x_date"), F.lit(False)).alias("by_day"),
+            F.when(F.col("x_col").isNull(), F.concat(F.lit("no column "), F.coalesce("x", F.lit("named")))).alias("problem"),
         )
         .withColumn("chart_id", chart_id())
     )
@@ -204,7 +199,7 @@ def chart_request_answers(messages: DataFrame, tables: dict[str, DataFrame]) ->
     # list of distinct charts and the request rows.
     resolved = durable(resolved)
     # Bounded by the schemas: one row per distinct (table, x column, by day, measure column).
-    wanted = resolved.select("table", "x_col", "by_day", "y_col").distinct().collect()
+    wanted = resolved.where("x_col is not null").select("table", "x_col", "by_day", "y_col").distinct().collect()
     per_table: dict[str, dict] = {}
     for r in wanted:
         plan = per_table.setdefault(r["table"], {"keys": set(), "ys": set()})
@@ -216,7 +211,7 @@ def chart_request_answers(messages: DataFrame, tables: dict[str, DataFrame]) ->
     for t, p in sorted(per_table.items()):
         charts = charts.unionByName(answers_for_table(tables[t], t, sorted(p["keys"]), sorted(p["ys"])))
     requests = resolved.select(
-        "conv_id", "turn", "chart_type", "table", F.col("x_col").alias("x"), F.col("y_col").alias("y"), "chart_id"
+        "conv_id", "turn", "chart_type", "table", F.col("x_col").alias("x"), F.col("y_col").alias("y"), "chart_id", "problem"
     )
     return requests, charts
 

@@ -21,14 +21,22 @@ NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType
 
 
 def clean_table(df: DataFrame) -> DataFrame:
-    """Trim header names, drop all-null rows and columns, and make numeric-text columns double.
+    """Trim header names and number equal ones apart, drop all-null rows and columns, and make numeric-text columns double.
 
     A text column becomes double only if every non-null value, trimmed, is a plain decimal
     number; otherwise it stays as given. Repeated rows are kept. One row of per-column counts
     is gathered to choose the output schema.
     """
-    named = df.toDF(*[c.strip() for c in df.columns])
-    rows = named.na.drop(how="all")
+    names: list[str] = []
+    for name in (c.strip() for c in df.columns):
+        same, number = name, 2
+        while same.lower() in {n.lower() for n in names}:
+            same, number = f"{name}_{number}", number + 1
+        names.append(same)
+    # Plain names while working, since a header may hold dots or quotes.
+    headers = {f"_c{i}": name for i, name in enumerate(names)}
+    rows = df.toDF(*headers)
+    rows = rows.where(F.coalesce(*[F.when(F.col(c).isNotNull(), True) for c in headers], F.lit(False)))
     text_cols = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.StringType)]
     counts = rows.agg(
         *[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(rows.columns)],
@@ -44,9 +52,9 @@ def clean_table(df: DataFrame) -> DataFrame:
         if filled == 0:
             continue
         if c in text_cols and counts[f"d{i}"] == filled:
-            out.append(F.trim(F.col(c)).cast("double").alias(c))
+            out.append(F.trim(F.col(c)).cast("double").alias(headers[c]))
         else:
-            out.append(F.col(c))
+            out.append(F.col(c).alias(headers[c]))
     return rows.select(*out)
 
 

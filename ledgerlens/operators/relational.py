@@ -55,14 +55,13 @@ def salted_join(
 
     Rows of ``big`` whose key is in ``hot`` get a salt from a hash of ``spread_by`` (so a
     re-executed task assigns the same salt); each hot key's row of ``small`` is repeated once
-    per salt. Other keys join as usual with salt 0. Null keys never match.
+    per salt. Other keys join as usual with salt 0. Null keys never match, so they are spread by
+    the same hash.
     """
-    if not hot:
-        return big.join(small, key, how)
-    is_hot = F.col(key).isin(list(hot))
+    is_hot = F.col(key).isin(list(hot)) if hot else F.lit(False)
     salted_big = big.withColumn(
         "_salt",
-        F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets))).otherwise(F.lit(0)).cast("long"),
+        F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets))).otherwise(F.lit(0)).cast("long"),
     )
     salted_small = small.withColumn(
         "_salt",

@@ -54,10 +54,10 @@ def daily_report(customers: DataFrame, accounts: DataFrame, txns: DataFrame, as_
         "recent_transactions",
     )
     message = F.format_string(
-        "Daily Banking Report - %s\n"
-        "Customer metrics: total customers %s; new customers today %d; customers at risk of churn %s (%s%%).\n"
-        "Financial metrics: total balance $%s; average balance $%s.\n"
-        "Transaction activity: recent transactions %s.",
+        "As of %s the bank serves %s people, %d of whom joined today. "
+        "%s of them (%s%%) made no transaction in six months. "
+        "Accounts hold %s altogether, %s on average. "
+        "Since yesterday %s transactions came in.",
         F.col("report_date").cast("string"),
         F.format_number("total_customers", 0),
         F.col("new_today"),

@@ -109,5 +109,5 @@ def chart_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = written.groupBy("chart_id").agg(F.count("*").alias("groups"), F.sum("rows").alias("grouped_rows"))
     return requests.join(summary, "chart_id", "left").select(
         "conv_id", "turn", "chart_type", "table", "x", "y", "chart_id",
-        F.coalesce(F.col("groups"), F.lit(0)).alias("groups"), F.coalesce(F.col("grouped_rows"), F.lit(0)).alias("grouped_rows"),
+        F.coalesce(F.col("groups"), F.lit(0)).alias("groups"), F.coalesce(F.col("grouped_rows"), F.lit(0)).alias("grouped_rows"), "problem",
     )

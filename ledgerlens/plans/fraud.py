@@ -13,8 +13,10 @@ def histogram_sql(values: str, bins: int, count_name: str) -> str:
     w = f"((hi - lo) / {float(bins)})"
     return f"""WITH v AS ({values}),
   b AS (SELECT min(v) AS lo, max(v) AS hi FROM v HAVING count(*) > 0),
-  c AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least(floor((v - lo) / {w})::INTEGER + 1, {bins}) END AS bin,
-               count(*) AS n FROM v, b GROUP BY 1),
+  c AS (SELECT CASE WHEN hi = lo THEN 1 ELSE greatest(1, least({bins}, near + (v >= lo + near * {w})::INTEGER
+          - (v < lo + (near - 1) * {w})::INTEGER)) END AS bin,
+               count(*) AS n
+        FROM (SELECT v, lo, hi, floor((v - lo) / nullif({w}, 0))::INTEGER + 1 AS near FROM v, b) GROUP BY 1),
   d AS (SELECT range AS bin FROM range(1, {bins + 1}))
 SELECT d.bin::INTEGER AS bin, lo + (d.bin - 1) * {w} AS lower, lo + d.bin * {w} AS upper,
        coalesce(c.n, 0)::BIGINT AS {count_name}

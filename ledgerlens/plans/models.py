@@ -6,7 +6,7 @@ from there and train first only when nothing has been saved yet.
 
 from __future__ import annotations
 
-import os
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from ledgerlens.operators import models as ml
 from ledgerlens.operators.features import customer_features as build_features
 from ledgerlens.operators.relational import hot_keys, salted_join
 from ledgerlens.operators.transactions import one_row_per_transaction
-from ledgerlens.session import dataset_output_dir, durable
+from ledgerlens.session import dataset_output_dir, durable, path_exists
 from ledgerlens.sources import BankTables
 from ledgerlens.sources.outbox import append_new
 from ledgerlens.sources.sinks import replace_table
@@ -29,23 +29,14 @@ def _features(t: BankTables, as_of: datetime) -> DataFrame:
     return build_features(t.customers, t.accounts, t.txns, t.cards, t.loans, t.calls, as_of)
 
 
-#: Feature tables written by this application, so later jobs reuse them instead of
-#: rewriting files that earlier results may still be reading.
-_WRITTEN: set[tuple[str, str]] = set()
-
-
 def write_features(spark: SparkSession, t: BankTables, as_of: datetime) -> DataFrame:
-    """Compute the feature table for ``as_of`` and store it under its date; return the stored table.
+    """Compute the feature table for ``as_of`` from the tables as they are now, store it and return the stored table.
 
-    A new application replaces the table; within one application it is written once.
+    Each run has a folder of its own under the date, so results of earlier runs stay readable.
     """
-    path = dataset_output_dir(spark, t.data_dir, "customer_features", f"as_of={as_of:%Y-%m-%d}")
-    marker = (spark.sparkContext.applicationId, path)
-    if marker in _WRITTEN:
-        return spark.read.parquet(path)
-    written = replace_table(_features(t, as_of), path)
-    _WRITTEN.add(marker)
-    return written
+    run = f"run-{datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    path = dataset_output_dir(spark, t.data_dir, "customer_features", f"as_of={as_of:%Y-%m-%d}", run)
+    return replace_table(_features(t, as_of), path)
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -53,9 +44,9 @@ def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return dataset_output_dir(spark, data_dir, "models", name)
 
 
-def model_saved(path: str) -> bool:
-    """Whether a pipeline has been saved at ``path``."""
-    return os.path.exists(os.path.join(path, "metadata"))
+def model_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a pipeline has been saved at ``path``, on whatever file system that names."""
+    return path_exists(spark, f"{path}/metadata")
 
 
 def customer_features(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
@@ -73,7 +64,7 @@ def train_churn_model(spark: SparkSession, data_dir: str, as_of: datetime = REPO
 def churn_scores(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Churn probability for every customer from the saved model and features at ``as_of``."""
     path = model_path(spark, data_dir, "churn")
-    if not model_saved(path):
+    if not model_saved(spark, path):
         train_churn_model(spark, data_dir, as_of).collect()
     now = write_features(spark, BankTables(spark, data_dir), as_of)
     return ml.score(path, now, ["customer_id"])
@@ -87,19 +78,21 @@ def churn_prediction_run(spark: SparkSession, data_dir: str, as_of: datetime = R
     return replace_table(scored, dataset_output_dir(spark, data_dir, "churn_scores", f"as_of={as_of:%Y-%m-%d}"))
 
 
-def train_fraud_model(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
-    """Fit the fraud forest on reviewed transactions with their owners' features."""
+def train_fraud_model(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF, features: DataFrame | None = None
+) -> DataFrame:
+    """Fit the fraud forest on reviewed transactions with their owners' features (computed unless given)."""
     t = BankTables(spark, data_dir)
-    features = write_features(spark, t, as_of)
+    features = write_features(spark, t, as_of) if features is None else features
     return ml.fit_and_evaluate(ml.fraud_training_rows(t.fraud, features), model_path(spark, data_dir, "fraud"))
 
 
-def _fraud_scored(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+def _fraud_scored(spark: SparkSession, data_dir: str, as_of: datetime, train: bool = False) -> DataFrame:
     t = BankTables(spark, data_dir)
     path = model_path(spark, data_dir, "fraud")
-    if not model_saved(path):
-        train_fraud_model(spark, data_dir, as_of).collect()
     features = write_features(spark, t, as_of)
+    if train or not model_saved(spark, path):
+        train_fraud_model(spark, data_dir, as_of, features).collect()
     rows = ml.transactions_to_score(t.txns, t.accounts, features)
     return ml.score(path, rows, ["transaction_id", "customer_id", "amount", "transaction_date"])
 
@@ -110,8 +103,7 @@ def fraud_scores(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS
 
 def fraud_alert_run(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Train, score every transaction, decide, and add each held transaction to the outbox once."""
-    train_fraud_model(spark, data_dir, as_of).collect()
-    scored = _fraud_scored(spark, data_dir, as_of)
+    scored = _fraud_scored(spark, data_dir, as_of, train=True)
     decided = durable(ml.fraud_decisions(scored))
     alerts = decided.where("alert").select(
         "transaction_id", "customer_id", "amount", "probability", F.lit(as_of.date()).alias("alert_date")
@@ -130,14 +122,14 @@ def outlier_flags(tx: DataFrame, k: float = 1.5) -> DataFrame:
     """-1 when amount lies outside [q1 - k*iqr, q3 + k*iqr] of its type's amounts, else 1.
 
     Quartiles are exact per type (a null type is one group) from one distributed sort; the
-    per-type fences are one row per type and are broadcast.
+    fences are one row per type.
     """
     fences = exact_quantiles(tx, "amount", {"q1": 0.25, "q3": 0.75}, by=["transaction_type"]).select(
         F.col("transaction_type").alias("_t"),
         (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("_lo"),
         (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
-    joined = tx.join(F.broadcast(fences), tx["transaction_type"].eqNullSafe(fences["_t"]), "left")
+    joined = tx.join(fences, tx["transaction_type"].eqNullSafe(fences["_t"]), "left")
     amount = F.col("amount").cast("double")
     outside = (amount < F.col("_lo")) | (amount > F.col("_hi"))
     return joined.select(

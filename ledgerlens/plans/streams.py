@@ -92,7 +92,7 @@ def stream_fraud_alerts(
     """Alerts for arriving transactions scored by the saved fraud model, each at most once."""
     t = BankTables(spark, data_dir)
     model = model_path(spark, data_dir, "fraud")
-    if not model_saved(model):
+    if not model_saved(spark, model):
         train_fraud_model(spark, data_dir, as_of).collect()
     features = write_features(spark, t, as_of)
     stream, key = _feed(spark, data_dir, files_per_trigger)

@@ -63,8 +63,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for a job's written tables: ``spark.ledgerlens.output.dir`` or the SQL warehouse folder."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return os.path.join(root, *parts)
 
 
@@ -75,11 +73,15 @@ def stream_checkpoint(spark: SparkSession, *parts: str) -> str:
     path is the same on every run, so a restarted query resumes where it stopped.
     """
     base = _configured_checkpoint(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     return os.path.join(base, "streams", *parts)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def dataset_output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Output folder for tables derived from the bank tables in ``data_dir``.
 

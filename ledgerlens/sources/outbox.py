@@ -15,11 +15,16 @@ from ledgerlens.sources.sinks import replace_partitions
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame | None:
-    """The outbox table at ``path``, or None if nothing has been written there yet."""
+    """The outbox table at ``path``, or None if nothing has been written there yet.
+
+    Any other failure to read it is raised: taking it for an empty outbox would send all alerts again.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def append_new(rows: DataFrame, path: str, key: str, partition_by: str) -> int:

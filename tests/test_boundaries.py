@@ -214,7 +214,7 @@ def test_daily_report_recent_window(spark):
     ])
     row = rep.daily_report(customers, accounts, txns, AS_OF).first()
     assert (row["recent_transactions"], row["new_today"], row["at_risk"]) == (2, 1, 0)
-    assert row["report_date"] == date(2024, 7, 1) and "Daily Banking Report" in row["message"]
+    assert row["report_date"] == date(2024, 7, 1) and "As of 2024-07-01" in row["message"]
 
 
 def test_top_k_ties_break_by_key(spark):
