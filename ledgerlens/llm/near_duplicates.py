@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected
@@ -20,6 +20,7 @@ from ledgerlens.llm.textbytes import hashed_words, mix, plain_words, text_blocks
 
 #: Bands and positions of each: of pairs at a similarity of 0.8 one in 2,000 shares no band, at 0.85 one in 100,000.
 BANDS, BAND_ROWS = 25, 6
+SKETCH_PARTS = BANDS * BAND_ROWS // 30
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -104,10 +105,32 @@ def _band_keys(signatures: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def _sketches(signatures: np.ndarray) -> np.ndarray:
+    """Two bits of each signature position, those of 30 positions in one integer."""
+    bits = mix(signatures.view(np.uint32).astype(np.uint64)) & np.uint64(3)
+    shifts = np.arange(30, dtype=np.uint64) * np.uint64(2)
+    return (bits.reshape(len(signatures), SKETCH_PARTS, 30) << shifts).sum(axis=2, dtype=np.uint64).view(np.int64)
+
+
+def _may_be_similar(a: str, b: str, threshold: float) -> Column:
+    """Whether two sketches leave a similarity of ``threshold`` possible.
+
+    Unlike positions have equal bits one time in four. The limit lies five standard deviations
+    beyond what the threshold leads to expect, which one pair in three million exceeds.
+    """
+    n, same = BANDS * BAND_ROWS, threshold + (1 - threshold) / 4
+    most = n * (1 - same) + 5 * (n * same * (1 - same)) ** 0.5
+    unequal = F.lit(0)
+    for part in range(SKETCH_PARTS):
+        apart = F.col(a)[part].bitwiseXOR(F.col(b)[part])
+        unequal = unequal + F.bit_count(apart.bitwiseOR(F.shiftrightunsigned(apart, 1)).bitwiseAND(F.lit(0x0555555555555555)))
+    return unequal <= F.lit(int(most))
+
+
 def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
     """Per row of ``docs`` (``item``, ``text``): ``item``, ``content`` (a 128-bit digest of the
-    shingle multiset, equal for texts with equal words), ``size`` (shingles in all) and ``bands``
-    (keys; null without words)."""
+    shingle multiset, equal for texts with equal words), ``size`` (shingles in all),
+    ``sketch`` (two bits of each signature position) and ``bands`` (keys; null without words)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +138,9 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
             for first, bounds, data in text_blocks(batch.column("text")):
                 n = len(bounds) - 1
                 rows, shingles, counts = shingle_counts(data, bounds, words)
-                keys = _band_keys(bag_minhash(rows, shingles, counts, n, BANDS * BAND_ROWS))
+                signed = bag_minhash(rows, shingles, counts, n, BANDS * BAND_ROWS)
+                keys = _band_keys(signed)
+                sketches = pa.FixedSizeListArray.from_arrays(pa.array(_sketches(signed).ravel()), SKETCH_PARTS).cast(pa.list_(pa.int64()))
                 sums = np.zeros((n, 2), np.uint64)
                 for side in (0, 1):
                     np.add.at(sums[:, side], rows, mix(shingles ^ np.uint64(side + 1 << 60)) * counts.astype(np.uint64))
@@ -126,12 +151,13 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
                         items.slice(first, n),
                         pa.array([row.tobytes() for row in sums], pa.binary()),
                         pa.array(np.bincount(rows, counts, n).astype(np.int64)),
+                        sketches,
                         pa.array([k if s else None for k, s in zip(bands.to_pylist(), some)], pa.list_(pa.int64())) if not some.all() else bands,
                     ],
-                    names=["item", "content", "size", "bands"],
+                    names=["item", "content", "size", "sketch", "bands"],
                 )
 
-    return docs.select("item", "text").mapInArrow(sign, "item bigint, content binary, size bigint, bands array<bigint>")
+    return docs.select("item", "text").mapInArrow(sign, "item bigint, content binary, size bigint, sketch array<bigint>, bands array<bigint>")
 
 
 def compared(pairs: DataFrame, texts: DataFrame, words: int = 5) -> DataFrame:
@@ -172,7 +198,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, words: int =
     that comparing all pairs of every bucket would give, while a bucket of near copies costs a
     comparison for each member and not for each pair. Since 1 - similarity is a distance, two nodes
     whose distances from the head differ by more than a link allows need no comparison, nor do two
-    whose sizes do.
+    whose sizes or whole signatures do.
 
     Rows without an item are left out. Null, empty and wordless texts have equal (no) words and
     form one group. Rows that repeat an item with other texts link it wherever one of the texts
@@ -180,7 +206,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, words: int =
     """
     docs = docs.where(F.col("item").isNotNull())
     signed = written(signatures(docs, words), "signatures")
-    nodes = signed.groupBy("content").agg(F.min("item").alias("node"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    nodes = signed.groupBy("content").agg(F.min("item").alias("node"), F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
     nodes = written(nodes, "nodes")
     members = nodes.select("node", "size", F.explode("bands").alias("band"))
     heads = members.groupBy("band").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
@@ -204,11 +230,13 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, words: int =
     sizes = placed.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("band").agg(F.max(F.struct("n", "group")).alias("top"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     split = placed.join(largest.select("band", F.col("top.group").alias("top")), "band")
-    outside = split.where("group != top").select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "group", "size", "apart")])
+    split = split.join(nodes.select("node", "sketch"), "node")
+    outside = split.where("group != top").select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "group", "size", "apart", "sketch")])
     rest = (
         outside.join(split, "band")
         .where((F.col("group") != F.col("other_group")) & (F.abs(F.col("apart") - F.col("other_apart")) <= 1 - threshold + 1e-9))
         .where(F.least("size", "other_size") >= (threshold - 1e-9) * F.greatest("size", "other_size"))
+        .where(_may_be_similar("sketch", "other_sketch", threshold))
         .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")

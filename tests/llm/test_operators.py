@@ -144,7 +144,7 @@ def test_cuckoo_filter_keeps_what_is_in_it():
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(i, i // 2 if i < 100 else None) for i in range(203)] + [(1000 + i, 777) for i in range(120)] + [(5, 2)]
     table = spark.createDataFrame(rows, "item bigint, hub bigint")
-    found = balanced_shards(table, 8).collect()
+    found = balanced_shards(table, 8, rounds=6).collect()
     counts = np.bincount([r["shard"] for r in found], minlength=8)
     assert len(found) == len(rows) and counts.max() - counts.min() <= 1
     for shard in range(8):
