@@ -192,8 +192,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, words: int =
     """Group near copies: one row per distinct ``item`` with ``group``, its group's smallest item.
 
     ``docs`` has ``item`` (a long) and ``text``; other columns are ignored. Texts with equal words
-    form one node. In every band bucket each node is compared with the bucket's smallest one, the
-    head, and groups join through the links that hold. Nodes that still lie outside the largest
+    form one node. In every band bucket each node is compared with one of them, the head,
+    which differs from band to band, and groups join through the links that hold. Nodes that still lie outside the largest
     group of a bucket are then compared with the nodes of its other groups, so the groups are those
     that comparing all pairs of every bucket would give, while a bucket of near copies costs a
     comparison for each member and not for each pair. Since 1 - similarity is a distance, two nodes
@@ -209,20 +209,20 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, words: int =
     nodes = signed.groupBy("content").agg(F.min("item").alias("node"), F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
     nodes = written(nodes, "nodes")
     members = nodes.select("node", "size", F.explode("bands").alias("band"))
-    heads = members.groupBy("band").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    heads = members.groupBy("band").agg(F.min_by("node", F.xxhash64("node", "band")).alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     members = written(members.join(heads, "band"), "buckets")
     # Texts travel once, by the same join at every size, for all nodes that share a bucket.
     texts = docs.select("item", "text").join(members.select(F.col("node").alias("item")).distinct().hint("merge"), "item")
     texts = written(texts, "candidate-texts")
-    pairs = members.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
+    members = members.where("node != head").select("band", "node", "size", F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b"))
+    pairs = members.select("a", "b").distinct()
     first = written(compared(pairs, texts, words), "compared")
     links = first.where(F.col("similarity") >= threshold).select("a", "b")
     groups = connected(links)
 
-    apart = first.groupBy(F.col("a").alias("head"), F.col("b").alias("node")).agg((1 - F.max("similarity")).alias("apart"))
+    apart = first.groupBy("a", "b").agg((1 - F.max("similarity")).alias("apart"))
     placed = (
-        members.where("node != head")
-        .join(apart, ["head", "node"])
+        members.join(apart, ["a", "b"])
         .join(groups.select(F.col("item").alias("node"), "group"), "node", "left")
         .select("band", "node", "size", "apart", F.coalesce("group", "node").alias("group"))
     )
