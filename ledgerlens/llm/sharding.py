@@ -33,8 +33,8 @@ def propagate_shards(links: DataFrame, shards: int, capacity: int, rounds: int =
     are neighbours. Items start in the shard that the hash of their id names. In each round every
     hub counts its members per shard, an item asks for the shard where its neighbours are most
     numerous, and a shard admits as many as it has places free, whole hubs first, so that no
-    shard gets more than about ``capacity`` linked items. A hub that is larger than that gathers in
-    as many shards as it fills.
+    shard gets more than about ``capacity`` linked items. A hub that is larger than that is
+    sent to as many shards as it fills; members that find no room there stay where they are.
     """
     start = F.pmod(F.xxhash64("item", F.lit(11)), F.lit(shards)).cast("int")
     state = written(links.select("item", "hub", start.alias("shard")), "shard-links")

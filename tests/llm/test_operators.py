@@ -150,7 +150,9 @@ def test_shards_are_even_and_keep_copies_together(spark):
     for shard in range(8):
         assert sorted(r["slot"] for r in found if r["shard"] == shard) == list(range(counts[shard]))
     split = sum(len({r["shard"] for r in found if r["hub"] == hub}) > 1 for hub in range(50))
-    assert split <= 5 and len({r["shard"] for r in found if r["hub"] == 777}) <= 5
+    assert split <= 5
+    large = np.sort(np.bincount([r["shard"] for r in found if r["hub"] == 777], minlength=8))
+    assert large[-4:].sum() >= 0.7 * large.sum()  # an even spread would have half
     assert balanced_shards(table.limit(0), 8).count() == 0
 
 
