@@ -2,16 +2,19 @@
 
 A document is the multiset of its shingles. BagMinHash signatures agree in each position with a
 probability equal to the weighted Jaccard similarity of two multisets; bands of the signature
-bring candidates together, and the multisets themselves decide.
+bring candidates together, and the multisets themselves decide. Large groups of near copies are
+settled through one central member; an exact filter on rare shingles finds the links of those that
+lie too far from it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected
@@ -20,7 +23,8 @@ from ledgerlens.llm.textbytes import hashed_words, mix, plain_words, text_blocks
 
 #: Bands and positions of each: of pairs at a similarity of 0.8 one in 2,000 shares no band, at 0.85 one in 100,000.
 BANDS, BAND_ROWS = 25, 6
-SKETCH_PARTS = BANDS * BAND_ROWS // 30
+#: Sizes within this factor share a class when open texts look for partners.
+SIZE_CLASS = 1.06
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -105,32 +109,9 @@ def _band_keys(signatures: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _sketches(signatures: np.ndarray) -> np.ndarray:
-    """Two bits of each signature position, those of 30 positions in one integer."""
-    bits = mix(signatures.view(np.uint32).astype(np.uint64)) & np.uint64(3)
-    shifts = np.arange(30, dtype=np.uint64) * np.uint64(2)
-    return (bits.reshape(len(signatures), SKETCH_PARTS, 30) << shifts).sum(axis=2, dtype=np.uint64).view(np.int64)
-
-
-def _may_be_similar(a: str, b: str, threshold: float) -> Column:
-    """Whether two sketches leave a similarity of ``threshold`` possible.
-
-    Unlike positions have equal bits one time in four. The limit lies five standard deviations
-    beyond what the threshold leads to expect, which one pair in three million exceeds.
-    """
-    n, same = BANDS * BAND_ROWS, threshold + (1 - threshold) / 4
-    most = n * (1 - same) + 5 * (n * same * (1 - same)) ** 0.5
-    unequal = F.lit(0)
-    for part in range(SKETCH_PARTS):
-        apart = F.col(a)[part].bitwiseXOR(F.col(b)[part])
-        unequal = unequal + F.bit_count(apart.bitwiseOR(F.shiftrightunsigned(apart, 1)).bitwiseAND(F.lit(0x0555555555555555)))
-    return unequal <= F.lit(int(most))
-
-
 def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
     """Per row of ``docs`` (``item``, ``text``): ``item``, ``content`` (a 128-bit digest of the
-    shingle multiset, equal for texts with equal words), ``size`` (shingles in all),
-    ``sketch`` (two bits of each signature position) and ``bands`` (keys; null without words)."""
+    shingle multiset, equal for texts with equal words) and ``bands`` (keys; null without words)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +121,6 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
                 rows, shingles, counts = shingle_counts(data, bounds, words)
                 signed = bag_minhash(rows, shingles, counts, n, BANDS * BAND_ROWS)
                 keys = _band_keys(signed)
-                sketches = pa.FixedSizeListArray.from_arrays(pa.array(_sketches(signed).ravel()), SKETCH_PARTS).cast(pa.list_(pa.int64()))
                 sums = np.zeros((n, 2), np.uint64)
                 for side in (0, 1):
                     np.add.at(sums[:, side], rows, mix(shingles ^ np.uint64(side + 1 << 60)) * counts.astype(np.uint64))
@@ -150,14 +130,12 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
                     [
                         items.slice(first, n),
                         pa.array([row.tobytes() for row in sums], pa.binary()),
-                        pa.array(np.bincount(rows, counts, n).astype(np.int64)),
-                        sketches,
                         pa.array([k if s else None for k, s in zip(bands.to_pylist(), some)], pa.list_(pa.int64())) if not some.all() else bands,
                     ],
-                    names=["item", "content", "size", "sketch", "bands"],
+                    names=["item", "content", "bands"],
                 )
 
-    return docs.select("item", "text").mapInArrow(sign, "item bigint, content binary, size bigint, sketch array<bigint>, bands array<bigint>")
+    return docs.select("item", "text").mapInArrow(sign, "item bigint, content binary, bands array<bigint>")
 
 
 def compared(pairs: DataFrame, texts: DataFrame, words: int = 5) -> DataFrame:
@@ -188,17 +166,80 @@ def compared(pairs: DataFrame, texts: DataFrame, words: int = 5) -> DataFrame:
     )
 
 
+def _elements(texts: DataFrame, words: int) -> DataFrame:
+    """The shingles of ``texts`` (``item``, ``text``), the second of two equal ones unlike the first:
+    ``node``, ``version`` (tells texts of one item apart), ``size`` (elements of the text), ``element``."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = batch.column("item")
+            for first, bounds, data in text_blocks(batch.column("text")):
+                n = len(bounds) - 1
+                rows, shingles, counts = shingle_counts(data, bounds, words)
+                versions = np.zeros(n, np.uint64)
+                np.add.at(versions, rows, mix(shingles) * counts.astype(np.uint64))
+                sizes = np.bincount(rows, counts, n).astype(np.int64)
+                again = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                rows, shingles = np.repeat(rows, counts), np.repeat(shingles, counts)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        items.slice(first, n).take(pa.array(rows)),
+                        pa.array(versions.view(np.int64)[rows]),
+                        pa.array(sizes[rows]),
+                        pa.array(mix(shingles + again.astype(np.uint64) * _STEP).view(np.int64)),
+                    ],
+                    names=["node", "version", "size", "element"],
+                )
+
+    return texts.select("item", "text").mapInArrow(split, "node bigint, version bigint, size bigint, element bigint")
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(size + 1e-6) / math.log(SIZE_CLASS)).cast("int")
+
+
+def linkable_pairs(texts: DataFrame, open_nodes: DataFrame, threshold: float, words: int) -> DataFrame:
+    """Pairs (``a`` < ``b``) of different groups that may reach ``threshold``; none that does is missing.
+
+    ``texts`` has ``item`` and ``text``; ``open_nodes`` has ``node``, ``group`` and ``outside``, and each
+    pair has a node that is outside. Two texts of n and m elements are that similar only if they share
+    k = threshold / (1 + threshold) * (n + m) of them. Put all elements in one order, rare ones first:
+    then the first n - k + 1 of one text and the first m - k + 1 of the other have one in common.
+    Edits make rare shingles, so a text far from all others finds no partner, however many lie around it.
+    """
+    share = threshold / (1 + threshold)
+    elements = written(_elements(texts.join(open_nodes.select(F.col("node").alias("item")).hint("merge"), "item"), words), "elements")
+    shared = elements.groupBy("element").agg(F.count(F.lit(1)).alias("holders"))
+    order = Window.partitionBy("node", "version").orderBy("holders", "element")
+    placed = elements.join(shared.hint("merge"), "element").withColumn("place", F.dense_rank().over(order) - 1).where("holders > 1")
+    # The largest partner for which an element at this place still counts.
+    largest = F.least((F.col("size") - F.col("place")) / share - F.col("size"), F.col("size") / threshold)
+    placed = placed.where(largest >= threshold * F.col("size") - 1e-6).withColumn(
+        "partner", F.explode(F.sequence(_size_class(threshold * F.col("size") - 2e-6), _size_class(largest)))
+    )
+    placed = placed.select("node", "size", "place", "element", "partner", _size_class(F.col("size")).alias("own"))
+    placed = written(placed.join(open_nodes, "node"), "rare-elements")
+    outside = placed.where("outside").select(
+        "element", F.col("own").alias("partner"), F.col("partner").alias("own"), *[F.col(c).alias(f"other_{c}") for c in ("node", "group", "size", "place")]
+    )
+    needed = share * (F.col("size") + F.col("other_size")) - 1e-6
+    return (
+        outside.join(placed, ["element", "partner", "own"])
+        .where((F.col("group") != F.col("other_group")) & (F.col("size") - F.col("place") >= needed) & (F.col("other_size") - F.col("other_place") >= needed))
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """Group near copies: one row per distinct ``item`` with ``group``, its group's smallest item.
 
     ``docs`` has ``item`` (a long) and ``text``; other columns are ignored. Texts with equal words
-    form one node. In every band bucket each node is compared with one of them, the head,
-    which differs from band to band, and groups join through the links that hold. Nodes that still lie outside the largest
-    group of a bucket are then compared with the nodes of its other groups, so the groups are those
-    that comparing all pairs of every bucket would give, while a bucket of near copies costs a
-    comparison for each member and not for each pair. Since 1 - similarity is a distance, two nodes
-    whose distances from the head differ by more than a link allows need no comparison, nor do two
-    whose sizes or whole signatures do.
+    form one node. In every band bucket each node is compared with one of them, the head: the node that
+    meets most others over all bands, so the centre of a group of near copies. Groups join through the
+    links that hold. Where a bucket still holds several groups, the nodes outside the largest of them look
+    for links by their rare shingles (``linkable_pairs``). So the groups are at least those that comparing
+    all pairs of every bucket would give, while a bucket costs a comparison for each member and not for each pair.
 
     Rows without an item are left out. Null, empty and wordless texts have equal (no) words and
     form one group. Rows that repeat an item with other texts link it wherever one of the texts
@@ -206,41 +247,29 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, words: int =
     """
     docs = docs.where(F.col("item").isNotNull())
     signed = written(signatures(docs, words), "signatures")
-    nodes = signed.groupBy("content").agg(F.min("item").alias("node"), F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
+    nodes = signed.groupBy("content").agg(F.min("item").alias("node"), F.first("bands").alias("bands"))
     nodes = written(nodes, "nodes")
-    members = nodes.select("node", "size", F.explode("bands").alias("band"))
-    heads = members.groupBy("band").agg(F.min_by("node", F.xxhash64("node", "band")).alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = written(members.join(heads, "band"), "buckets")
+    members = nodes.select("node", F.explode("bands").alias("band"))
+    buckets = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = written(members.join(buckets, "band"), "buckets")
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    heads = members.join(met, "node").groupBy("band").agg(F.max_by("node", F.struct("met", "node")).alias("head"))
     # Texts travel once, by the same join at every size, for all nodes that share a bucket.
-    texts = docs.select("item", "text").join(members.select(F.col("node").alias("item")).distinct().hint("merge"), "item")
+    texts = docs.select("item", "text").join(met.select(F.col("node").alias("item")).hint("merge"), "item")
     texts = written(texts, "candidate-texts")
-    members = members.where("node != head").select("band", "node", "size", F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b"))
-    pairs = members.select("a", "b").distinct()
-    first = written(compared(pairs, texts, words), "compared")
-    links = first.where(F.col("similarity") >= threshold).select("a", "b")
-    groups = connected(links)
-
-    apart = first.groupBy("a", "b").agg((1 - F.max("similarity")).alias("apart"))
-    placed = (
-        members.join(apart, ["a", "b"])
-        .join(groups.select(F.col("item").alias("node"), "group"), "node", "left")
-        .select("band", "node", "size", "apart", F.coalesce("group", "node").alias("group"))
+    pairs = members.join(heads, "band").where("node != head").select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b"))
+    pairs = written(pairs.distinct(), "pairs")
+    links = written(compared(pairs, texts, words).where(F.col("similarity") >= threshold).select("a", "b"), "links")
+    groups = connected(links).select(F.col("item").alias("node"), "group")
+
+    totals = groups.groupBy("group").agg(F.count(F.lit(1)).alias("total"))
+    placed = members.join(groups.join(totals, "group"), "node", "left").select(
+        "band", "node", F.struct(F.coalesce("total", F.lit(1)).alias("total"), F.coalesce("group", "node").alias("group")).alias("in")
     )
     placed = written(placed, "placed")
-    sizes = placed.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "group")).alias("top"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    split = placed.join(largest.select("band", F.col("top.group").alias("top")), "band")
-    split = split.join(nodes.select("node", "sketch"), "node")
-    outside = split.where("group != top").select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "group", "size", "apart", "sketch")])
-    rest = (
-        outside.join(split, "band")
-        .where((F.col("group") != F.col("other_group")) & (F.abs(F.col("apart") - F.col("other_apart")) <= 1 - threshold + 1e-9))
-        .where(F.least("size", "other_size") >= (threshold - 1e-9) * F.greatest("size", "other_size"))
-        .where(_may_be_similar("sketch", "other_sketch", threshold))
-        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
+    split = placed.groupBy("band").agg(F.max("in").alias("top"), F.min("in").alias("least")).where("top != least").select("band", "top")
+    open_nodes = placed.join(split, "band").groupBy("node").agg(F.first("in.group").alias("group"), F.max(F.col("in") != F.col("top")).alias("outside"))
+    rest = linkable_pairs(texts, written(open_nodes, "open-nodes"), threshold, words).join(pairs, ["a", "b"], "left_anti")
     more = compared(written(rest, "open-pairs"), texts, words).where(F.col("similarity") >= threshold).select("a", "b")
     groups = connected(written(links.union(more), "all-links"))
     final = nodes.join(groups.select(F.col("item").alias("node"), "group"), "node", "left").select(

@@ -14,7 +14,7 @@ from ledgerlens.llm.components import connected
 from ledgerlens.llm.hamming_index import nearest
 from ledgerlens.llm.licenses import license_rules, scan_licenses
 from ledgerlens.llm.line_dedup import CuckooFilter, build_index, drop_repeated_lines, update_index
-from ledgerlens.llm.near_duplicates import BAND_ROWS, BANDS, bag_minhash, near_duplicate_groups
+from ledgerlens.llm.near_duplicates import BAND_ROWS, BANDS, bag_minhash, linkable_pairs, near_duplicate_groups
 from ledgerlens.llm.packing import cutting_patterns, pack, ranks_file, token_pieces
 from ledgerlens.llm.quality import score_quality, train_quality
 from ledgerlens.llm.sharding import balanced_shards
@@ -58,6 +58,30 @@ def test_near_copies_equal_comparing_all_pairs(docs, nothing):
     assert {r["item"]: r["group"] for r in near_duplicate_groups(repeated).collect()} == found
 
 
+def edited_copies() -> dict[int, str]:
+    """Made-up copies of one text with 0 to 8 words replaced, left out or cut off at the end; every fifth is copied from the last."""
+    random = np.random.default_rng(11)
+    base, texts = [f"w{n}" for n in random.integers(0, 400, 150)], []
+    for i in range(160):
+        words = list(texts[-1] if i % 5 == 4 else base)
+        for _ in range(random.integers(0, 2 if i % 5 == 4 else 9)):
+            at = random.integers(0, len(words))
+            words[at : at + 1] = [[], [f"new{random.integers(0, 10**9)}"]][random.integers(0, 2)]
+        texts.append(words[: len(words) - 25 * (i % 7 == 3)])
+    return {i: " ".join(words) for i, words in enumerate(texts)}
+
+
+def test_links_inside_a_large_group_of_edited_copies(spark):
+    texts = edited_copies()
+    docs = spark.createDataFrame(list(texts.items()), "item bigint, text string")
+    assert {r["item"]: r["group"] for r in near_duplicate_groups(docs).collect()} == plain.groups(texts)
+    counts = {i: plain.shingles(t) for i, t in texts.items()}
+    linked = {(a, b) for a in texts for b in texts if a < b and plain.similarity(counts[a], counts[b]) >= 0.8}
+    nodes = spark.createDataFrame([(i, i, i % 2 == 0) for i in texts], "node bigint, group bigint, outside boolean")
+    found = {tuple(r) for r in linkable_pairs(docs.union(docs.where("item < 5")), nodes, 0.8, 5).collect()}
+    assert {(a, b) for a, b in linked if a % 2 == 0 or b % 2 == 0} <= found
+
+
 def test_signatures_agree_as_often_as_weighted_similarity():
     size = BANDS * BAND_ROWS
     shared = np.arange(1, 301, dtype=np.uint64) << np.uint64(20)
