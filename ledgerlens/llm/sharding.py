@@ -6,6 +6,8 @@ read once and never shuffled.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from ledgerlens.llm.storage import written
 
 #: Steps of the histogram by which a shard's free places are dealt out to those who want them.
 QUOTA_STEPS = 4096
+#: Rounds without progress after which propagation ends. Ties and places fall differently in each.
+PATIENCE = 2
 
 
 def _lookup(values: list[int], index: Column) -> Column:
@@ -26,7 +30,14 @@ def _loads(df: DataFrame, shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(shards)]
 
 
-def propagate_shards(links: DataFrame, shards: int, capacity: int, rounds: int = 3) -> DataFrame:
+def _surplus_parts(state: DataFrame, capacity: int) -> int:
+    """Over how many more shards than they fill the hubs of ``state`` are spread, in all."""
+    parts = state.groupBy("hub", "shard").agg(F.count(F.lit(1)).alias("n")).groupBy("hub").agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"))
+    surplus = F.greatest(F.lit(0), F.col("parts") - F.ceil(F.col("n") / F.lit(capacity)))
+    return parts.agg(F.sum(surplus)).first()[0] or 0
+
+
+def propagate_shards(links: DataFrame, shards: int, capacity: int) -> DataFrame:
     """Move linked items towards the shards of their neighbours; returns ``item``, ``shard``.
 
     ``links`` has a row (``item``, ``hub``) for each hub that an item belongs to; items of one hub
@@ -35,10 +46,15 @@ def propagate_shards(links: DataFrame, shards: int, capacity: int, rounds: int =
     numerous, and a shard admits as many as it has places free, whole hubs first, so that no
     shard gets more than about ``capacity`` linked items. A hub that is larger than that is
     sent to as many shards as it fills; members that find no room there stay where they are.
+    Rounds end when every hub is together, or when ``PATIENCE`` of them in a row bring no
+    more hubs together; the best state counts.
     """
     start = F.pmod(F.xxhash64("item", F.lit(11)), F.lit(shards)).cast("int")
     state = written(links.select("item", "hub", start.alias("shard")), "shard-links")
-    for turn in range(rounds):
+    best_state, fewest, idle = state, _surplus_parts(state, capacity), 0
+    for turn in count():
+        if not fewest or idle == PATIENCE:
+            break
         loads = _loads(state.select("item", "shard").distinct(), shards)
         free = [max(0, capacity - n) for n in loads]
         votes = state.groupBy("hub", "shard").agg(F.count(F.lit(1)).alias("votes"))
@@ -74,10 +90,14 @@ def propagate_shards(links: DataFrame, shards: int, capacity: int, rounds: int =
             state.join(moves, "item", "left").select("item", "hub", F.coalesce("to", "shard").alias("shard")),
             f"shard-round-{turn}",
         )
-    return state.groupBy("item").agg(F.min("shard").alias("shard"), F.min("hub").alias("hub"))
+        surplus = _surplus_parts(state, capacity)
+        idle = idle + 1 if surplus >= fewest else 0
+        if not idle:
+            best_state, fewest = state, surplus
+    return best_state.groupBy("item").agg(F.min("shard").alias("shard"), F.min("hub").alias("hub"))
 
 
-def balanced_shards(items: DataFrame, shards: int, rounds: int = 3) -> DataFrame:
+def balanced_shards(items: DataFrame, shards: int) -> DataFrame:
     """Put ``items`` into ``shards`` whose row counts are at most one apart, copies together.
 
     ``items`` has ``item`` (an id), ``hub`` (what linked items share, or null) and any further
@@ -92,7 +112,7 @@ def balanced_shards(items: DataFrame, shards: int, rounds: int = 3) -> DataFrame
     hubs = linked.groupBy("hub").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rows = items.count()
     wanted = [rows // shards + (s < rows % shards) for s in range(shards)]
-    placed = propagate_shards(linked.join(hubs, "hub").select("item", "hub").distinct(), shards, max(1, rows // shards), rounds)
+    placed = propagate_shards(linked.join(hubs, "hub").select("item", "hub").distinct(), shards, max(1, rows // shards))
     start = F.pmod(F.xxhash64("item", F.lit(11)), F.lit(shards)).cast("int")
     placed = placed.join(hubs, "hub").select("item", F.col("shard").alias("_to"), F.col("hub").alias("_hub"), F.col("n").alias("_n"))
     joined = items.join(placed, "item", "left").select(

@@ -168,7 +168,7 @@ def test_cuckoo_filter_keeps_what_is_in_it():
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(i, i // 2 if i < 100 else None) for i in range(203)] + [(1000 + i, 777) for i in range(120)] + [(5, 2)]
     table = spark.createDataFrame(rows, "item bigint, hub bigint")
-    found = balanced_shards(table, 8, rounds=6).collect()
+    found = balanced_shards(table, 8).collect()
     counts = np.bincount([r["shard"] for r in found], minlength=8)
     assert len(found) == len(rows) and counts.max() - counts.min() <= 1
     for shard in range(8):
@@ -180,6 +180,18 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert balanced_shards(table.limit(0), 8).count() == 0
 
 
+def split_hubs(rows: list) -> int:
+    places: dict[int, set] = {}
+    for r in rows:
+        places.setdefault(r["hub"], set()).add(r["shard"])
+    return sum(len(p) > 1 for p in places.values())
+
+
+def test_copies_meet_when_most_rows_have_one(spark):
+    pairs = spark.createDataFrame([(i, i // 2 if i < 2160 else i) for i in range(2400)], "item bigint, hub bigint")
+    assert split_hubs(balanced_shards(pairs, 24).collect()) <= 10
+
+
 def test_best_segmentation_and_likelihood_equal_enumeration():
     listed = {b" a": 0, b"b": 1, b"ab": 2, b" ab": 3, b"a": 4, b" ": 5, b"ba": 6}
     scores = -np.array([1.5, 2.0, 2.5, 4.0, 1.0, 3.0, 2.25] + [6.0] * 256)
