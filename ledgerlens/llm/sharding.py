@@ -1,4 +1,4 @@
-"""Assign linked items to shards of equal size by balanced label propagation.
+"""Assign linked items to shards of equal size: whole hubs first, then balanced label propagation.
 
 Every step is a DataFrame operation over narrow rows (ids, link keys, shards), so texts are
 read once and never shuffled.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,55 +38,124 @@ def _surplus_parts(state: DataFrame, capacity: int) -> int:
     return parts.agg(F.sum(surplus)).first()[0] or 0
 
 
-def propagate_shards(links: DataFrame, shards: int, capacity: int) -> DataFrame:
-    """Move linked items towards the shards of their neighbours; returns ``item``, ``shard``.
+def deal_hubs(sizes: dict[int, int], places: list[int]) -> list[tuple[int, int, int, list[tuple[float, int]]]]:
+    """Deal hubs to shards with ``places``, the largest first and each whole where one has room for it.
+
+    ``sizes`` has the number of hubs of each size. Returns (size, first, end, parts): hubs of that
+    size with ranks from ``first`` to before ``end`` go to the shards in ``parts``, each of which
+    takes the members up to a share of the hub. A hub that fits nowhere fills the emptiest shards.
+    """
+    room, plan = np.array(places, np.int64), []
+    for size in sorted(sizes, reverse=True):
+        first, end = 0, sizes[size]
+        while first < end:
+            # As many for each shard as leave all with about the same room.
+            level = max(0, (int(room.sum()) - size * (end - first)) // len(room))
+            many = np.maximum(0, room - level) // size
+            if not many.any():
+                many[room.argmax()] = room.max() >= size
+            for shard in np.argsort(-room, kind="stable").tolist():
+                take = min(int(many[shard]), end - first)
+                if take:
+                    plan.append((size, first, first + take, [(1.0, shard)]))
+                    room[shard] -= take * size
+                    first += take
+            if not many.any():
+                parts, dealt = [], 0
+                while dealt < size:
+                    shard = int(room.argmax())
+                    take = min(size - dealt, int(room[shard])) if room[shard] > 0 else size - dealt
+                    dealt += take
+                    room[shard] -= take
+                    parts.append((dealt / size, shard))
+                plan.append((size, first, first + 1, parts))
+                first += 1
+    return plan
+
+
+def exchanges(wishes: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """How many of the ``wishes`` (from, to) can come true at once if no shard may gain more than ``free``.
+
+    All are granted first. Then shards that would overflow turn items away, first those whose own
+    shard has room to keep them, so places that leaving items vacate are used in the same round.
+    """
+    moves = wishes.copy()
+    while True:
+        room = free - moves.sum(axis=0) + moves.sum(axis=1)
+        over = np.where(moves.any(axis=0), room, 0)
+        to = int(over.argmin())
+        if over[to] >= 0:
+            return moves
+        source = int(np.where(moves[:, to] > 0, room, np.iinfo(np.int64).min).argmax())
+        back = min(-room[to], moves[source, to])
+        moves[source, to] -= min(back, room[source]) if room[source] > 0 else back
+
+
+def _dealt(links: DataFrame, places: list[int]) -> DataFrame:
+    """``links`` with the ``shard`` in which each item starts: that of its smallest hub."""
+    spark = links.sparkSession
+    homes = written(links.groupBy("item").agg(F.min("hub").alias("home")), "shard-homes")
+    sizes = written(homes.groupBy("home").agg(F.count(F.lit(1)).alias("size")), "shard-sizes")
+    histogram = {r["size"]: r["n"] for r in sizes.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect()}
+    plan = spark.createDataFrame(deal_hubs(histogram, places), "size bigint, first bigint, end bigint, parts array<struct<upto: double, shard: int>>")
+    ranked = gapless_rank(sizes, "size", [F.col("home")], ["home"], sum(histogram.values()))
+    dealt = ranked.join(F.broadcast(plan), "size").where("rank >= first and rank < end").select("home", "parts")
+    share = F.pmod(F.xxhash64("item", F.lit(3)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    start = homes.join(dealt, "home").select("item", F.get(F.filter("parts", lambda p: p["upto"] > share), F.lit(0))["shard"].alias("shard"))
+    return links.join(start, "item").select("item", "hub", "shard")
+
+
+def propagate_shards(links: DataFrame, places: list[int]) -> DataFrame:
+    """Gather linked items in the shards of their neighbours; returns ``item``, ``shard``, ``hub``.
 
     ``links`` has a row (``item``, ``hub``) for each hub that an item belongs to; items of one hub
-    are neighbours. Items start in the shard that the hash of their id names. In each round every
-    hub counts its members per shard, an item asks for the shard where its neighbours are most
-    numerous, and a shard admits as many as it has places free, whole hubs first, so that no
-    shard gets more than about ``capacity`` linked items. A hub that is larger than that is
-    sent to as many shards as it fills; members that find no room there stay where they are.
+    are neighbours, and shard ``s`` has room for ``places[s]`` items. Hubs are dealt to shards
+    whole at the start. Where that leaves hubs apart, because items belong to several or no shard
+    has room, rounds follow: every hub counts its members per shard, an item asks for the shard
+    where its neighbours are most numerous, and shards exchange as many items as have room after
+    all moves, whole hubs first. A hub that is larger than a shard is sent to as many as it fills.
     Rounds end when every hub is together, or when ``PATIENCE`` of them in a row bring no
-    more hubs together; the best state counts.
+    more hubs together; the best state counts. The driver sees counts per hub size and per two shards.
     """
-    start = F.pmod(F.xxhash64("item", F.lit(11)), F.lit(shards)).cast("int")
-    state = written(links.select("item", "hub", start.alias("shard")), "shard-links")
+    shards, capacity = len(places), max(1, *places)
+    state = written(_dealt(links.select("item", "hub"), places), "shard-links")
     best_state, fewest, idle = state, _surplus_parts(state, capacity), 0
     for turn in count():
         if not fewest or idle == PATIENCE:
             break
-        loads = _loads(state.select("item", "shard").distinct(), shards)
-        free = [max(0, capacity - n) for n in loads]
+        free = np.maximum(0, np.array(places) - _loads(state.select("item", "shard").distinct(), shards))
         votes = state.groupBy("hub", "shard").agg(F.count(F.lit(1)).alias("votes"))
-        # A hub's shards by votes. Full ones count only where most of the hub lies already.
-        ranked = F.sort_array(F.collect_list(F.struct("votes", F.xxhash64("hub", "shard").alias("tie"), "shard", (_lookup(free, F.col("shard")) > 0).alias("open"))), False)
+        # A hub's shards by votes; among equal ones those with free places first, then by a draw of the round.
+        is_open = (_lookup(free.tolist(), F.col("shard")) > 0).alias("open")
+        ranked = F.sort_array(F.collect_list(F.struct("votes", is_open, F.xxhash64("hub", "shard", F.lit(turn)).alias("tie"), "shard")), False)
         best = votes.groupBy("hub").agg(ranked.alias("ranked"), F.sum("votes").alias("members"))
-        most = F.least("members", F.lit(capacity))
-        best = best.select("hub", "members", F.filter("ranked", lambda s: s["open"] | (2 * s["votes"] > most)).alias("ranked"))
         # A hub larger than a shard goes to as many shards as it fills, each member to a fixed one.
         part = F.floor(F.pmod(F.xxhash64("item", F.lit(3)), F.lit(1 << 20)) / F.lit(float(1 << 20)) * F.col("members") / F.lit(capacity)).cast("int")
         wish = F.get("ranked", part)
-        wishes = (
+        wishes = written(
             state.join(best, "hub")
             .select("item", "shard", "hub", wish.alias("wish"))
             .where(F.col("wish").isNotNull())
             .groupBy("item", "shard")
-            .agg(F.max(F.struct("wish.votes", "wish.tie", F.col("wish.shard").alias("to"), "hub")).alias("wish"))
+            .agg(F.max(F.struct("wish.votes", "wish.open", "wish.tie", F.col("wish.shard").alias("to"), "hub")).alias("wish"))
             .select("item", "shard", "wish.to", F.pmod(F.xxhash64("wish.hub", F.lit(turn)), F.lit(QUOTA_STEPS)).alias("step"))
-            .where(F.col("to") != F.col("shard"))
-            .drop("shard")
+            .where(F.col("to") != F.col("shard")),
+            f"shard-wishes-{turn}",
         )
+        wanted = np.zeros((shards, shards), np.int64)
+        for r in wishes.groupBy("shard", "to").agg(F.count(F.lit(1)).alias("n")).collect():
+            wanted[r["shard"], r["to"]] = r["n"]
+        granted = exchanges(wanted, free)
+        quota = [(a, b, int(granted[a, b])) for a, b in np.argwhere(granted).tolist()]
+        if not quota:
+            break
         # Places go by step of the hub's hash; within a step that no longer fits whole, by the item's.
-        queue = wishes.groupBy("to", "step").agg(F.count(F.lit(1)).alias("wanted"))
-        ahead = F.sum("wanted").over(Window.partitionBy("to").orderBy("step"))
-        queue = queue.select("to", "step", "wanted", (ahead - F.col("wanted")).alias("ahead"))
+        queue = wishes.groupBy("shard", "to", "step").agg(F.count(F.lit(1)).alias("wanted"))
+        ahead = F.sum("wanted").over(Window.partitionBy("shard", "to").orderBy("step"))
+        queue = queue.select("shard", "to", "step", "wanted", (ahead - F.col("wanted")).alias("ahead"))
+        queue = queue.join(F.broadcast(links.sparkSession.createDataFrame(quota, "shard int, to int, quota bigint")), ["shard", "to"])
         luck = F.pmod(F.xxhash64("item", F.lit(turn)), F.lit(1 << 20)) / F.lit(float(1 << 20))
-        moves = (
-            wishes.join(queue, ["to", "step"])
-            .where(F.col("ahead") + luck * F.col("wanted") < _lookup(free, F.col("to")))
-            .select("item", "to")
-        )
+        moves = wishes.join(queue, ["shard", "to", "step"]).where(F.col("ahead") + luck * F.col("wanted") < F.col("quota")).select("item", "to")
         state = written(
             state.join(moves, "item", "left").select("item", "hub", F.coalesce("to", "shard").alias("shard")),
             f"shard-round-{turn}",
@@ -103,29 +173,30 @@ def balanced_shards(items: DataFrame, shards: int) -> DataFrame:
     ``items`` has ``item`` (an id), ``hub`` (what linked items share, or null) and any further
     columns. Returns them all with ``shard`` and ``slot``, the gapless position in the shard.
     Items whose hub occurs once, or is null, are unlinked: they start where their hash says and
-    fill the gaps that linked ones leave. Only where linked items alone overfill a shard is a
-    hub split. Rows that repeat an ``item`` are kept and may land in different shards. An empty
-    table gives an empty result.
+    fill the gaps that linked ones leave. A hub is split only where it is larger than a shard or
+    the hubs placed before it leave no shard with room for it whole. Rows that repeat an ``item``
+    are kept and may land in different shards. An empty table gives an empty result.
     """
     items = written(items, "shard-items")
     linked = items.where(F.col("hub").isNotNull())
     hubs = linked.groupBy("hub").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rows = items.count()
     wanted = [rows // shards + (s < rows % shards) for s in range(shards)]
-    placed = propagate_shards(linked.join(hubs, "hub").select("item", "hub").distinct(), shards, max(1, rows // shards))
+    placed = propagate_shards(linked.join(hubs, "hub").select("item", "hub").distinct(), wanted)
     start = F.pmod(F.xxhash64("item", F.lit(11)), F.lit(shards)).cast("int")
-    placed = placed.join(hubs, "hub").select("item", F.col("shard").alias("_to"), F.col("hub").alias("_hub"), F.col("n").alias("_n"))
+    apart = placed.groupBy("hub").agg((F.min("shard") != F.max("shard")).alias("_apart"))
+    placed = placed.join(hubs.join(apart, "hub"), "hub").select("item", F.col("shard").alias("_to"), F.col("hub").alias("_hub"), F.col("n").alias("_n"), "_apart")
     joined = items.join(placed, "item", "left").select(
-        *items.columns, F.coalesce("_to", start).alias("shard"), "_hub", "_n"
+        *items.columns, F.coalesce("_to", start).alias("shard"), "_hub", "_n", "_apart"
     )
     joined = written(joined, "shard-labels")
-    # Linked rows rank first, so the rows beyond a shard's size are unlinked wherever possible.
+    # Whole hubs rank first, then split ones, so the rows beyond a shard's size are unlinked wherever possible.
     # A hub keeps to one bucket of the ranking unless it is larger than a bucket should be.
     part = F.pmod(F.xxhash64("item"), F.floor(F.col("_n") / ROWS_PER_BUCKET) + 1)
     ranked = gapless_rank(
         joined, "shard", [F.coalesce("_hub", F.xxhash64("item")), part], ["_hub", "item"], rows,
-        priority=F.col("_hub").isNull().cast("int"),
-    ).drop("_n")
+        priority=F.coalesce(F.col("_apart").cast("int"), F.lit(2)),
+    ).drop("_n", "_apart")
     loads = _loads(joined, shards)
     over, gap_ends, gap_shards, gap_first = [], [], [], []
     surplus = filled = 0

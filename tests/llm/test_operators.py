@@ -17,7 +17,7 @@ from ledgerlens.llm.line_dedup import CuckooFilter, build_index, drop_repeated_l
 from ledgerlens.llm.near_duplicates import BAND_ROWS, BANDS, bag_minhash, linkable_pairs, near_duplicate_groups
 from ledgerlens.llm.packing import cutting_patterns, pack, ranks_file, token_pieces
 from ledgerlens.llm.quality import score_quality, train_quality
-from ledgerlens.llm.sharding import balanced_shards
+from ledgerlens.llm.sharding import balanced_shards, exchanges, propagate_shards
 from ledgerlens.llm.top_k import top_k
 from tests.llm import brute_force as plain
 
@@ -192,6 +192,22 @@ def test_copies_meet_when_most_rows_have_one(spark):
     assert split_hubs(balanced_shards(pairs, 24).collect()) <= 10
 
 
+def test_copies_meet_when_no_place_is_free(spark):
+    pairs = spark.createDataFrame([(i, i // 2) for i in range(960)], "item bigint, hub bigint")
+    assert split_hubs(balanced_shards(pairs, 24).collect()) == 0
+    # Items of two hubs each keep rounds going: triples along a ring, in shards that are all full.
+    ring = spark.createDataFrame([(i, (i + k) % 240 // 3 + 1000 * k) for i in range(240) for k in (0, 1)], "item bigint, hub bigint")
+    placed = propagate_shards(ring, [60] * 4).collect()
+    assert sorted(r["item"] for r in placed) == list(range(240))
+    assert np.bincount([r["shard"] for r in placed], minlength=4).max() <= 66
+
+
+def test_exchanges_use_places_that_others_vacate():
+    wishes = np.array([[0, 5, 0], [0, 0, 4], [3, 0, 0]])
+    assert exchanges(wishes, np.zeros(3, int)).tolist() == [[0, 3, 0], [0, 0, 3], [3, 0, 0]]
+    assert exchanges(wishes, np.array([0, 2, 1])).tolist() == [[0, 5, 0], [0, 0, 4], [3, 0, 0]]
+
+
 def test_best_segmentation_and_likelihood_equal_enumeration():
     listed = {b" a": 0, b"b": 1, b"ab": 2, b" ab": 3, b"a": 4, b" ": 5, b"ba": 6}
     scores = -np.array([1.5, 2.0, 2.5, 4.0, 1.0, 3.0, 2.25] + [6.0] * 256)
