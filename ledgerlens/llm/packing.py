@@ -8,6 +8,7 @@ and the rounded patterns are dealt out to the pieces in rank order.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
@@ -38,13 +39,23 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
 
 
+def added_tokens(ranks_path: str) -> dict[str, int]:
+    """Strings that are one token wherever they stand, from the JSON file beside the rank file."""
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as vocabulary:
+        tokens = json.load(vocabulary)["added_tokens"]
+    for t in tokens:
+        if t["single_word"] or t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]):
+            raise ValueError(f"added token {t['content']!r} depends on white space or words around it, which is not supported")
+    return {t["content"]: t["id"] for t in tokens}
+
+
 @lru_cache(maxsize=1)
 def word_tokens(ranks_path: str) -> tuple[Callable[[str], bytes], Memo]:
     """An encoder to 32-bit little-endian ids, and its results for single words, kept by a worker between tasks."""
     import tiktoken
 
-    coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=load_ranks(ranks_path), special_tokens={})
-    encode = lambda text: array("I", coder.encode_ordinary(text)).tobytes()
+    coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=load_ranks(ranks_path), special_tokens=added_tokens(ranks_path))
+    encode = lambda text: array("I", coder.encode(text, allowed_special="all")).tobytes()
     return encode, Memo(lambda words: [encode(word.decode("utf-8", "replace")) for word in words])
 
 
@@ -52,9 +63,10 @@ def token_pieces(docs: DataFrame, ranks_path: str, end_id: int, capacity: int =
     """Tokenise ``docs`` (``item``, ``text``), put ``end_id`` after each, and cut at every ``capacity`` ids.
 
     Returns a row for each piece: ``item``, ``start`` (ids before it), ``length``, ``ids`` (32-bit
-    little-endian) and ``item_tokens`` (all ids of the document). Strings that look like special
-    tokens are ordinary text. Null and empty texts are one piece that holds ``end_id`` alone;
-    repeated rows are documents of their own. The vocabulary file must exist where tasks run.
+    little-endian) and ``item_tokens`` (all ids of the document). Added tokens of the vocabulary,
+    such as ``<|endoftext|>``, get their own ids. Null and empty texts are one piece that holds
+    ``end_id`` alone; repeated rows are documents of their own. The vocabulary files must exist
+    where tasks run.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -256,6 +256,18 @@ def test_packed_pieces_hold_every_token_once(docs, nothing):
     assert pack(token_pieces(nothing, ranks_file(), 1)).count() == 0
 
 
+def test_added_tokens_keep_their_ids(spark):
+    from tokenizers import Tokenizer
+
+    coder = Tokenizer.from_file(ranks_file().replace(".tiktoken", ".json"))
+    end = "<|endoftext|>"
+    # Made-up texts around the token: alone, inside words, next to white space, repeated and cut short.
+    texts = [end, f"one{end}two", f"one  {end}  two\n", f"{end}{end} \n{end}", f"a\u00a0 {end}\u3000b", "<|endoftext|", f" {end.upper()} <{end}>"]
+    rows = token_pieces(spark.createDataFrame(list(enumerate(texts)), "item bigint, text string"), ranks_file(), 1).collect()
+    found = {r["item"]: np.frombuffer(r["ids"], "<u4").tolist() for r in rows}
+    assert found == {i: [*coder.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
 def test_cutting_patterns_come_near_the_bound():
     sizes, demand = np.array([3, 5, 8, 13, 21, 34]), np.array([900, 700, 800, 400, 500, 300])
     patterns = cutting_patterns(sizes, demand, 40)
