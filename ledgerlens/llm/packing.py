@@ -98,25 +98,43 @@ def token_pieces(docs: DataFrame, ranks_path: str, end_id: int, capacity: int =
 
 def _best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
     """The most valuable multiset of ``sizes`` that fits in ``room`` (unbounded knapsack)."""
-    worth, last = np.zeros(room + 1), np.full(room + 1, -1)
-    for space in range(1, room + 1):
-        fits = np.searchsorted(sizes, space, "right")
-        worth[space] = worth[space - 1]
-        if fits:
-            gains = worth[space - sizes[:fits]] + values[:fits]
-            best = int(gains.argmax())
-            if gains[best] > worth[space] + 1e-12:
-                worth[space], last[space] = gains[best], best
+    worth = np.zeros(room + 1)
+    for value, size in zip(values.tolist(), sizes.tolist()):
+        while value > 0 and size <= room:  # 1, 2, 4, ... of a size make up any number of it
+            np.maximum(worth[size:], worth[:-size] + value, out=worth[size:])
+            value, size = 2 * value, 2 * size
     pattern, space = np.zeros(len(sizes)), room
-    while space > 0:
-        if last[space] < 0:
-            space -= 1
-        else:
-            pattern[last[space]] += 1
-            space -= sizes[last[space]]
+    while fits := int(np.searchsorted(sizes, space, "right")):
+        gains = worth[space - sizes[:fits]] + values[:fits]
+        best = int(gains.argmax())
+        if values[best] <= 0 or gains[best] < worth[space] - 1e-9:
+            break
+        pattern[best] += 1
+        space -= int(sizes[best])
     return worth[room], pattern
 
 
+def plan_step(lengths: np.ndarray, counts: np.ndarray, capacity: int, classes: int) -> int:
+    """The coarsest unit of length, a divisor of ``capacity``, that rounds all ``lengths`` up by half a percent at most."""
+    step = -(-capacity // classes)
+    while step > 1 and (capacity % step or (-lengths % step) @ counts > 0.005 * (lengths @ counts)):
+        step -= 1
+    return step
+
+
+def length_classes(lengths: np.ndarray, counts: np.ndarray, classes: int) -> np.ndarray:
+    """For each of the ascending ``lengths``, the length it is planned as: the largest of its class.
+
+    Up to ``classes`` lengths are planned as they are. Of more, frequent ones get narrow classes:
+    each class holds about the same sum of square roots of counts, which keeps rounding low.
+    """
+    if len(np.unique(lengths)) <= classes:
+        return lengths
+    weight = np.cumsum(np.sqrt(counts))
+    label = np.minimum(classes - 1, (weight - np.sqrt(counts) / 2) * classes / weight[-1]).astype(np.int64)
+    return lengths[np.searchsorted(label, label, "right") - 1]
+
+
 def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int, gap: float = 1e-3) -> list[tuple[np.ndarray, int]]:
     """Patterns (count of each size, times used) that cover ``demand`` exactly with few bins of ``room``.
 
@@ -165,15 +183,21 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int, gap: floa
 def pack(pieces: DataFrame, capacity: int = 2048, classes: int = 256) -> DataFrame:
     """Give each piece (``item``, ``start``, ``length`` from 1 to ``capacity``) a ``sequence`` and an ``offset`` in it.
 
-    No sequence holds more than ``capacity`` ids and offsets leave no gap. Lengths are rounded up
-    to one of ``classes`` steps for the plan, so what stays empty is about half a step for each
-    piece. The driver sees the histogram and the patterns, both bounded by ``classes``; pieces are
-    ranked and placed by tasks. Other columns stay. An empty table gives an empty result.
+    No sequence holds more than ``capacity`` ids and offsets leave no gap. The plan knows at most
+    ``classes`` lengths, finer ones where pieces are short; others are rounded up to the next of
+    them, which leaves a little empty.
+    The driver sees the histogram and the patterns, bounded by ``capacity`` and ``classes``; pieces
+    are ranked and placed by tasks. Other columns stay. An empty table gives an empty result.
     """
-    step = -(-capacity // classes)
-    sized = written(pieces.withColumn("_class", F.ceil(F.col("length") / step).cast("int")), "pieces")
-    demand = {r["_class"]: r["n"] for r in sized.groupBy("_class").agg(F.count(F.lit(1)).alias("n")).collect()}
-    sizes = np.array(sorted(demand), np.int64)
+    pieces = written(pieces, "pieces")
+    found = sorted((r["length"], r["n"]) for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect())
+    lengths, counts = np.array(found, np.int64).reshape(-1, 2).T
+    step = plan_step(lengths, counts, capacity, classes)
+    planned = length_classes(-(-lengths // step), counts, classes)
+    sizes, own = np.unique(planned, return_inverse=True)
+    demand = dict(zip(sizes.tolist(), np.bincount(own, counts, len(sizes)).astype(np.int64).tolist()))
+    rounded = pieces.sparkSession.createDataFrame(list(zip(lengths.tolist(), planned.tolist())), "length bigint, _class bigint")
+    sized = pieces.join(F.broadcast(rounded), "length")
     places, sequence = [], 0
     used = dict.fromkeys(demand, 0)
     if demand:
@@ -183,7 +207,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, classes: int = 256) -> DataFra
                     places.append((size, used[size], used[size] + many * times, sequence, times))
                     used[size] += many * times
             sequence += times
-    plan = pieces.sparkSession.createDataFrame(places, "_class int, _from bigint, _to bigint, _sequence bigint, _times bigint")
+    plan = pieces.sparkSession.createDataFrame(places, "_class bigint, _from bigint, _to bigint, _sequence bigint, _times bigint")
     ranked = gapless_rank(sized, "_class", [F.col("item"), F.col("start")], ["item", "start"], sum(demand.values()), rank="_rank")
     placed = ranked.join(F.broadcast(plan), "_class").where("_rank >= _from and _rank < _to")
     placed = placed.withColumn("sequence", F.col("_sequence") + (F.col("_rank") - F.col("_from")) % F.col("_times"))
