@@ -140,9 +140,11 @@ creative-commons     creative commons
 """
 
 #: The ways in which a license's name is used: form, rank, confidence, a keyword and the pattern around the name.
+#: Of matches with equal rank and length the first form counts, so a name with its version comes before the plain name.
 NAME_FORMS = """
 tag        1  1.0   spdx       spdx licen[sc]e identifier {name}(?: only| or later)?
 grant      2  0.95  under      (?:licen[sc]ed|released|distributed|available|provided|published|redistributed|shared|covered) under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[sc]e)?(?: (?:version |v )?\\d(?: \\d)?)?
+version    3  0.9   license    (?=(?:[a-z]+ ){1,4}license (?:version |v )?\\d){name}(?<=\\d)
 text       3  0.9   license    {name}(?: public)? license(?: (?:version |v )?\\d(?: \\d)?)?
 text       3  0.9   licence    {name}(?: public)? licence(?: (?:version |v )?\\d(?: \\d)?)?
 field      3  0.85  license    license (?:is )?{name}

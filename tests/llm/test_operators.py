@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from itertools import product
 
 import numpy as np
@@ -12,7 +13,7 @@ import corpus_pipeline
 from ledgerlens.llm import lm_score, queries, subwords
 from ledgerlens.llm.components import connected
 from ledgerlens.llm.hamming_index import nearest
-from ledgerlens.llm.licenses import license_rules, scan_licenses
+from ledgerlens.llm.licenses import detect, license_rules, scan_licenses
 from ledgerlens.llm.line_dedup import CuckooFilter, build_index, drop_repeated_lines, update_index
 from ledgerlens.llm.near_duplicates import BAND_ROWS, BANDS, bag_minhash, linkable_pairs, near_duplicate_groups
 from ledgerlens.llm.packing import cutting_patterns, pack, ranks_file, token_pieces
@@ -111,6 +112,15 @@ def test_license_phrases_and_labels(docs, nothing):
     assert scan_licenses(nothing).count() == 0
 
 
+def test_license_headings_keep_their_version():
+    rules = [(i, r, re.compile(f" {r.pattern} ")) for i, r in enumerate(license_rules())]
+    labels = lambda text: {r.label for _, _, r in detect(text.encode().split(), rules) if not r.always}
+    assert labels("apache license version 2 0 january 2004") == {"apache-2.0"}
+    assert labels("gnu general public license version 3 29 june 2007") == {"gpl-3.0"}
+    assert labels("mozilla public license version 2 0") == {"mpl-2.0"}
+    assert labels("the apache license") == {"apache"} and labels("apache 2 0 needs no license") == set()
+
+
 def vectors() -> list[tuple[int, list | None]]:
     random = np.random.default_rng(2)
     rows = [(i, random.normal(size=6).round(2).tolist()) for i in range(90)]
