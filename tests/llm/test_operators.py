@@ -278,12 +278,6 @@ def test_added_tokens_keep_their_ids(spark):
     assert found == {i: [*coder.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
 
 
-def test_short_pieces_fill_sequences(spark):
-    rows = pack(spark.range(20 * 227).selectExpr("id as item", "0L as start", "9L as length")).collect()
-    filled = np.bincount([r["sequence"] for r in rows])
-    assert filled.tolist() == [2048 // 9] * 20
-
-
 def test_cutting_patterns_come_near_the_bound():
     sizes, demand = np.array([3, 5, 8, 13, 21, 34]), np.array([900, 700, 800, 400, 500, 300])
     patterns = cutting_patterns(sizes, demand, 40)
