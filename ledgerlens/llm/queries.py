@@ -15,6 +15,7 @@ from ledgerlens.llm.hamming_index import nearest
 from ledgerlens.llm.licenses import scan_licenses
 from ledgerlens.llm.line_dedup import build_index, drop_repeated_lines
 from ledgerlens.llm.lm_score import score_texts
+from ledgerlens.llm.manifest import manifest, row_digest
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import pack, ranks_file, token_pieces
 from ledgerlens.llm.quality import score_quality, train_quality
@@ -132,3 +133,21 @@ def text_probabilities(spark: SparkSession, folder: str, tokenizers: str | None
     return score_texts(docs, vocab).select(
         F.col("item").alias("doc_id"), (~F.col("train")).alias("held_out"), F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), "train_tokens", "base_score", "score"
     )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle manifest of all documents, a tree per language, and whether each row still matches it.
+
+    Every seventh row or so, by the CRC-32 of its id, is checked as if its length had been raised by 1;
+    it must no longer match. Rows without a length stay as they are.
+    """
+    docs = table(spark, folder, "documents")
+    digest = lambda length: row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), length, F.col("text"))
+    altered = (fold(F.col("doc_id"), 7) == 0) & F.col("n_chars").isNotNull()
+    leaves = docs.select(
+        F.col("doc_id").alias("item"), F.col("lang").alias("part"), digest(F.col("n_chars")).alias("leaf"),
+        F.when(altered, digest(F.col("n_chars").cast("decimal(20,0)") + 1)).alias("changed"),
+    )
+    return manifest(leaves).select(
+        F.col("item").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified")
+    )

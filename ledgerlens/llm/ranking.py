@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.storage import written
+
 #: Rows that one bucket of a group holds at most, about; a bucket is ranked within one task.
 ROWS_PER_BUCKET = 100_000
 
@@ -33,3 +35,18 @@ def gapless_rank(
         .withColumn(rank, (F.col("_before") + inside - 1).cast("long"))
         .drop("_bucket", "_before")
     )
+
+
+def ordered_positions(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``df`` with ``position``, from 0 within each ``group`` by ``order`` (nulls first), and ``total``, the rows of the group.
+
+    Rows are dealt out by ranges of ``order``, so a group of any size is sorted by many tasks. The
+    sorted rows are stored; what each task holds of a group then gives the positions. ``group`` is never null.
+    """
+    laid = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    laid = written(laid.withColumns({"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}), "ordered")
+    runs = laid.groupBy(group, "_task").agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
+    whole = Window.partitionBy(group)
+    earlier = F.sum("_rows").over(whole.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = runs.select(group, "_task", (F.coalesce(earlier, F.lit(0)) - F.col("_first")).alias("_shift"), F.sum("_rows").over(whole).alias("total"))
+    return laid.join(shifts, [group, "_task"]).withColumn("position", F.col("_row") + F.col("_shift")).drop("_task", "_row", "_shift")
