@@ -16,9 +16,12 @@ from ledgerlens.llm.licenses import scan_licenses
 from ledgerlens.llm.line_dedup import build_index, drop_repeated_lines
 from ledgerlens.llm.lm_score import score_texts
 from ledgerlens.llm.manifest import manifest, row_digest
+from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import pack, ranks_file, token_pieces
+from ledgerlens.llm.phrases import best_phrases
 from ledgerlens.llm.quality import score_quality, train_quality
+from ledgerlens.llm.ranking import ordered_positions
 from ledgerlens.llm.sharding import balanced_shards
 from ledgerlens.llm.storage import table
 from ledgerlens.llm.subwords import decode, encode, load_vocabulary
@@ -135,6 +138,29 @@ def text_probabilities(spark: SparkSession, folder: str, tokenizers: str | None
     )
 
 
+#: Weights that the sources of a mix get in turn.
+MIX_WEIGHTS = (5.0, 2.0, 1.0)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix takes from every document: 1.5 times the corpus, with sources weighted 5, 2, 1 in turn."""
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+    docs = table(spark, folder, "documents").select(F.col("doc_id").alias("item"), "source", words.alias("size"))
+    named = docs.select("source").distinct().select("source", F.lit("all").alias("all"), F.isnotnull("source").alias("named"))
+    # Null comes last: named sources are numbered first.
+    turns = ordered_positions(named.withColumn("last", ~F.col("named")), "all", ["last", "source"])
+    weight = F.element_at(F.array(*map(F.lit, MIX_WEIGHTS)), (F.col("position") % len(MIX_WEIGHTS) + 1).cast("int"))
+    return mix_sources(docs, turns.select("source", weight.alias("weight")), 1.5).select(
+        F.col("item").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of 2 or 3 words in each language that occur most often for how common their parts are."""
+    docs = table(spark, folder, "documents").select(F.col("doc_id").alias("item"), "text", F.coalesce("lang", F.lit("und")).alias("group"))
+    return best_phrases(docs, 2000).withColumnRenamed("group", "lang")
+
+
 def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Merkle manifest of all documents, a tree per language, and whether each row still matches it.
 

@@ -44,10 +44,6 @@ def kept_lines(docs: dict[int, str | None]) -> dict[int, tuple[int, int, str]]:
     return result
 
 
-def sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 def usable(vector) -> bool:
     return vector is not None and len(vector) > 0 and all(x is not None and math.isfinite(x) for x in vector)
 
@@ -99,3 +95,72 @@ def groups(docs: dict[int, str | None], threshold: float = 0.8) -> dict[int, int
             if small >= threshold * large and find(a) != find(b) and similarity(bags[a], bags[b]) >= threshold:
                 leader[max(find(a), find(b))] = min(find(a), find(b))
     return {i: find(i) for i in docs}
+
+
+def mix_targets(sizes: dict[str | None, int], weights: tuple = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> dict[str | None, float]:
+    """What each source of a mix is to give: dealt out by weight, with the excess over its limit dealt out again."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
+    full: set = set()
+    while True:
+        left = share * sum(sizes.values()) - sum(most * sizes[s] for s in full)
+        open_ = [s for s in names if s not in full]
+        target = {s: most * sizes[s] if s in full else left * weight[s] / sum(weight[t] for t in open_) for s in names}
+        above = {s for s in open_ if target[s] > most * sizes[s]}
+        if not above:
+            return target
+        full |= above
+
+
+def collocations(docs: list[tuple[str | None, str | None]], top: int = 2000, least: int = 10) -> set[tuple]:
+    """(lang, rank, phrase, a, l, r, n, score) of the best phrases of 2 and 3 words in (lang, text) rows."""
+    counts: dict[str, Counter] = {}
+    for lang, text in docs:
+        count = counts.setdefault("und" if lang is None else lang, Counter())
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            for n in (1, 2, 3):
+                count.update(tuple(words[i : i + n]) for i in range(len(words) - n + 1))
+    found = set()
+    for lang, count in counts.items():
+        total = sum(n for words, n in count.items() if len(words) == 1)
+        frequent = {words: n for words, n in count.items() if len(words) > 1 and n >= least}
+        inside = {part for words, n in frequent.items() for part in (words[:-1], words[1:]) if len(part) > 1 and 100 * n >= 50 * count[part]}
+        ranked = []
+        for words, a in frequent.items():
+            if words not in inside:
+                score, k = min((10**6 * a * a // (count[words[:k]] * count[words[k:]]), k) for k in range(1, len(words)))
+                ranked.append((-score, -a, " ".join(words).encode(), count[words[:k]], count[words[k:]]))
+        for rank, (score, a, phrase, l, r) in enumerate(sorted(ranked)[:top], 1):
+            found.add((lang, rank, phrase.decode(), -a, l, r, total, -score))
+    return found
+
+
+def digest(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def manifest(leaves: dict[str | None, list[tuple[str, str]]]) -> dict[str, tuple]:
+    """leaf: (subroot, root, digest of its siblings, folded root), for (leaf, digest to fold from) in order by part."""
+
+    def levels(nodes: list[str]) -> list[list[str]]:
+        found = [nodes]
+        while len(found[-1]) > 1:
+            found.append([digest(*found[-1][i : i + 2]) for i in range(0, len(found[-1]), 2)])
+        return found
+
+    parts = sorted(leaves, key=lambda p: (p is not None, (p or "").encode()))
+    trees = {p: levels([leaf for leaf, _ in leaves[p]]) for p in parts}
+    top = levels([trees[p][-1][0] for p in parts])
+    found = {}
+    for number, part in enumerate(parts):
+        for at, (leaf, node) in enumerate(leaves[part]):
+            siblings = []
+            for tree, i in ((trees[part], at), (top, number)):
+                for nodes in tree[:-1]:
+                    run = nodes[i - i % 2 : i - i % 2 + 2]
+                    siblings += run[: i % 2] + run[i % 2 + 1 :]
+                    run[i % 2] = node
+                    node, i = digest(*run), i // 2
+            found[leaf] = (trees[part][-1][0], top[-1][0], digest(*siblings), node)
+    return found
