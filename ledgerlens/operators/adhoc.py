@@ -13,10 +13,15 @@ from pyspark.sql import types as T
 from ledgerlens.functions.columns import exact_mean
 
 
+def named(column: str) -> F.Column:
+    """A column by its plain name, which may hold dots and quotes."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def measure_sum(df: DataFrame, y: str) -> F.Column:
     """Sum of ``y`` with 0 for no values; decimals widen by ten digits as Spark's ``sum`` does."""
     dtype = df.schema[y].dataType
-    total = F.sum(y)
+    total = F.sum(named(y))
     if isinstance(dtype, T.DecimalType):
         return F.coalesce(total, F.lit(0)).cast(T.DecimalType(min(38, dtype.precision + 10), dtype.scale))
     return F.coalesce(total, F.lit(0))
@@ -24,29 +29,29 @@ def measure_sum(df: DataFrame, y: str) -> F.Column:
 
 def adhoc_frequency(df: DataFrame, x: str) -> DataFrame:
     """Rows per stored value of ``x`` (nulls dropped), value as text."""
-    return df.where(F.col(x).isNotNull()).groupBy(F.col(x).cast("string").alias("value")).agg(
+    return df.where(named(x).isNotNull()).groupBy(named(x).cast("string").alias("value")).agg(
         F.count("*").alias("rows")
     )
 
 
 def adhoc_measure(df: DataFrame, x: str, y: str) -> DataFrame:
     """Per value of ``x``: non-null ``y`` count (bar chart) and ``y`` sum (pie chart)."""
-    return df.where(F.col(x).isNotNull()).groupBy(F.col(x).cast("string").alias("value")).agg(
-        F.count(y).alias("y_count"), measure_sum(df, y).alias("y_sum")
+    return df.where(named(x).isNotNull()).groupBy(named(x).cast("string").alias("value")).agg(
+        F.count(named(y)).alias("y_count"), measure_sum(df, y).alias("y_sum")
     )
 
 
-def adhoc_series(df: DataFrame, x: str, y: str) -> DataFrame:
+def adhoc_series(df: DataFrame, x: str, y: str | None) -> DataFrame:
     """Line series: rows and ``y`` sum per calendar day of a date ``x``, else per value of ``x``.
 
     Non-date columns are grouped by their own value and never coerced to dates. Rows are in
-    ascending order of the underlying value.
+    ascending order of the underlying value. Without a measure ``y_sum`` is null.
     """
     dtype = df.schema[x].dataType
     is_date = isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType))
-    key = F.to_date(F.col(x)) if is_date else F.col(x)
-    grouped = df.where(F.col(x).isNotNull()).groupBy(key.alias("_k")).agg(
-        F.count("*").alias("rows"), measure_sum(df, y).alias("y_sum")
+    key = F.to_date(named(x)) if is_date else named(x)
+    grouped = df.where(named(x).isNotNull()).groupBy(key.alias("_k")).agg(
+        F.count("*").alias("rows"), (measure_sum(df, y) if y else F.lit(None).cast("double")).alias("y_sum")
     )
     text = F.date_format("_k", "yyyy-MM-dd") if is_date else F.col("_k").cast("string")
     return grouped.orderBy("_k").select(text.alias("x_value"), "rows", "y_sum")

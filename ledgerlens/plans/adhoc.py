@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import adhoc as ops
 from ledgerlens.operators import messages as msg
 from ledgerlens.session import dataset_output_dir
-from ledgerlens.sources import BANK_TABLES, BankTables, read_table
+from ledgerlens.sources import BANK_TABLES, BankTables
 from ledgerlens.sources.sinks import replace_table
+from ledgerlens.sources.uploads import open_table
 
 
 def adhoc_frequency(spark: SparkSession, data_dir: str, table: str = "cards", x: str = "card_type") -> DataFrame:
-    return ops.adhoc_frequency(read_table(spark, data_dir, table), x)
+    return ops.adhoc_frequency(open_table(spark, data_dir, table), x)
 
 
 ADHOC_FREQUENCY_SQL = """SELECT card_type::VARCHAR AS value, count(*)::BIGINT AS rows FROM cards
@@ -23,7 +24,7 @@ WHERE card_type IS NOT NULL GROUP BY 1"""
 def adhoc_measure(
     spark: SparkSession, data_dir: str, table: str = "loans", x: str = "loan_type", y: str = "loan_amount"
 ) -> DataFrame:
-    return ops.adhoc_measure(read_table(spark, data_dir, table), x, y)
+    return ops.adhoc_measure(open_table(spark, data_dir, table), x, y)
 
 
 ADHOC_MEASURE_SQL = """SELECT loan_type::VARCHAR AS value, count(loan_amount)::BIGINT AS y_count,
@@ -31,9 +32,9 @@ ADHOC_MEASURE_SQL = """SELECT loan_type::VARCHAR AS value, count(loan_amount)::B
 
 
 def adhoc_series(
-    spark: SparkSession, data_dir: str, table: str = "txns", x: str = "transaction_date", y: str = "amount"
+    spark: SparkSession, data_dir: str, table: str = "txns", x: str = "transaction_date", y: str | None = "amount"
 ) -> DataFrame:
-    return ops.adhoc_series(read_table(spark, data_dir, table), x, y)
+    return ops.adhoc_series(open_table(spark, data_dir, table), x, y)
 
 
 ADHOC_SERIES_SQL = """SELECT strftime(transaction_date::DATE, '%Y-%m-%d') AS x_value, count(*)::BIGINT AS rows,

@@ -1,15 +1,15 @@
-"""Profiling jobs over any bank table, with their reference SQL."""
+"""Profiling jobs over any table, with their reference SQL."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import profiling as ops
-from ledgerlens.sources import read_table
+from ledgerlens.sources.uploads import open_table
 
 
 def table_overview(spark: SparkSession, data_dir: str, table: str = "fraud_txns") -> DataFrame:
-    return ops.table_overview(read_table(spark, data_dir, table))
+    return ops.table_overview(open_table(spark, data_dir, table))
 
 
 TABLE_OVERVIEW_SQL = """SELECT count(*)::BIGINT AS row_count, 7 AS column_count,
@@ -18,7 +18,7 @@ FROM fraud_txns"""
 
 
 def profile_columns(spark: SparkSession, data_dir: str, table: str = "fraud_txns") -> DataFrame:
-    return ops.profile_columns(read_table(spark, data_dir, table))
+    return ops.profile_columns(open_table(spark, data_dir, table))
 
 
 def _numeric_profile(col: str, dtype: str) -> str:
@@ -49,7 +49,7 @@ PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join([
 
 
 def profile_values(spark: SparkSession, data_dir: str, table: str = "fraud_txns", k: int = 5) -> DataFrame:
-    return ops.profile_values(read_table(spark, data_dir, table), k)
+    return ops.profile_values(open_table(spark, data_dir, table), k)
 
 
 _FRAUD_COLUMNS = ("transaction_id", "customer_id", "state", "transaction_date", "transaction_type", "amount", "fraud")
@@ -64,14 +64,16 @@ SELECT "column", rank::INTEGER, value, rows::BIGINT, dup::BIGINT AS duplicate_ro
 
 
 def profile_correlations(spark: SparkSession, data_dir: str, table: str = "fraud_txns") -> DataFrame:
-    return ops.profile_correlations(read_table(spark, data_dir, table))
+    return ops.profile_correlations(open_table(spark, data_dir, table))
 
 
 _NUMERIC = ("transaction_id", "customer_id", "amount", "fraud")
 
 PROFILE_CORRELATIONS_SQL = "\nUNION ALL\n".join(
     [
-        f"SELECT 'value' AS kind, '{a}' AS col_a, '{b}' AS col_b, corr({a}::DOUBLE, {b}::DOUBLE) AS corr FROM fraud_txns"
+        # Taken from the least value first, since ids are too large for the engine's running moments.
+        f"SELECT 'value' AS kind, '{a}' AS col_a, '{b}' AS col_b, "
+        f"corr(({a} - (SELECT min({a}) FROM fraud_txns))::DOUBLE, ({b} - (SELECT min({b}) FROM fraud_txns))::DOUBLE) AS corr FROM fraud_txns"
         for i, a in enumerate(_NUMERIC) for b in _NUMERIC[i + 1:]
     ]
     + [
@@ -79,3 +81,7 @@ PROFILE_CORRELATIONS_SQL = "\nUNION ALL\n".join(
         for i, a in enumerate(_FRAUD_COLUMNS) for b in _FRAUD_COLUMNS[i + 1:]
     ]
 )
+
+
+def profile_histograms(spark: SparkSession, data_dir: str, table: str = "orders", bins: int = 20) -> DataFrame:
+    return ops.profile_histograms(open_table(spark, data_dir, table), bins)
