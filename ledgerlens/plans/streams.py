@@ -15,6 +15,7 @@ import os
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens import REPORT_AS_OF
 from ledgerlens.operators.models import account_context
@@ -69,13 +70,7 @@ def stream_last_activity(spark: SparkSession, data_dir: str, files_per_trigger:
     stream, key = _feed(spark, data_dir, files_per_trigger)
     t = BankTables(spark, data_dir)
     result = dataset_output_dir(spark, data_dir, "streams", "last_activity")
-    query = jobs.start_last_activity(
-        stream,
-        t.accounts,
-        result,
-        stream_checkpoint(spark, "last_activity", key, _feed_key(result)),
-        hot_accounts=hot_keys(t.txns, "account_id"),
-    )
+    query = jobs.start_last_activity(stream, t.accounts, result, stream_checkpoint(spark, "last_activity", key, _feed_key(result)))
     query.awaitTermination()
     return spark.read.parquet(result).select("customer_id", "last_transaction", "transactions")
 
@@ -86,35 +81,41 @@ FROM txns x JOIN accounts a ON x.account_id = a.account_id
 WHERE x.transaction_date IS NOT NULL AND a.customer_id IS NOT NULL GROUP BY 1"""
 
 
-def stream_fraud_alerts(
-    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF, files_per_trigger: int | None = None
-) -> DataFrame:
-    """Alerts for arriving transactions scored by the saved fraud model, each at most once."""
+def _run_fraud_alerts(spark: SparkSession, data_dir: str, as_of: datetime, files_per_trigger: int | None) -> str:
+    """Score what has arrived with the saved fraud model; returns the folder of the alert path."""
     t = BankTables(spark, data_dir)
     model = model_path(spark, data_dir, "fraud")
     if not model_saved(spark, model):
         train_fraud_model(spark, data_dir, as_of).collect()
     features = write_features(spark, t, as_of)
     stream, key = _feed(spark, data_dir, files_per_trigger)
-    # Heavy accounts are found from the feed's history, as read so far in batch.
-    hot = hot_keys(t.txns, "account_id")
     # The static side (owner and owner features per account) is joined once and stored.
     context = replace_table(
         account_context(t.accounts, features, hot_keys(t.accounts, "customer_id")),
         dataset_output_dir(spark, data_dir, "streams", "fraud_context"),
     )
-    outbox = dataset_output_dir(spark, data_dir, "outbox", "stream_fraud_alerts")
-    query = jobs.start_fraud_alerts(
-        stream,
-        context,
-        model,
-        outbox,
-        stream_checkpoint(spark, "fraud_alerts", key, _feed_key(outbox)),
-        as_of.date(),
-        hot_accounts=hot,
-    )
-    query.awaitTermination()
-    written = read_outbox(spark, outbox)
+    folder = dataset_output_dir(spark, data_dir, "streams", "fraud_alerts")
+    path = jobs.AlertPath(folder, context, model, as_of.date())
+    jobs.start_fraud_alerts(stream, path, stream_checkpoint(spark, "fraud_alerts", key, _feed_key(folder))).awaitTermination()
+    path.settle(spark)
+    return folder
+
+
+def stream_fraud_alerts(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Alerts for arriving transactions scored by the saved fraud model, each at most once."""
+    written = read_outbox(spark, f"{_run_fraud_alerts(spark, data_dir, as_of, files_per_trigger)}/outbox")
     if written is None:
         return spark.createDataFrame([], "transaction_id bigint, customer_id bigint, amount decimal(18,2), probability double")
     return written.select("transaction_id", "customer_id", "amount", "probability")
+
+
+def stream_fraud_alerts_latency(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF, files_per_trigger: int | None = None
+) -> DataFrame:
+    """How long after their arrival the transactions of each micro-batch were alerted, in seconds."""
+    written = read_outbox(spark, f"{_run_fraud_alerts(spark, data_dir, as_of, files_per_trigger)}/latency")
+    if written is None:
+        return spark.createDataFrame([], "batch_id bigint, alerts bigint, alerted_at timestamp_ntz, min_delay double, mean_delay double, max_delay double")
+    return written.select(F.col("batch_id").cast("bigint").alias("batch_id"), "alerts", "alerted_at", "min_delay", "mean_delay", "max_delay")

@@ -5,26 +5,28 @@ store under a stable checkpoint folder, so a stopped job resumes without losing
 rows, and writes its result table from ``foreachBatch`` in a way that a retried micro-batch
 rewrites rather than duplicates.
 
-Re-deliveries of a transaction are removed with streaming de-duplication on transaction_id.
-By default the de-duplication is exact and keeps every id seen (the state store spreads it
-over the shuffle partitions). When re-deliveries are known to arrive within a bounded time,
-``dedupe_horizon`` bounds that state with a watermark on ``ingested_at``; rows whose arrival
+A transaction is delivered once or more, and copies may lack different fields, so state is kept
+per transaction_id. It grows with the feed and therefore lies on the executors' disks (RocksDB),
+not in their memory. Where re-deliveries are known to arrive within a bounded time,
+``dedupe_horizon`` bounds the state of the activity jobs with a watermark on ``ingested_at``; rows whose arrival
 time is further behind the newest arrival than the horizon are then ignored.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlens.operators.features import FEATURES, NO_ROW_DEFAULTS
-from ledgerlens.operators.models import account_context
-from ledgerlens.operators.relational import salted_join
+from ledgerlens.operators.relational import hot_keys, salted_join
 from ledgerlens.session import durable
 from ledgerlens.sources.outbox import append_new, read_outbox
+from ledgerlens.sources.sinks import replace_partitions
 from ledgerlens.sources.tables import SCHEMAS
 
 
@@ -48,18 +50,37 @@ def _interval(delta: timedelta) -> str:
     return f"{int(delta.total_seconds())} seconds"
 
 
-def _dedupe(stream: DataFrame, horizon: timedelta | None) -> DataFrame:
-    """One row per transaction_id: exact by default, or with state bounded by ``horizon``.
+#: Keeps state on local disk, with changes saved to the checkpoint after every micro-batch.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession, available_now: bool) -> StreamingQuery:
+    """Start a query with its state on disk. A query copies the session's settings when it starts."""
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
+    try:
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def _dedupe(stream: DataFrame, horizon: timedelta | None, *keys: str) -> DataFrame:
+    """One row per transaction_id and ``keys``: exact by default, or with state bounded by ``horizon``.
 
     Watermarks need a zoned timestamp, so the naive arrival time is read in the session zone
     for the watermark only; any fixed zone keeps the arrival order.
     """
     if horizon is None:
-        return stream.dropDuplicates(["transaction_id"])
+        return stream.dropDuplicates(["transaction_id", *keys])
     return (
         stream.withColumn("_arrived", F.col("ingested_at").cast("timestamp"))
         .withWatermark("_arrived", _interval(horizon))
-        .dropDuplicatesWithinWatermark(["transaction_id"])
+        .dropDuplicatesWithinWatermark(["transaction_id", *keys])
     )
 
 
@@ -77,18 +98,17 @@ def daily_activity(stream: DataFrame, delay: timedelta = timedelta(days=3), dedu
     A transaction counts once, on its transaction date, if any of its rows is on time; the
     state per day is one row, so the aggregate is emitted in complete mode.
     """
-    rows = on_time(stream, delay)
-    # Copies of a transaction agree on their non-null values but may differ in which fields
-    # are null, so ids are counted from one de-duplicated branch and amounts summed from a
-    # branch de-duplicated over rows that carry an amount; the result is then the same
-    # whichever copy arrives first.
-    ids = _dedupe(rows, dedupe_horizon).select(
-        F.to_date("transaction_date").alias("day"), F.lit(1).alias("n"), F.lit(None).cast("decimal(18,2)").alias("a")
-    )
-    amounts = _dedupe(rows.where(F.col("amount").isNotNull()), dedupe_horizon).select(
-        F.to_date("transaction_date").alias("day"), F.lit(0).alias("n"), F.col("amount").alias("a")
-    )
-    return ids.unionByName(amounts).groupBy("day").agg(
+    # Copies of a transaction agree on their non-null values but may lack different ones. So each
+    # row tells two things, that the transaction exists and what its amount is, and each of them
+    # counts once, whichever copy brings it.
+    told = on_time(stream, delay).select(
+        "transaction_id", "ingested_at", F.to_date("transaction_date").alias("day"),
+        F.explode(F.array(
+            F.struct(F.lit(1).alias("n"), F.lit(None).cast("decimal(18,2)").alias("a")),
+            F.struct(F.lit(0).alias("n"), F.col("amount").alias("a")),
+        )).alias("fact"),
+    ).select("transaction_id", "ingested_at", "day", "fact.*").where("n = 1 or a is not null")
+    return _dedupe(told, dedupe_horizon, "n").groupBy("day").agg(
         F.sum("n").cast("bigint").alias("transactions"),
         F.coalesce(F.sum("a"), F.lit(0)).cast("decimal(28,2)").alias("amount"),
     )
@@ -113,41 +133,30 @@ def start_daily_activity(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _start(writer, stream.sparkSession, available_now)
 
 
-def last_activity(
-    stream: DataFrame, accounts: DataFrame, dedupe_horizon: timedelta | None = None, hot_accounts: list | None = None
-) -> DataFrame:
-    """Streaming latest transaction time and distinct transactions per customer.
+def account_activity(stream: DataFrame, dedupe_horizon: timedelta | None = None) -> DataFrame:
+    """Streaming latest transaction time and distinct transactions per account.
 
-    The stream is joined to the static accounts table, salted for ``hot_accounts`` so that a
-    heavy account's rows in a micro-batch spread over several tasks; one state row per
-    customer holds the running maximum and count, emitted in update mode for changed customers
-    only. No row is dropped for lateness unless a de-duplication horizon is set.
+    Rows of an account are summed up before they are shuffled, so a heavy account is no heavier
+    than others. No row is dropped for lateness unless a de-duplication horizon is set.
     """
-    owners = accounts.where(F.col("customer_id").isNotNull() & F.col("account_id").isNotNull()).select(
-        "account_id", "customer_id"
-    )
-    counted = _dedupe(
-        stream.where(F.col("transaction_date").isNotNull() & F.col("account_id").isNotNull()), dedupe_horizon
-    )
-    return (
-        salted_join(counted, owners, "account_id", spread_by=("transaction_id",), how="inner", hot=hot_accounts)
-        .groupBy("customer_id")
-        .agg(F.max("transaction_date").alias("last_transaction"), F.count("*").alias("transactions"))
+    dated = stream.where(F.col("transaction_date").isNotNull() & F.col("account_id").isNotNull())
+    return _dedupe(dated, dedupe_horizon).groupBy("account_id").agg(
+        F.max("transaction_date").alias("last_transaction"), F.count("*").alias("transactions")
     )
 
 
-def upsert_buckets(updates: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Replace the rows of ``updates``' keys in the table at ``path`` (bucketed by key hash).
+def upsert_buckets(updates: DataFrame, path: str, key: str, buckets: int, by: str | None = None) -> None:
+    """Replace the rows of ``updates``' keys in the table at ``path`` (bucketed by the hash of ``by``, else of the key).
 
     Only the buckets touched by the update are rewritten (dynamic partition overwrite). The new
     bucket contents are materialised in the checkpoint folder first, since they are read from
     the same table they replace. A retried batch writes the same contents again.
     """
     spark = updates.sparkSession
-    rows = updates.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    rows = updates.withColumn("bucket", F.pmod(F.xxhash64(by or key), F.lit(buckets)).cast("int"))
     existing = read_outbox(spark, path)
     if existing is not None:
         touched = rows.select("bucket").distinct()
@@ -164,81 +173,136 @@ def start_last_activity(
     buckets: int = 64,
     dedupe_horizon: timedelta | None = None,
     available_now: bool = True,
-    hot_accounts: list | None = None,
 ) -> StreamingQuery:
-    """Upsert one row per customer into ``result_path`` after every micro-batch."""
+    """Upsert one row per customer into ``result_path`` after every micro-batch.
+
+    A micro-batch brings the accounts that changed, one row each. Their owners are looked up in
+    ``accounts`` (read anew each time), the figures per account are kept in a table beside the
+    result, and the customers of the changed accounts are summed up from there.
+    """
+    spark, detail = stream.sparkSession, f"{result_path}_accounts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(batch, result_path, "customer_id", buckets)
+        owners = accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id")
+        changed = durable(batch.join(owners, "account_id"))
+        if changed.isEmpty():
+            return
+        upsert_buckets(changed, detail, "account_id", buckets, by="customer_id")
+        touched = changed.select(F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int").alias("bucket"), "customer_id").distinct()
+        customers = spark.read.parquet(detail).join(touched, ["bucket", "customer_id"], "left_semi").groupBy("customer_id").agg(
+            F.max("last_transaction").alias("last_transaction"), F.sum("transactions").alias("transactions")
+        )
+        upsert_buckets(customers, result_path, "customer_id", buckets)
 
     writer = (
-        last_activity(stream, accounts, dedupe_horizon, hot_accounts)
+        account_activity(stream, dedupe_horizon)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _start(writer, spark, available_now)
 
 
-def scored_transactions(
-    stream: DataFrame,
-    context: DataFrame,
-    model_path: str,
-    dedupe_horizon: timedelta | None = None,
-    hot_accounts: list | None = None,
-) -> DataFrame:
-    """Distinct arriving transactions scored by the saved fraud pipeline.
+def merged_transactions(stream: DataFrame) -> DataFrame:
+    """Every transaction that arrives, with the fields that any of its copies has brought so far.
 
-    ``context`` is ``account_context`` (owner and owner features per account), joined once
-    before the stream starts. Transactions of
+    In update mode a micro-batch holds one row for each transaction it touched. ``deliveries``
+    counts its rows, and ``ingested_at`` is the first arrival.
+    """
+    fields = [F.max(c).alias(c) for c in ("account_id", "amount", "transaction_date")]
+    return stream.groupBy("transaction_id").agg(*fields, F.min("ingested_at").alias("ingested_at"), F.count("*").alias("deliveries"))
+
+
+def score_transactions(tx: DataFrame, context: DataFrame, model) -> DataFrame:
+    """Adds owner and fraud ``probability`` to transactions, by the loaded pipeline ``model``.
+
+    ``context`` is ``account_context`` (owner and owner features per account). Transactions of
     unknown accounts or owners get the no-row defaults, and ``monetary`` is the transaction's
-    amount. The lookup is salted for ``hot_accounts``.
+    amount. Accounts that are heavy within ``tx`` itself are spread over several tasks.
     """
-    from pyspark.ml import PipelineModel
     from pyspark.ml.functions import vector_to_array
 
-    tx = _dedupe(stream, dedupe_horizon).select("transaction_id", "account_id", "amount", "transaction_date")
-    with_context = salted_join(tx, context, "account_id", spread_by=("transaction_id",), hot=hot_accounts)
-    rows = with_context.select(
-        "transaction_id", "customer_id", "amount", "transaction_date",
+    joined = salted_join(tx, context, "account_id", spread_by=("transaction_id",), hot=hot_keys(tx, "account_id"))
+    rows = joined.select(
+        "transaction_id", "customer_id", "amount", "ingested_at",
         *[F.coalesce(F.col(f), F.lit(NO_ROW_DEFAULTS[f])).alias(f) for f in FEATURES if f != "monetary"],
         F.coalesce(F.col("amount").cast("double"), F.lit(0.0)).alias("monetary"),
     )
-    model = PipelineModel.load(model_path)
     return model.transform(rows).select(
-        "transaction_id", "customer_id", "amount", "transaction_date",
-        vector_to_array("probability")[1].alias("probability"),
+        "transaction_id", "customer_id", "amount", "ingested_at", vector_to_array("probability")[1].alias("probability")
     )
 
 
-def start_fraud_alerts(
-    stream: DataFrame,
-    context: DataFrame,
-    model_path: str,
-    outbox_path: str,
-    checkpoint: str,
-    alert_date,
-    threshold: float = 0.5,
-    dedupe_horizon: timedelta | None = None,
-    available_now: bool = True,
-    hot_accounts: list | None = None,
-) -> StreamingQuery:
-    """Append an alert for each arriving transaction at or above ``threshold``, at most once.
+@dataclass(frozen=True)
+class AlertPath:
+    """Scores transactions and puts alerts into an outbox, each transaction at most once.
 
-    De-duplication in the stream stops repeats within the query; the anti-join against the
-    outbox inside each micro-batch stops repeats across restarts and retried batches.
+    ``folder`` holds the ``outbox``, the ``latency`` of each micro-batch and the ``waiting``
+    transactions: those that still lack their account or amount, which another copy may bring.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        alerts = batch.where(F.col("probability") >= threshold).select(
-            "transaction_id", "customer_id", "amount", "probability", F.lit(alert_date).alias("alert_date")
+    folder: str
+    context: DataFrame
+    model_path: str
+    alert_date: date
+    threshold: float = 0.5
+
+    @cached_property
+    def model(self):
+        from pyspark.ml import PipelineModel
+
+        return PipelineModel.load(self.model_path)
+
+    def alert(self, tx: DataFrame, batch_id: int) -> None:
+        """Append the alerts of ``tx``, then note how late those of this micro-batch were.
+
+        The figures are taken from the outbox, so a repeated micro-batch counts what it added the
+        first time, and rewrites its row.
+        """
+        scored = score_transactions(tx, self.context, self.model).where(F.col("probability") >= self.threshold)
+        append_new(scored.withColumns({"alert_date": F.lit(self.alert_date), "batch_id": F.lit(batch_id).cast("bigint")}), f"{self.folder}/outbox", "transaction_id", "alert_date")
+        outbox = read_outbox(tx.sparkSession, f"{self.folder}/outbox")
+        if outbox is None:
+            return
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        delay = F.expr(f"timestampdiff(MICROSECOND, ingested_at, timestamp_ntz'{now}')") / 1e6
+        latency = outbox.where(F.col("batch_id") == batch_id).groupBy("batch_id").agg(
+            F.count("*").alias("alerts"), F.lit(now).cast("timestamp_ntz").alias("alerted_at"),
+            F.min(delay).alias("min_delay"), F.avg(delay).alias("mean_delay"), F.max(delay).alias("max_delay"),
         )
-        append_new(alerts, outbox_path, "transaction_id", "alert_date")
+        replace_partitions(latency, f"{self.folder}/latency", "batch_id")
+
+    def receive(self, batch: DataFrame, batch_id: int) -> None:
+        """One micro-batch of ``merged_transactions``: complete ones are scored, others wait."""
+        tx = durable(batch)
+        complete = F.col("account_id").isNotNull() & F.col("amount").isNotNull()
+        # Those delivered again are noted too, since an earlier copy may be waiting.
+        noted = tx.where(~complete | (F.col("deliveries") > 1)).withColumns({"complete": complete, "batch_id": F.lit(batch_id).cast("bigint")})
+        replace_partitions(noted, f"{self.folder}/waiting", "batch_id")
+        self.alert(tx.where(complete), batch_id)
+
+    def settle(self, spark: SparkSession) -> None:
+        """Score the transactions that never became complete as they are; they join the last micro-batch."""
+        waiting = read_outbox(spark, f"{self.folder}/waiting")
+        if waiting is None:
+            return
+        latest = waiting.groupBy("transaction_id").agg(
+            *[F.max(c).alias(c) for c in ("account_id", "amount", "transaction_date", "complete")], F.min("ingested_at").alias("ingested_at"), F.max("batch_id").alias("batch_id")
+        )
+        last = latest.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            self.alert(durable(latest.where(~F.col("complete")).drop("batch_id", "complete")), last)
+
 
+def start_fraud_alerts(stream: DataFrame, path: AlertPath, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append an alert for each arriving transaction at or above the threshold, at most once.
+
+    Call ``path.settle`` when the feed is complete, at the end of a day for instance.
+    """
     writer = (
-        scored_transactions(stream, context, model_path, dedupe_horizon, hot_accounts)
-        .writeStream.outputMode("append")
+        merged_transactions(stream)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
+        .foreachBatch(path.receive)
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _start(writer, stream.sparkSession, available_now)

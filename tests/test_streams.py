@@ -6,13 +6,16 @@ import os
 import tempfile
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens.operators.models import account_context
 from ledgerlens.operators.relational import hot_keys
 from ledgerlens.plans import streams
-from ledgerlens.plans.models import fraud_scores
+from ledgerlens.plans.models import fraud_scores, model_path, write_features
 from ledgerlens.sources import BankTables
 from ledgerlens.streaming import jobs
 from tests.conftest import assert_same_rows, data_dir, duck_views
@@ -65,14 +68,11 @@ def test_last_activity_equals_batch_across_batches_and_restart(spark, scale):
     landing, _ = _staging(paths)
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     result, checkpoint = os.path.join(scratch, "result"), os.path.join(scratch, "checkpoint")
-    tables = BankTables(spark, data_dir(scale))
-    accounts = tables.accounts
-    hot = hot_keys(tables.txns, "account_id")
-    assert hot, "the feed has a heavy account, so the salted join path is exercised"
+    accounts = BankTables(spark, data_dir(scale)).accounts
 
     def run():
         jobs.start_last_activity(
-            jobs.transaction_stream(spark, landing, 1), accounts, result, checkpoint, buckets=4, hot_accounts=hot
+            jobs.transaction_stream(spark, landing, 1), accounts, result, checkpoint, buckets=4
         ).awaitTermination()
 
     _land(paths[:2], landing)
@@ -85,28 +85,30 @@ def test_last_activity_equals_batch_across_batches_and_restart(spark, scale):
     assert_same_rows([tuple(r) for r in got], expected)
 
 
-def test_fraud_alerts_once_across_repeats_and_restarts(spark):
-    scale = data_dir("sf0.001")
-    batch = fraud_scores(spark, scale, AS_OF)
-    expected = {r["transaction_id"] for r in batch.where("probability >= 0.5").collect()}
+def _copies_lacking_fields(source: str) -> pa.Table:
+    """A made-up feed from ``source`` where every fifth transaction comes in two copies that lack different fields."""
+    table = pq.read_table(source)
+    ids = table.column("transaction_id").to_numpy()
+    order = np.random.default_rng(9).permutation(len(ids))
+    chosen = pa.array(ids % 5 == 0)
+    lacking = lambda name: table.set_column(table.schema.get_field_index(name), name, pc.if_else(chosen, pa.scalar(None, table.schema.field(name).type), table.column(name)))
+    return pa.concat_tables([lacking("amount"), lacking("account_id")]).take(pa.array(np.concatenate([order, order[::-1] + len(ids)])))
 
-    paths = _split_feed(os.path.join(scale, "txns.parquet"), 4)
+
+def test_fraud_alerts_equal_batch_whatever_copy_arrives_first(spark):
+    scale = data_dir("sf0.001")
+    expected = {r["transaction_id"] for r in fraud_scores(spark, scale, AS_OF).where("probability >= 0.5").collect()}
+    prepared = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(_copies_lacking_fields(os.path.join(scale, "txns.parquet")), os.path.join(prepared, "txns.parquet"))
+    paths = _split_feed(os.path.join(prepared, "txns.parquet"), 4)
     landing, _ = _staging(paths)
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    outbox, checkpoint = os.path.join(scratch, "outbox"), os.path.join(scratch, "checkpoint")
+    folder, checkpoint = os.path.join(prepared, "alerts"), os.path.join(prepared, "checkpoint")
     t = BankTables(spark, scale)
-    from ledgerlens.plans.models import model_path, write_features
-
-    features = write_features(spark, t, AS_OF)
-    hot = hot_keys(t.txns, "account_id", min_rows=5)
-
-    context = account_context(t.accounts, features, hot_keys(t.accounts, "customer_id", min_rows=2))
+    context = account_context(t.accounts, write_features(spark, t, AS_OF), hot_keys(t.accounts, "customer_id", min_rows=2))
+    path = jobs.AlertPath(folder, context, model_path(spark, scale, "fraud"), AS_OF.date())
 
     def run():
-        jobs.start_fraud_alerts(
-            jobs.transaction_stream(spark, landing, 1), context, model_path(spark, scale, "fraud"),
-            outbox, checkpoint, AS_OF.date(), hot_accounts=hot,
-        ).awaitTermination()
+        jobs.start_fraud_alerts(jobs.transaction_stream(spark, landing, 1), path, checkpoint).awaitTermination()
 
     _land(paths[:2], landing)
     run()
@@ -115,11 +117,24 @@ def test_fraud_alerts_once_across_repeats_and_restarts(spark):
     # A re-delivered copy of an already landed file must not alert again.
     os.link(paths[0], os.path.join(landing, "redelivered-" + os.path.basename(paths[0])))
     run()
-    alerts = spark.read.parquet(outbox)
-    ids = [r["transaction_id"] for r in alerts.collect()]
-    assert len(ids) == len(set(ids))
-    assert set(ids) == expected
-    assert all(r["probability"] >= 0.5 for r in alerts.collect())
+    path.settle(spark)
+
+    alerts = spark.read.parquet(f"{folder}/outbox").collect()
+    assert len(alerts) == len(expected) and {r["transaction_id"] for r in alerts} == expected
+    assert all(r["probability"] >= 0.5 for r in alerts)
+
+    latency = sorted(spark.read.parquet(f"{folder}/latency").collect(), key=lambda r: r["batch_id"])
+    assert len(latency) > 1 and sum(r["alerts"] for r in latency) == len(alerts)
+    assert [r["alerted_at"] for r in latency] == sorted(r["alerted_at"] for r in latency)
+    for r in latency:
+        arrived = [a["ingested_at"] for a in alerts if a["batch_id"] == r["batch_id"]]
+        assert r["min_delay"] <= r["mean_delay"] <= r["max_delay"]
+        assert abs((r["alerted_at"] - min(arrived)).total_seconds() - r["max_delay"]) < 1e-3
+        assert abs((r["alerted_at"] - max(arrived)).total_seconds() - r["min_delay"]) < 1e-3
+    # A repeated micro-batch keeps its row and its count.
+    again = latency[0]
+    path.alert(spark.createDataFrame([], "transaction_id bigint, account_id bigint, amount decimal(18,2), transaction_date timestamp_ntz, ingested_at timestamp_ntz"), again["batch_id"])
+    assert {r["batch_id"]: r["alerts"] for r in spark.read.parquet(f"{folder}/latency").collect()} == {r["batch_id"]: r["alerts"] for r in latency}
 
 
 def test_bounded_dedupe_state_equals_batch_on_an_ordered_feed(spark):
