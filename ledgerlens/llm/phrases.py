@@ -31,6 +31,8 @@ _WORD = re.compile(rb"[^ \t.,;:!?\n\x0b\x0c\r]+")
 BITMAP = 27
 #: Bits of the second hash. Its sum over 2**40 occurrences stays below 2**63.
 MARK = np.uint64((1 << 22) - 1)
+#: Parts in which the phrases of a group are ranked first.
+PARTS = 32
 #: Phrases that a task gathers before it adds them up.
 GATHERED = 2_000_000
 
@@ -268,7 +270,8 @@ def best_phrases(docs: DataFrame, top: int, longest: int = 3, least: int = 10, i
     longer = several.where("words > 2").select("group", "a", inner.alias("phrase")).groupBy("group", "phrase").agg(F.max("a").alias("longer"))
     kept = lowest.join(longer, ["group", "phrase"], "left").where(F.coalesce(F.col("longer") < F.col("a") * inside, F.lit(True)))
 
-    order = Window.partitionBy("group").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The best of each part of a group are found first, so the final ranking sees PARTS * top rows of it.
+    first = lambda df, *by: df.withColumn("rank", F.row_number().over(Window.partitionBy("group", *by).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))).where(F.col("rank") <= top)
+    ranked = first(first(kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))), "part"))
     totals = counts.where("words = 0").select("group", F.col("count").alias("n"))
     return ranked.join(totals, "group").select("group", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

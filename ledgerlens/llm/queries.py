@@ -24,7 +24,8 @@ from ledgerlens.llm.quality import score_quality, train_quality
 from ledgerlens.llm.ranking import ordered_positions
 from ledgerlens.llm.sharding import balanced_shards
 from ledgerlens.llm.storage import table
-from ledgerlens.llm.subwords import decode, encode, load_vocabulary
+from ledgerlens.llm.subword_codec import encode
+from ledgerlens.llm.subwords import load_vocabulary
 from ledgerlens.llm.top_k import top_k
 
 #: Score from which a document counts as good.
@@ -116,10 +117,8 @@ def _subword_model(tokenizers: str | None) -> str:
 
 def subword_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every document as subword pieces, and whether decoding them restores its text."""
-    path = _subword_model(tokenizers)
-    both = decode(encode(_texts(spark, folder), path), path)
-    restored = F.coalesce("text", F.lit("")) == F.col("decoded")
-    return both.select(F.col("item").alias("doc_id"), F.size("ids").cast("long").alias("n_pieces"), "ids", restored.alias("restored"))
+    coded = encode(_texts(spark, folder), _subword_model(tokenizers))
+    return coded.select(F.col("item").alias("doc_id"), F.size("ids").cast("long").alias("n_pieces"), "ids", "restored")
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

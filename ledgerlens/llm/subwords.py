@@ -1,29 +1,16 @@
-"""Subword pieces of an existing vocabulary: best segmentation, decoding, and sums over all segmentations.
+"""Subword pieces of an existing vocabulary, and the best segmentation of words into them.
 
 Pieces lie in a double-array trie. Work is done for many words at once: all positions walk the
 trie together, which gives the lattice of pieces as arrays, and one pass over the positions then
-finds the best path (Viterbi) or adds up all of them (forward recursion).
+finds the best path (Viterbi). ``lm_score`` adds up all paths instead.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
-
-from ledgerlens.llm.memo import Memo
-from ledgerlens.llm.storage import with_fields
-from ledgerlens.llm.textbytes import raw_texts
-
-#: A word with the spaces before it. No piece reaches over the end of one, so each is segmented alone.
-_CHUNK = re.compile(rb" *[^ ]+| +")
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -188,56 +175,3 @@ def best_segmentations(words: list[bytes], vocab: Vocabulary) -> list[bytes]:
         ]
         result[w] = np.concatenate(parts).astype("<i4").tobytes()
     return result
-
-
-def encode_texts(texts: list[bytes], known: Memo) -> list[bytes]:
-    """Piece ids of each text, with a space put before it. ``known`` holds the segmentations of words."""
-    return known.joined([_CHUNK.findall(b" " + text) if text else [] for text in texts])
-
-
-@lru_cache(maxsize=1)
-def segmentations(path: str) -> Memo:
-    """The best segmentation of any word by the model file ``path``, kept by a worker between tasks."""
-    return Memo(lambda words: best_segmentations(words, load_vocabulary(path)))
-
-
-def encode(docs: DataFrame, path: str) -> DataFrame:
-    """``docs`` (``item``, ``text``) with ``ids``, the pieces of the best segmentation of the whole text.
-
-    ``path`` is a SentencePiece model file, which must exist where tasks run.
-
-    Returns ``item``, ``text`` and ``ids``. Null and empty texts have no pieces. Characters that
-    no piece covers become byte pieces, so every text can be decoded. Repeated rows give repeated
-    results; other columns are ignored.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = segmentations(path)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                coded = encode_texts(raw_texts(part.column("text")).to_pylist(), known)
-                ends = np.cumsum([0] + [len(c) // 4 for c in coded]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
-                yield pa.RecordBatch.from_arrays([part.column("item"), part.column("text"), ids], names=["item", "text", "ids"])
-
-    return docs.select("item", "text").mapInArrow(run, "item bigint, text string, ids array<int>")
-
-
-def decode_ids(ids: np.ndarray, vocab: Vocabulary) -> str:
-    """Text of a list of piece ids: pieces joined, the space before the text removed."""
-    return b"".join(map(vocab.pieces.__getitem__, ids.tolist())).removeprefix(b" ").decode("utf-8", "replace")
-
-
-def decode(coded: DataFrame, path: str) -> DataFrame:
-    """``coded`` (with ``ids``) plus ``decoded``, the text that the pieces spell. Null ids give an empty text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab = load_vocabulary(path)
-        for batch in batches:
-            lists = batch.column("ids")
-            texts = [decode_ids(i.values.to_numpy(), vocab) if i.is_valid else "" for i in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
-
-    other = coded.drop("decoded")
-    return other.mapInArrow(run, with_fields(other.schema, decoded=StringType()))

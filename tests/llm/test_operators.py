@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from ledgerlens.llm import lm_score, queries, subwords
+from ledgerlens.llm import lm_score, queries, subword_codec, subwords
 from ledgerlens.llm.components import connected
 from ledgerlens.llm.hamming_index import nearest
 from ledgerlens.llm.licenses import detect, license_rules, scan_licenses
@@ -243,9 +243,22 @@ def test_best_segmentation_and_likelihood_equal_enumeration():
 
 
 def test_subwords_restore_every_text(docs, nothing):
-    rows = subwords.decode(subwords.encode(docs, SUBWORDS), SUBWORDS).collect()
-    assert len(rows) == len(DOCS) and all(r["decoded"] == (DOCS[r["item"]] or "") for r in rows)
-    assert subwords.encode(nothing, SUBWORDS).count() == 0
+    rows = subword_codec.decode(subword_codec.encode(docs, SUBWORDS), SUBWORDS).collect()
+    assert len(rows) == len(DOCS) and all(r["restored"] and r["decoded"] == (DOCS[r["item"]] or "") for r in rows)
+    assert subword_codec.encode(nothing, SUBWORDS).count() == 0
+
+
+def test_common_words_are_single_pieces_and_long_words_are_cut():
+    coder = subword_codec.coder(SUBWORDS)
+    pieces = lambda text: [coder.vocab.pieces[i] for i in np.frombuffer(coder.encode([text.encode()])[0], "<i4")]
+    assert pieces("the people of the world") == [b" the", b" people", b" of", b" the", b" world"]
+    # A long text without spaces, here made up, is segmented as if it had not been cut.
+    long = "漢字かな混じり文internationalization" * 40 + "é" * 30
+    whole = subwords.best_segmentations([b" " + long.encode()], coder.vocab)[0]
+    score = lambda ids: coder.vocab.scores[np.frombuffer(ids, "<i4")].sum()
+    coded = coder.encode([long.encode(), b"", b"a"])
+    assert np.isclose(score(coded[0]), score(whole)) and coder.decode(np.frombuffer(coded[0], "<i4")) == long.encode()
+    assert coded[1] == b"" and len(subword_codec.loose_parts(long.encode(), coder.vocab)) > 100
 
 
 def test_packed_pieces_hold_every_token_once(docs, nothing):
