@@ -9,16 +9,17 @@ map-only stage after the feature joins.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import parse_join_date, shift_months, ts_lit
+from ledgerlens.functions.columns import literal_table, parse_join_date, shift_months, ts_lit
 from ledgerlens.operators.features import FEATURES, NO_ROW_DEFAULTS
 from ledgerlens.operators.relational import hot_keys, salted_join
 from ledgerlens.operators.transactions import one_row_per_transaction
@@ -31,23 +32,40 @@ CHURN_BANDS = ((0.3, "Low Risk"), (0.7, "Medium Risk"))
 FRAUD_HOLD, FRAUD_PROCESS = 0.5, 0.3
 
 
-def forest_pipeline(seed: int = 42, trees: int = 60, depth: int = 8) -> Pipeline:
-    """Feature assembly and a random forest.
+#: The transaction's own inputs, beside its owner's features.
+CONTEXT_TEXT, CONTEXT_NUMBER = "transaction_type", "hour"
+
+
+def forest_pipeline(seed: int = 42, trees: int = 60, depth: int = 8, with_context: bool = False) -> Pipeline:
+    """Feature assembly and a random forest, ``with_context`` also on the transaction's type and hour.
+
+    A type that is null or was never seen in fitting has a place of its own among the inputs, and a
+    null hour counts as -1, so every row gets a score.
 
     The forest grows all trees level by level, one pass over the data per group of nodes;
     a larger node-statistics budget and cached node ids mean fewer, cheaper passes.
     """
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+    inputs, steps = list(FEATURES), []
+    if with_context:
+        steps = [
+            SQLTransformer(statement=f"SELECT *, double(coalesce({CONTEXT_NUMBER}, -1)) AS _number FROM __THIS__"),
+            StringIndexer(inputCol=CONTEXT_TEXT, outputCol="_index", handleInvalid="keep"),
+            OneHotEncoder(inputCol="_index", outputCol="_text", dropLast=False),
+        ]
+        inputs += ["_number", "_text"]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(
         labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed,
         maxMemoryInMB=1024, cacheNodeIds=True,
     )
-    return Pipeline(stages=[assembler, forest])
+    return Pipeline(stages=[*steps, assembler, forest])
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """At least one partition per core for CPU-heavy fitting; large inputs are left as they are.
 
+    ``rows`` are stored ones, so that counting their partitions runs no plan.
+
     A small training table is often coalesced into one partition, which would make every
     pass of the forest a single task.
     """
@@ -64,7 +82,7 @@ def fit_and_evaluate(rows: DataFrame, path: str, seed: int = 42) -> DataFrame:
     ROC curve.
     """
     # Fixed once, so the two halves of the split are drawn from the same rows in the same order.
-    rows = durable(spread(rows.select(*FEATURES, F.col("label").cast("double").alias("label"))))
+    rows = spread(durable(rows.select(*FEATURES, F.col("label").cast("double").alias("label"))))
     train, test = rows.randomSplit([0.8, 0.2], seed=seed)
     model = forest_pipeline(seed).fit(train)
     model.write().overwrite().save(path)
@@ -167,6 +185,60 @@ def fraud_training_rows(fraud: DataFrame, features: DataFrame) -> DataFrame:
     return _with_owner_features(reviewed, features, "amount", hot_keys(fraud, "customer_id"))
 
 
+def fraud_context_rows(fraud: DataFrame, features: DataFrame) -> DataFrame:
+    """``fraud_training_rows`` with the transaction's type (without outer white space, lower-cased) and hour."""
+    context = one_row_per_transaction(fraud, ("transaction_type", "transaction_date")).select(
+        "transaction_id",
+        F.lower(F.regexp_replace("transaction_type", r"^\s+|\s+$", "")).alias(CONTEXT_TEXT),
+        F.hour("transaction_date").alias(CONTEXT_NUMBER),
+    )
+    return fraud_training_rows(fraud, features).join(context, "transaction_id")
+
+
+def transaction_part(parts: int, seed: int = 42) -> Column:
+    """A random part from 0 for every transaction, the same on every run."""
+    return F.pmod(F.xxhash64("transaction_id", F.lit(seed)), F.lit(parts))
+
+
+def fit_with_context(rows: DataFrame, path: str) -> DataFrame:
+    """Fit on the ``fraud_context_rows`` outside a random fifth, save the model to ``path`` and score all rows with it."""
+    rows = durable(rows.withColumns({"held_out": transaction_part(5) == 0, "label": F.col("label").cast("double")}))
+    forest_pipeline(with_context=True).fit(spread(rows.where(~F.col("held_out")))).write().overwrite().save(path)
+    keep = [F.col(c) for c in ("transaction_id", CONTEXT_TEXT, CONTEXT_NUMBER)] + [F.col("label").cast("int").alias("label"), F.col("held_out")]
+    return PipelineModel.load(path).transform(rows).select(*keep, vector_to_array("probability")[1].alias("probability"))
+
+
+def cross_fitted(rows: DataFrame, parts: int = 3) -> DataFrame:
+    """Fraud probability of every ``fraud_training_rows`` row from a forest that was fitted without its part."""
+    rows = durable(rows.withColumns({"part": transaction_part(parts), "label": F.col("label").cast("double")}))
+    scored = []
+    for part in range(parts):
+        others = rows.where(F.col("part") != part)
+        if others.isEmpty():  # a single reviewed part: nothing to learn from, so nothing is suspected
+            scored.append(rows.where(F.col("part") == part).select("transaction_id", "amount", "label", F.lit(0.0).alias("probability")))
+            continue
+        model = forest_pipeline().fit(spread(others))
+        mine = model.transform(rows.where(F.col("part") == part))
+        scored.append(mine.select("transaction_id", "amount", "label", vector_to_array("probability")[1].alias("probability")))
+    return reduce(DataFrame.unionByName, scored)
+
+
+def detection_rates(scored: DataFrame) -> DataFrame:
+    """How much of the reviewed fraud each action catches; ``scored`` has ``amount``, ``label`` and ``probability``."""
+    fraudulent = F.col("label") == 1
+    by_action = fraud_decisions(scored).groupBy("action").agg(
+        F.count("*").alias("transactions"), F.count_if(fraudulent).alias("frauds"), F.sum(F.when(fraudulent, F.col("amount"))).alias("fraud_amount")
+    )
+    actions = literal_table(scored.sparkSession, ("action",), [("hold",), ("verify",), ("process",)])
+    every = actions.join(by_action, "action", "left").na.fill(0)
+    share = lambda part, whole: F.try_divide(part.cast("double"), whole.cast("double"))
+    return every.select(
+        "action", F.col("transactions").cast("bigint").alias("transactions"), F.col("frauds").cast("bigint").alias("frauds"), F.col("fraud_amount").cast("decimal(28,2)").alias("fraud_amount"),
+        share(F.col("frauds"), F.col("transactions")).alias("precision"),
+        share(F.col("frauds"), F.sum("frauds").over(Window.partitionBy())).alias("detection_rate"),
+    )
+
+
 def account_context(accounts: DataFrame, features: DataFrame, hot_owners: list | None = None) -> DataFrame:
     """Each account's owner and the owner's features (all but ``monetary``).
 

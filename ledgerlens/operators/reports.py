@@ -70,15 +70,13 @@ def daily_report(customers: DataFrame, accounts: DataFrame, txns: DataFrame, as_
     return row.withColumn("message", message)
 
 
-def fraud_alert_rows(scored: DataFrame, features: DataFrame, threshold: float = 0.5) -> DataFrame:
+def fraud_alert_rows(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     """One alert per transaction at or above ``threshold``, with the owner's context and text.
 
-    ``scored`` holds transaction_id, customer_id, amount, transaction_date and probability;
-    ``features`` the owners' features (tenure, total_balance, recency). Owners missing from
-    the features give null context.
+    ``scored`` holds transaction_id, customer_id, amount, transaction_date and probability, and the
+    owner's tenure, total_balance and recency, null for unknown owners.
     """
-    context = features.select("customer_id", "tenure", "total_balance", "recency")
-    alerts = scored.where(F.col("probability") >= threshold).join(context, "customer_id", "left")
+    alerts = scored.where(F.col("probability") >= threshold)
     message = F.format_string(
         "Fraud alert: transaction %s of customer %s for $%s on %s scored %.2f. "
         "Customer tenure %s years, total balance $%s, last activity %s days ago.",

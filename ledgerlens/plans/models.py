@@ -112,6 +112,19 @@ def fraud_alert_run(spark: SparkSession, data_dir: str, as_of: datetime = REPORT
     return decided.select("transaction_id", "customer_id", "amount", "probability", "risk_level", "action", "alert")
 
 
+def fraud_model_with_transaction_context(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Fit the fraud forest also on the transaction's type and hour, save it and score every reviewed transaction."""
+    t = BankTables(spark, data_dir)
+    rows = ml.fraud_context_rows(t.fraud, write_features(spark, t, as_of))
+    return ml.fit_with_context(rows, model_path(spark, data_dir, "fraud_context"))
+
+
+def fraud_detection_rate(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """How much reviewed fraud each action catches, every transaction judged by a forest that never saw it."""
+    t = BankTables(spark, data_dir)
+    return ml.detection_rates(ml.cross_fitted(ml.fraud_training_rows(t.fraud, write_features(spark, t, as_of))))
+
+
 def flag_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
     """The -1/1 fraud flag: amounts outside interquartile fences of their transaction type."""
     txns = BankTables(spark, data_dir).txns
@@ -162,11 +175,13 @@ def fraud_alerts_for_scores(
 
     t = BankTables(spark, data_dir)
     tx = one_row_per_transaction(t.txns, ("account_id", "amount", "transaction_date"))
-    owners = t.accounts.where(F.col("account_id").isNotNull()).select("account_id", "customer_id")
+    # Owners' features meet the accounts first, so transactions need no join by customer.
+    context = ml.account_context(t.accounts, write_features(spark, t, as_of), hot_keys(t.accounts, "customer_id"))
+    owners = context.select("account_id", "customer_id", "tenure", "total_balance", "recency")
     scored = scores.select("transaction_id", "probability").join(tx, "transaction_id")
     hot = hot_keys(t.txns, "account_id")
     scored = salted_join(scored, owners, "account_id", spread_by=("transaction_id",), hot=hot)
-    alerts = durable(fraud_alert_rows(scored, write_features(spark, t, as_of)))
+    alerts = durable(fraud_alert_rows(scored))
     append_new(
         alerts.withColumn("alert_date", F.lit(as_of.date())),
         dataset_output_dir(spark, data_dir, "outbox", "fraud_alerts"),

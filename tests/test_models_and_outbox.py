@@ -10,11 +10,13 @@ import numpy as np
 import pyarrow.csv as pacsv
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import models as ml
 from ledgerlens.plans import models, reports, segments
 from ledgerlens.session import dataset_output_dir
+from ledgerlens.operators.features import FEATURES
 from ledgerlens.sources import BANK_TABLES, BankTables, read_table
 from ledgerlens.sources import loader
 from tests.conftest import data_dir
@@ -182,3 +184,51 @@ def test_churn_training_covers_the_eligible_customers(spark, duck):
     ).fetchone()[0]
     assert report["train_rows"] + report["test_rows"] == eligible
     assert 0.1 < report["test_rows"] / eligible < 0.3
+
+
+def _area_under_curve(rows: list) -> float:
+    """Chance that a fraudulent row has a higher probability than another one."""
+    ranks = rankdata([r["probability"] for r in rows])
+    frauds = [rank for rank, r in zip(ranks, rows) if r["label"] == 1]
+    others = len(rows) - len(frauds)
+    return (sum(frauds) - len(frauds) * (len(frauds) + 1) / 2) / (len(frauds) * others)
+
+
+def rankdata(values: list[float]) -> list[float]:
+    """Ranks from 1, the mean rank for ties."""
+    places: dict[float, list[int]] = {}
+    for rank, value in enumerate(sorted(values), 1):
+        places.setdefault(value, []).append(rank)
+    return [sum(places[v]) / len(places[v]) for v in values]
+
+
+def test_fraud_model_uses_type_and_hour(spark):
+    scale = data_dir("sf0.01")
+    rows = models.fraud_model_with_transaction_context(spark, scale).collect()
+    reviewed = BankTables(spark, scale).fraud.where("fraud is not null").select("transaction_id").distinct().count()
+    assert len(rows) == len({r["transaction_id"] for r in rows}) == reviewed
+    held = [r for r in rows if r["held_out"]]
+    assert 0.15 < len(held) / len(rows) < 0.25 and _area_under_curve(held) > 0.6
+    assert all(0 <= r["probability"] <= 1 for r in rows)
+    assert all(r["transaction_type"] in (None, "payment", "deposit", "withdrawal", "transfer") for r in rows)
+    mean = lambda chosen: sum(chosen) / len(chosen)
+    known = [r for r in rows if r["hour"] is not None]
+    assert mean([r["probability"] for r in known if r["hour"] < 5]) > mean([r["probability"] for r in known if r["hour"] >= 5])
+    # The saved model scores a type that it never saw.
+    saved = PipelineModel.load(models.model_path(spark, scale, "fraud_context"))
+    new = {"transaction_type": "barter", "hour": None} | {f: 1.0 for f in FEATURES}
+    schema = "transaction_type string, hour int, " + ", ".join(f"{f} double" for f in FEATURES)
+    assert saved.transform(spark.createDataFrame([tuple(new.values())], schema)).count() == 1
+
+
+def test_detection_rate_counts_every_reviewed_transaction(spark):
+    scale = data_dir("sf0.01")
+    found = {r["action"]: r for r in models.fraud_detection_rate(spark, scale).collect()}
+    assert found.keys() == {"hold", "verify", "process"}
+    reviewed = BankTables(spark, scale).fraud.where("fraud is not null").dropDuplicates(["transaction_id"])
+    total, frauds, amount = reviewed.selectExpr("count(*)", "count_if(fraud = -1)", "sum(if(fraud = -1, amount, 0))").first()
+    assert (sum(r["transactions"] for r in found.values()), sum(r["frauds"] for r in found.values())) == (total, frauds)
+    assert sum(r["fraud_amount"] for r in found.values()) == amount
+    assert abs(sum(r["detection_rate"] for r in found.values()) - 1) < 1e-9
+    for r in found.values():
+        assert r["precision"] == (r["frauds"] / r["transactions"] if r["transactions"] else None)
