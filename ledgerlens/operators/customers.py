@@ -8,7 +8,7 @@ groups by customer.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -262,3 +262,29 @@ def churn_band_transitions(
         )
         .agg(F.count("*").alias("customers"))
     )
+
+
+def cohort_retention(customers: DataFrame, accounts: DataFrame, txns: DataFrame, first: date, last: date) -> DataFrame:
+    """Share of each join month's customers who transact in each later month from ``first`` to ``last``.
+
+    The feed is reduced to the months in which each account was active before it meets the accounts,
+    so a heavy account brings one row a month. Months without activity are kept with 0.
+    """
+    month = lambda c: F.trunc(c, "month")
+    joined = customers.select("customer_id", month(parse_join_date("join_date")).alias("cohort")).dropna().distinct()
+    owners = accounts.select("account_id", "customer_id").dropna().distinct().join(joined, "customer_id")
+    dated = txns.where((F.col("transaction_date") >= F.lit(first)) & (F.col("transaction_date") < F.add_months(F.lit(last), 1)))
+    active = (
+        dated.select("account_id", month("transaction_date").alias("activity_month")).distinct()
+        .join(owners, "account_id").where("activity_month >= cohort")
+        .select("cohort", "activity_month", "customer_id").distinct()
+        .groupBy("cohort", "activity_month").agg(F.count("*").alias("active"))
+    )
+    sizes = joined.groupBy("cohort").agg(F.count("*").alias("customers")).where(F.col("cohort") <= F.lit(last))
+    months = F.sequence(F.greatest("cohort", F.lit(first)), F.lit(last), F.expr("interval 1 month"))
+    grid = sizes.select("cohort", "customers", F.explode(months).alias("activity_month"))
+    counted = F.coalesce("active", F.lit(0))
+    return grid.join(active, ["cohort", "activity_month"], "left").select(
+        "cohort", "activity_month", F.months_between("activity_month", "cohort").cast("int").alias("months_since_join"),
+        "customers", counted.alias("active"), (counted / F.col("customers")).alias("retention"),
+    )

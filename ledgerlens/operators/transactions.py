@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import exact_mean, month_name, ts_lit
@@ -59,9 +59,9 @@ def transactions_by_month(txns: DataFrame, year: int) -> DataFrame:
     monthly = rows.groupBy(F.month("transaction_date").alias("month")).agg(
         F.count("*").alias("transactions")
     )
-    total = rows.agg(F.count("*").alias("year_total"))
+    # At most twelve rows are left to sum up, so the feed is read once.
     return (
-        monthly.crossJoin(F.broadcast(total))
+        monthly.withColumn("year_total", F.sum("transactions").over(Window.partitionBy()))
         .select(
             F.col("month").cast("int"),
             month_name(F.make_date(F.lit(year), F.col("month"), F.lit(1))).alias("month_name"),
@@ -77,8 +77,7 @@ def transactions_by_day(txns: DataFrame, year: int, month: int) -> DataFrame:
     end = datetime(year + (month == 12), month % 12 + 1, 1)
     rows = _in_period(txns, datetime(year, month, 1), end)
     daily = rows.groupBy(F.dayofmonth("transaction_date").alias("day")).agg(F.count("*").alias("transactions"))
-    total = rows.agg(F.count("*").alias("month_total"))
-    return daily.crossJoin(F.broadcast(total)).select(F.col("day").cast("int"), "transactions", "month_total")
+    return daily.select(F.col("day").cast("int"), "transactions", F.sum("transactions").over(Window.partitionBy()).alias("month_total"))
 
 
 def transaction_heatmap(txns: DataFrame, year: int) -> DataFrame:

@@ -6,7 +6,7 @@ The ``*_SQL`` constants state the same results in plain SQL over views named aft
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -182,3 +182,20 @@ SELECT CASE WHEN then_t IS NULL THEN 'Very High Risk' WHEN then_t < TIMESTAMP '2
             WHEN now_t < TIMESTAMP '2024-04-01' THEN 'Medium Risk' ELSE 'Low Risk' END AS to_band,
        count(*)::BIGINT AS customers
 FROM c GROUP BY 1, 2"""
+
+
+def cohort_retention(spark: SparkSession, data_dir: str, first: date = date(2021, 1, 1), last: date = date(2024, 6, 1)) -> DataFrame:
+    t = BankTables(spark, data_dir)
+    return ops.cohort_retention(t.customers, t.accounts, t.txns, first, last)
+
+
+COHORT_RETENTION_SQL = """WITH
+  j AS (SELECT DISTINCT customer_id, date_trunc('month', coalesce(try_strptime(trim(join_date), '%Y-%m-%d %H:%M:%S'),
+          try_strptime(trim(join_date), '%Y-%m-%d')))::DATE AS cohort FROM bank_customers),
+  s AS (SELECT cohort, count(*) AS customers FROM j WHERE cohort IS NOT NULL GROUP BY 1),
+  m AS (SELECT unnest(generate_series(DATE '2021-01-01', DATE '2024-06-01', INTERVAL 1 MONTH))::DATE AS month),
+  a AS (SELECT j.cohort, date_trunc('month', x.transaction_date)::DATE AS month, count(DISTINCT j.customer_id) AS active
+        FROM txns x JOIN accounts c ON x.account_id = c.account_id JOIN j ON c.customer_id = j.customer_id GROUP BY 1, 2)
+SELECT s.cohort, m.month, datediff('month', s.cohort, m.month)::INTEGER, s.customers::BIGINT, coalesce(a.active, 0)::BIGINT,
+  coalesce(a.active, 0)::DOUBLE / s.customers
+FROM s JOIN m ON m.month >= s.cohort LEFT JOIN a ON a.cohort = s.cohort AND a.month = m.month"""

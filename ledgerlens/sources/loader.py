@@ -32,27 +32,39 @@ CONVERSIONS: dict[str, tuple[str, Callable[[Column], Column]]] = {
 }
 
 
+#: Rows that one task reads from a database, about.
+ROWS_PER_SLICE = 1_000_000
+
+
+def key_slices(low: int, high: int, rows: int) -> dict[str, str]:
+    """Reader options that cut the key range ``low`` to ``high`` into even slices of some ``ROWS_PER_SLICE`` rows."""
+    slices = min(-(-rows // ROWS_PER_SLICE), high - low + 1)
+    # The upper bound is exclusive: with the highest key itself the last slice would be larger.
+    return {"lowerBound": str(low), "upperBound": str(high + 1), "numPartitions": str(slices)}
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
     table: str,
     properties: dict[str, str] | None = None,
-    partition_column: str | None = None,
-    bounds: tuple[int, int] | None = None,
-    partitions: int = 64,
+    key: str | None = None,
+    load: Callable[[dict[str, str]], DataFrame] | None = None,
 ) -> DataFrame:
-    """A table from a database, read in parallel slices of ``partition_column`` when given."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column and bounds:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", bounds[0])
-            .option("upperBound", bounds[1])
-            .option("numPartitions", partitions)
-        )
-    return reader.load()
+    """A table from a database, a large one by many tasks in slices of its integer ``key``.
+
+    The key of a bank table is its first column. One query asks for the key's range and the number
+    of rows; rows without a key come with the first slice. ``load`` reads a relation by its options.
+    """
+    load = load or (lambda options: spark.read.format("jdbc").options(**options).load())
+    options = {**(properties or {}), "url": url, "dbtable": table}
+    key = key or (SCHEMAS[table].fields[0].name if table in SCHEMAS else None)
+    if key:
+        asked = f"(SELECT min({key}) AS low, max({key}) AS high, count(*) AS row_count FROM {table}) key_range"
+        low, high, rows = load({**options, "dbtable": asked}).first()
+        if rows > ROWS_PER_SLICE and low is not None:
+            options |= {"partitionColumn": key, **key_slices(int(low), int(high), int(rows))}
+    return load(options)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:

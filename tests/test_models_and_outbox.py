@@ -19,6 +19,7 @@ from ledgerlens.session import dataset_output_dir
 from ledgerlens.operators.features import FEATURES
 from ledgerlens.sources import BANK_TABLES, BankTables, read_table
 from ledgerlens.sources import loader
+from ledgerlens.sources.outbox import _same_parts, append_new
 from tests.conftest import data_dir
 
 AS_OF = datetime(2024, 7, 1)
@@ -232,3 +233,32 @@ def test_detection_rate_counts_every_reviewed_transaction(spark):
     assert abs(sum(r["detection_rate"] for r in found.values()) - 1) < 1e-9
     for r in found.values():
         assert r["precision"] == (r["frauds"] / r["transactions"] if r["transactions"] else None)
+
+
+def test_database_tables_are_read_in_even_slices(spark):
+    asked = []
+
+    def load(options):
+        """Stands for a database, which can't run here: answers the range query and keeps what was asked."""
+        asked.append(options)
+        return spark.range(1).selectExpr("decimal(11) low", "decimal(4000010) high", "4000000L row_count")
+
+    loader.read_jdbc(spark, "jdbc:made-up://bank", "accounts", {"user": "someone"}, load=load)
+    assert "min(account_id)" in asked[0]["dbtable"] and asked[1]["dbtable"] == "accounts"
+    options = asked[1]
+    low, high, slices = (int(options[k]) for k in ("lowerBound", "upperBound", "numPartitions"))
+    assert (options["partitionColumn"], options["user"], slices, (high - low) / slices) == ("account_id", "someone", 4, 1_000_000)
+    assert loader.key_slices(1, 3, 10**9)["numPartitions"] == "3"
+
+
+def test_small_appends_read_few_parts_of_the_outbox(spark, tmp_path):
+    path = str(tmp_path / "outbox")
+    rows = lambda ids: spark.createDataFrame([(i, "2024-07-01") for i in ids], "id bigint, day string")
+    assert append_new(rows(range(500)), path, "id", "day") == 500
+    assert append_new(rows([3, 3, 499, 500]), path, "id", "day") == 1
+    parted = spark.createDataFrame([(5,)], "key_part int")
+    compared = _same_parts(spark.read.parquet(path), parted)
+    assert 0 < compared.count() < 30
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "key_part" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == list(range(501))
