@@ -149,6 +149,28 @@ def column_catalog(tables: dict[str, DataFrame]) -> DataFrame:
     return literal_table(spark, ("spec_table", "table", "column", "key", "is_date", "is_number"), rows)
 
 
+def resolve_chart_specs(specs: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
+    """The table and columns that answer each of ``specs``, with a fallback for every name that means nothing.
+
+    ``columns`` has the column names of each table. An unknown table becomes the fraud export, an
+    unknown x the table's first column, an unknown or missing y a plain count. ``x_found`` and
+    ``y_found`` tell where a name was understood; counting needs no column, so it always is. Every spec
+    gives one row. The names are as few as the schemas have, so they are part of the plan.
+    """
+    tables = {alias: table for alias, table in SPEC_TABLES.items() if table in columns}
+    lookup = lambda pairs: F.create_map(*[F.lit(v) for pair in pairs for v in pair])
+    named = lookup((f"{table}.{_normal(c)}", c) for table, names in columns.items() for c in names)
+    table = F.coalesce(F.try_element_at(lookup(tables.items()), F.col("dataframe")), F.lit(SPEC_TABLES["fraud_df"]))
+    meant = lambda name: F.try_element_at(named, F.concat("table_name", F.lit("."), _normal_col(F.col(name))))
+    first = F.try_element_at(lookup((t, names[0]) for t, names in columns.items()), F.col("table_name"))
+    counted = F.col("y").isNull() | (F.lower("y") == "count")
+    return specs.withColumn("table_name", table).select(
+        "conv_id", "turn", "chart_type", "table_name",
+        F.coalesce(meant("x"), first).alias("x_column"), meant("x").isNotNull().alias("x_found"),
+        F.coalesce(meant("y"), F.lit("count")).alias("y_column"), (counted | meant("y").isNotNull()).alias("y_found"),
+    )
+
+
 def chart_id() -> Column:
     """Identifier of a distinct chart: table, x column, per-day flag and measure column."""
     named = F.concat_ws(

@@ -8,7 +8,7 @@ from ledgerlens.operators import adhoc as ad
 from ledgerlens.operators import messages as msg
 from ledgerlens.plans import adhoc
 from ledgerlens.session import dataset_output_dir
-from ledgerlens.sources import read_table
+from ledgerlens.sources import SCHEMAS, read_table
 from tests.conftest import data_dir
 
 
@@ -70,3 +70,20 @@ def test_chart_answers_equal_the_ad_hoc_aggregates(spark):
             assert set(got) == set(want)
             for k, (_, c, s) in got.items():
                 assert c == want[k][0] and abs(s - want[k][1]) <= 1e-6 * max(1.0, abs(s))
+
+
+def test_every_spec_gets_a_table_and_columns(spark):
+    # Made-up specs: right names in other spellings, unknown and missing ones.
+    specs = [
+        (1, 1, "bar", "loans", "LoanType", "loan_amount"), (2, 1, "pie", "nowhere", "Amount", None), (3, 1, "line", None, None, "COUNT"),
+        (4, 1, "bar", "customers", "Qqq", "Qqq"), (5, 1, "bar", "calls", "", ""),
+    ]
+    table = spark.createDataFrame(specs, "conv_id bigint, turn int, chart_type string, dataframe string, x string, y string")
+    found = {r["conv_id"]: tuple(r)[3:] for r in msg.resolve_chart_specs(table, {name: schema.names for name, schema in SCHEMAS.items()}).collect()}
+    assert found == {
+        1: ("loans", "loan_type", True, "loan_amount", True),
+        2: ("fraud_txns", "amount", True, "count", True),
+        3: ("fraud_txns", "transaction_id", False, "count", True),
+        4: ("bank_customers", "customer_id", False, "count", False),
+        5: ("support_calls", "call_id", False, "count", False),
+    }
