@@ -71,7 +71,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
+        return durable(rows.repartition(cores))
     return rows
 
 
