@@ -96,42 +96,54 @@ def token_pieces(docs: DataFrame, ranks_path: str, end_id: int, capacity: int =
     return docs.select("item", "text").mapInArrow(run, "item bigint, start bigint, length bigint, ids binary, item_tokens bigint")
 
 
-def _best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
-    """The most valuable multiset of ``sizes`` that fits in ``room`` (unbounded knapsack)."""
-    worth, last = np.zeros(room + 1), np.full(room + 1, -1)
-    for space in range(1, room + 1):
-        fits = np.searchsorted(sizes, space, "right")
-        worth[space] = worth[space - 1]
-        if fits:
-            gains = worth[space - sizes[:fits]] + values[:fits]
-            best = int(gains.argmax())
-            if gains[best] > worth[space] + 1e-12:
-                worth[space], last[space] = gains[best], best
-    pattern, space = np.zeros(len(sizes)), room
-    while space > 0:
-        if last[space] < 0:
-            space -= 1
-        else:
-            pattern[last[space]] += 1
-            space -= sizes[last[space]]
-    return worth[room], pattern
-
-
-def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int, gap: float = 1e-3) -> list[tuple[np.ndarray, int]]:
+def _best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> np.ndarray:
+    """The most valuable multiset of ``sizes`` that fits in ``room`` (unbounded knapsack), as a count of each."""
+    useful = np.flatnonzero(values > 1e-9)
+    worth, pattern, space = np.zeros(room + 1), np.zeros(len(sizes)), room
+    for value, size in zip(values[useful].tolist(), sizes[useful].tolist()):
+        while size <= room:  # 1, 2, 4, ... of a size make up any number of it
+            np.maximum(worth[size:], worth[:-size] + value, out=worth[size:])
+            value, size = 2 * value, 2 * size
+    values, sizes = values[useful], sizes[useful]
+    while fits := int(np.searchsorted(sizes, space, "right")):
+        gains = worth[space - sizes[:fits]] + values[:fits]
+        best = int(gains.argmax())
+        pattern[useful[best]] += 1
+        space -= int(sizes[best])
+    return pattern
+
+
+def length_classes(lengths: np.ndarray, counts: np.ndarray, classes: int) -> np.ndarray:
+    """For each of the ascending ``lengths``, the length it is planned as: the largest of its class.
+
+    Up to ``classes`` lengths are planned as they are. Of more, frequent ones get narrow classes:
+    each class holds about the same sum of square roots of counts, which keeps rounding low.
+    """
+    if len(lengths) <= classes:
+        return lengths
+    weight = np.cumsum(np.sqrt(counts))
+    label = np.minimum(classes - 1, (weight - np.sqrt(counts) / 2) * classes / weight[-1]).astype(np.int64)
+    return lengths[np.searchsorted(label, label, "right") - 1]
+
+
+def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int, gap: float = 5e-3) -> list[tuple[np.ndarray, int]]:
     """Patterns (count of each size, times used) that cover ``demand`` exactly with few bins of ``room``.
 
     ``sizes`` ascend and are at most ``room``. The linear program starts from bins of one size
-    each. Its dual prices go into a knapsack, whose best pattern enters the basis until none
-    would save more than a share ``gap`` of the bins. Whole multiples of the patterns are kept, and
-    the few items left over are placed largest first.
+    each. Its dual prices go into a knapsack, whose best pattern enters the basis. The worth of that
+    pattern also bounds how few bins any plan needs; rounds end within a share ``gap`` of the best
+    bound, or after 40 for each size, since every basis is a valid plan. Whole multiples of the
+    patterns are kept, and the few items left over are placed largest first.
     """
     n = len(sizes)
     fit = room // sizes
     basis, inverse = np.diag(fit.astype(float)), np.diag(1.0 / fit)
-    amount = inverse @ demand
-    while n:
-        worth, pattern = _best_pattern(inverse.sum(axis=0), sizes, room)
-        if worth <= 1 + gap:
+    amount, bound = inverse @ demand, 0.0
+    for _ in range(40 * n):
+        prices = inverse.sum(axis=0)
+        pattern = _best_pattern(prices, sizes, room)
+        bound = max(bound, amount.sum() / max(1.0, prices @ pattern))
+        if amount.sum() <= (1 + gap) * bound:
             break
         change = inverse @ pattern
         can = change > 1e-9
@@ -162,33 +174,39 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, room: int, gap: floa
     return patterns
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, classes: int = 256) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, classes: int = 128) -> DataFrame:
     """Give each piece (``item``, ``start``, ``length`` from 1 to ``capacity``) a ``sequence`` and an ``offset`` in it.
 
-    No sequence holds more than ``capacity`` ids and offsets leave no gap. Lengths are rounded up
-    to one of ``classes`` steps for the plan, so what stays empty is about half a step for each
-    piece. The driver sees the histogram and the patterns, both bounded by ``classes``; pieces are
-    ranked and placed by tasks. Other columns stay. An empty table gives an empty result.
+    No sequence holds more than ``capacity`` ids and offsets leave no gap. The plan knows up to
+    ``classes`` lengths as they are; with more, some are rounded up to the next, which leaves a little
+    empty. The driver sees the histogram and the patterns, bounded by ``capacity`` and ``classes``;
+    pieces are ranked and placed by tasks. Other columns stay, but for any named ``sequence`` or
+    ``offset``, which are replaced. An empty table gives an empty result.
     """
-    step = -(-capacity // classes)
-    sized = written(pieces.withColumn("_class", F.ceil(F.col("length") / step).cast("int")), "pieces")
-    demand = {r["_class"]: r["n"] for r in sized.groupBy("_class").agg(F.count(F.lit(1)).alias("n")).collect()}
-    sizes = np.array(sorted(demand), np.int64)
-    places, sequence = [], 0
-    used = dict.fromkeys(demand, 0)
-    if demand:
-        for pattern, times in cutting_patterns(sizes, np.array([demand[s] for s in sizes.tolist()], np.int64), capacity // step):
-            for size, many in zip(sizes.tolist(), pattern.tolist()):
-                if many:
-                    places.append((size, used[size], used[size] + many * times, sequence, times))
-                    used[size] += many * times
-            sequence += times
-    plan = pieces.sparkSession.createDataFrame(places, "_class int, _from bigint, _to bigint, _sequence bigint, _times bigint")
-    ranked = gapless_rank(sized, "_class", [F.col("item"), F.col("start")], ["item", "start"], sum(demand.values()), rank="_rank")
+    keep = [c for c in pieces.columns if c not in ("sequence", "offset")]
+    pieces = written(pieces.select(*[F.col(f"`{c}`") for c in keep]), "pieces")
+    found = sorted((r["length"], r["n"]) for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect())
+    lengths, counts = np.array(found, np.int64).reshape(-1, 2).T
+    planned = length_classes(lengths, counts, classes)
+    sizes, own = np.unique(planned, return_inverse=True)
+    demand = np.bincount(own, counts, len(sizes)).astype(np.int64)
+    places, sequence, used = [], 0, np.zeros(len(sizes), np.int64)
+    for pattern, times in cutting_patterns(sizes, demand, capacity):
+        for i in np.flatnonzero(pattern).tolist():
+            many = int(pattern[i]) * times
+            places.append((int(sizes[i]), int(used[i]), int(used[i]) + many, sequence, times))
+            used[i] += many
+        sequence += times
+    spark = pieces.sparkSession
+    plan = spark.createDataFrame(places, "_class bigint, _from bigint, _to bigint, _sequence bigint, _times bigint")
+    rounded = spark.createDataFrame(list(zip(lengths.tolist(), planned.tolist())), "length bigint, _class bigint")
+    sized = pieces.join(F.broadcast(rounded), "length")
+    ranked = gapless_rank(sized, "_class", [F.col("item"), F.col("start")], ["item", "start"], int(counts.sum()), rank="_rank")
     placed = ranked.join(F.broadcast(plan), "_class").where("_rank >= _from and _rank < _to")
     placed = placed.withColumn("sequence", F.col("_sequence") + (F.col("_rank") - F.col("_from")) % F.col("_times"))
     before = Window.partitionBy("sequence").orderBy(F.desc("length"), "item", "start", "_rank").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).select(*pieces.columns, "sequence", "offset")
+    placed = placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
+    return placed.select(*[F.col(f"`{c}`") for c in keep], "sequence", "offset")
 
 
 def ranks_file(folder: str | None = None) -> str:

@@ -112,6 +112,42 @@ def test_license_phrases_and_labels(docs, nothing):
     assert scan_licenses(nothing).count() == 0
 
 
+#: Notices as projects write them, and the label each must get.
+NOTICES = {
+    "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+    "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License": "cc-by-nc-sa",
+    "Licensed to the Apache Software Foundation (ASF) under one or more\n * contributor license agreements.": "apache-2.0",
+    "Redistributions of source code must retain the above copyright notice": "bsd-2-clause",
+    "# SPDX-License-Identifier: Ruby": "ruby",
+    "It is distributed under the Artistic License.": "artistic",
+    "This library is free software; you can redistribute it and/or modify it under the same terms as Perl itself.": "perl",
+    "See https://creativecommons.org/licenses/by-sa/4.0/ for details": "cc-by-sa",
+    "No part of this book may be reproduced in any form.": "proprietary",
+    "The Software shall be used for Good, not Evil.": "json",
+    "Distributed under the Boost Software License, Version 1.0.": "bsl-1.0",
+}
+#: Prose that uses the same words without licensing anything.
+PROSE = [
+    "Ruby license plates are rare", "this book may be reproduced freely", "The show was covered under the artistic direction of a friend",
+    "She drew it in the public domain debate", "He got his driving license. PHP came later.", "an elastic license to improvise",
+    "The open software license fee was high", "Vim license keys do not exist",
+]
+
+
+def test_license_notices_and_plain_prose(spark):
+    texts = [*NOTICES, *PROSE]
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "item bigint, text string")).collect()
+    found = {texts[r["item"]]: {d["label"] for d in r["found"]} for r in rows}
+    assert {t: found[t] for t in PROSE} == {t: set() for t in PROSE}
+    assert [t for t, label in NOTICES.items() if label not in found[t]] == []
+
+
+def test_license_rules_match_their_own_keyword():
+    # A rule whose pattern can match without its keyword would be skipped by the prefilter.
+    for rule in license_rules():
+        assert rule.keyword in re.sub(r"\[(.)[^\]]*\]", r"\1", rule.pattern), rule
+
+
 def test_license_headings_keep_their_version():
     rules = [(i, r, re.compile(f" {r.pattern} ")) for i, r in enumerate(license_rules())]
     labels = lambda text: {r.label for _, _, r in detect(text.encode().split(), rules) if not r.always}
@@ -212,6 +248,22 @@ def test_copies_meet_when_no_place_is_free(spark):
     assert np.bincount([r["shard"] for r in placed], minlength=4).max() <= 66
 
 
+def test_label_propagation_gathers_copies(spark):
+    # As in a corpus: a quarter of the rows have copies, in groups of two to forty.
+    hubs = [h for h in range(100) for _ in range(2 + h % 39)]
+    links = spark.createDataFrame(list(enumerate(hubs)), "item bigint, hub bigint")
+    progress: list[int] = []
+    placed = propagate_shards(links, [4 * len(hubs) // 24] * 24, progress).collect()
+    assert progress[0] > 500 and progress[-1] == 0 and len(progress) > 1
+    assert split_hubs(placed) == 0 and len(placed) == len(hubs)
+
+
+def test_shards_replace_columns_of_the_same_name(spark):
+    table = spark.createDataFrame([(i, i // 2, "mine", 7.5) for i in range(40)], "item bigint, hub bigint, shard string, `a.b` double")
+    found = balanced_shards(table, 4)
+    assert sorted(found.columns) == ["a.b", "hub", "item", "shard", "slot"] and {r["shard"] for r in found.collect()} == {0, 1, 2, 3}
+
+
 def test_exchanges_use_places_that_others_vacate():
     wishes = np.array([[0, 5, 0], [0, 0, 4], [3, 0, 0]])
     assert exchanges(wishes, np.zeros(3, int)).tolist() == [[0, 3, 0], [0, 0, 3], [3, 0, 0]]
@@ -291,6 +343,17 @@ def test_added_tokens_keep_their_ids(spark):
     assert found == {i: [*coder.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("kind", ["short", "mixed"])
+def test_pieces_leave_little_room(spark, kind):
+    lengths = [9] * 20_000 if kind == "short" else np.random.default_rng(5).integers(1, 900, 20_000).tolist()
+    table = spark.createDataFrame([(i, 0, n, "mine") for i, n in enumerate(lengths)], "item bigint, start bigint, length bigint, sequence string")
+    packed = pack(table)
+    assert packed.columns == ["item", "start", "length", "sequence", "offset"]
+    used = packed.groupBy("sequence").agg({"length": "sum", "offset": "max"}).collect()
+    assert sum(r["sum(length)"] for r in used) == sum(lengths) and max(r["sum(length)"] for r in used) <= 2048
+    assert sum(lengths) > 0.95 * 2048 * len(used)
+
+
 def test_cutting_patterns_come_near_the_bound():
     sizes, demand = np.array([3, 5, 8, 13, 21, 34]), np.array([900, 700, 800, 400, 500, 300])
     patterns = cutting_patterns(sizes, demand, 40)
