@@ -32,19 +32,33 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that at least three of them hold; the largest ``doc_id`` keeps a line."""
     texts = _texts(docs)
     index = build_index(texts)
-    return drop_repeated_lines(docs, index, index.references, item="doc_id").select(*[F.col(f"`{c}`") for c in docs.columns])
+    # The other columns travel as one, so none is taken for a count of lines.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    cleaned = drop_repeated_lines(docs.select("doc_id", "text", row), index, index.references, item="doc_id")
+    return cleaned.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest ``doc_id``, of each group of near copies. Rows without a ``doc_id`` stay."""
+    """One document, the one with the smallest ``doc_id``, of each group of near copies.
+
+    Rows without a ``doc_id`` stay. Rows that repeat a ``doc_id`` are one document to the comparison and stay or go together.
+    """
     copies = near_duplicate_groups(_texts(docs)).where("item != group").select(F.col("item").alias("doc_id"))
     return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens."""
-    pieces = token_pieces(_texts(docs), ranks_file(), queries.END_ID).select("item", "start", "length", "item_tokens")
-    return pack(pieces).withColumnsRenamed({"item": "doc_id", "item_tokens": "doc_tokens", "sequence": "sequence_id"})
+    """The token ids of each piece of each document, and where it lies in sequences of 2,048 tokens.
+
+    ``ids`` are 32-bit little-endian; the pieces of a ``sequence_id``, joined by ``offset``, are the sequence.
+    """
+    pieces = token_pieces(_texts(docs), ranks_file(), queries.END_ID).withColumn("piece", F.monotonically_increasing_id())
+    pieces = written(pieces, "token-pieces")
+    # Places are found without the ids, which are moved once, at the end.
+    placed = pack(pieces.drop("ids")).join(pieces.select("piece", "ids"), "piece")
+    return placed.select(
+        F.col("item").alias("doc_id"), "start", "length", F.col("item_tokens").alias("doc_tokens"), F.col("sequence").alias("sequence_id"), "offset", "ids"
+    )
 
 
 STAGES = [
