@@ -53,6 +53,11 @@ def whole_days(earlier: Column, later: Column) -> Column:
     return F.timestamp_diff("DAY", earlier, later).cast("bigint")
 
 
+def years(earlier: Column, later: Column) -> Column:
+    """Elapsed time from ``earlier`` to ``later`` in years of 365.25 days, with fractions of a day."""
+    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(86_400_000_000.0) / 365.25
+
+
 def customer_features(
     customers: DataFrame,
     accounts: DataFrame,
@@ -79,9 +84,9 @@ def customer_features(
         )
     )
 
-    dated = one_row_per_transaction(
-        txns.where(F.col("account_id").isNotNull() & (F.col("transaction_date") <= t)),
-        ("account_id", "transaction_date", "amount"),
+    # Copies are merged first: one without an account or date may be the only one with the amount.
+    dated = one_row_per_transaction(txns, ("account_id", "transaction_date", "amount")).where(
+        F.col("account_id").isNotNull() & (F.col("transaction_date") <= t)
     )
     per_account = dated.groupBy("account_id").agg(
         F.max("transaction_date").alias("last_tx"),
@@ -127,7 +132,7 @@ def customer_features(
     d = NO_ROW_DEFAULTS
     return base.select(
         "customer_id",
-        F.coalesce(whole_days(F.col("joined_at"), t) / 365.25, F.lit(d["tenure"])).cast("double").alias("tenure"),
+        F.coalesce(years(F.col("joined_at"), t), F.lit(d["tenure"])).alias("tenure"),
         F.coalesce(F.col("total_balance"), F.lit(d["total_balance"])).alias("total_balance"),
         F.coalesce(F.col("number_of_accounts"), F.lit(d["number_of_accounts"])).cast("bigint").alias("number_of_accounts"),
         F.coalesce(whole_days(F.col("last_tx"), t), whole_days(F.col("joined_at"), t), F.lit(d["recency"]))

@@ -8,7 +8,7 @@ map-only stage after the feature joins.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import literal_table, parse_join_date, shift_months, ts_lit
+from ledgerlens.functions.columns import date_lit, literal_table, parse_join_date, shift_months, ts_lit
 from ledgerlens.operators.features import FEATURES, NO_ROW_DEFAULTS
 from ledgerlens.operators.relational import hot_keys, salted_join
 from ledgerlens.operators.transactions import one_row_per_transaction
@@ -137,8 +137,7 @@ def churn_training_rows(
         .withColumn("active", F.lit(True))
     )
     return (
-        eligible.select("customer_id")
-        .join(features_at_cutoff, "customer_id")
+        features_at_cutoff.join(eligible, "customer_id", "left_semi")
         .join(active, "customer_id", "left")
         .withColumn("label", F.when(F.col("active"), F.lit(0)).otherwise(F.lit(1)))
         .drop("active")
@@ -266,3 +265,109 @@ def transactions_to_score(txns: DataFrame, accounts: DataFrame, features: DataFr
         *[F.coalesce(F.col(f), F.lit(NO_ROW_DEFAULTS[f])).alias(f) for f in FEATURES if f != "monetary"],
         F.coalesce(F.col("amount").cast("double"), F.lit(0.0)).alias("monetary"),
     )
+
+
+def fit_and_predict(train: DataFrame, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Fit a forest on ``train`` and return ``rows`` with ``keep``, ``label`` and ``probability``.
+
+    If ``train`` has one outcome only, there is nothing to tell apart and every row gets that outcome.
+    """
+    outcomes = [r["label"] for r in train.select("label").distinct().collect()]
+    if len(outcomes) < 2:
+        return rows.select(*keep, "label", F.lit(float(outcomes[0]) if outcomes else 0.0).alias("probability"))
+    model = forest_pipeline().fit(spread(train.withColumn("label", F.col("label").cast("double"))))
+    return model.transform(rows).select(*keep, "label", vector_to_array("probability")[1].alias("probability"))
+
+
+def ranking_quality(scored: DataFrame) -> float | None:
+    """Area under the ROC curve of ``probability`` against ``label``; None if all outcomes are equal."""
+    lowest, highest = scored.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return None
+    numbers = scored.select(F.col("label").cast("double").alias("label"), F.col("probability").cast("double").alias("probability"))
+    return float(BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability").evaluate(numbers))
+
+
+def backtest_report(predicted: DataFrame, cutoffs: list[date]) -> DataFrame:
+    """One row per cutoff: customers, how many churned, how many were warned of and rightly so, and the AUC."""
+    churned, warned = F.col("label") == 1, F.col("probability") >= CHURN_BANDS[-1][0]
+    counts = predicted.groupBy("cutoff").agg(
+        F.count("*").alias("customers"), F.count_if(churned).alias("churned"),
+        F.count_if(warned).alias("high_risk"), F.count_if(warned & churned).alias("high_risk_churned"),
+    )
+    quality = [(c, ranking_quality(predicted.where(F.col("cutoff") == date_lit(c)))) for c in cutoffs]
+    every = literal_table(predicted.sparkSession, ("cutoff", "auc"), quality)
+    return every.join(counts, "cutoff", "left").na.fill(0, ["customers", "churned", "high_risk", "high_risk_churned"]).select(
+        "cutoff", "customers", "churned", "high_risk", "high_risk_churned", F.col("auc").cast("double").alias("auc")
+    )
+
+
+#: The fraud factors by the names the dashboard shows, and the input that stands for each.
+FACTORS = {
+    "Transaction Time": "hour",
+    "Transaction Amount": "amount",
+    "Transaction Location": "state",
+    "Transaction Frequency": "frequency",
+    "Transaction Type": "transaction_type",
+}
+
+#: Rows that are shuffled together, about; rows fall into such a block at random.
+SHUFFLE_BLOCK = 10_000
+
+
+def fraud_factor_rows(fraud: DataFrame, features: DataFrame) -> DataFrame:
+    """Reviewed transactions, one row each, with the five factors and the label."""
+    columns = ("customer_id", "state", "transaction_date", "transaction_type", "amount", "fraud")
+    reviewed = one_row_per_transaction(fraud, columns).where(F.col("fraud").isNotNull())
+    frequency = features.select("customer_id", "frequency")
+    joined = salted_join(reviewed, frequency, "customer_id", spread_by=("transaction_id",), hot=hot_keys(fraud, "customer_id"))
+    plain = lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")).alias(c)
+    return joined.select(
+        "transaction_id", F.hour("transaction_date").cast("double").alias("hour"), F.col("amount").cast("double").alias("amount"),
+        plain("state"), F.coalesce("frequency", F.lit(0.0)).alias("frequency"), plain("transaction_type"),
+        (F.col("fraud") == -1).cast("double").alias("label"),
+    )
+
+
+def factor_pipeline(seed: int = 42) -> Pipeline:
+    """A forest on the five factors; null numbers count as -1, null and unseen texts have a place of their own."""
+    numbers, texts = ("hour", "amount", "frequency"), ("state", "transaction_type")
+    filled = ", ".join(f"coalesce({c}, -1D) AS _{c}" for c in numbers)
+    return Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
+        StringIndexer(inputCols=list(texts), outputCols=[f"_{c}_index" for c in texts], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"_{c}_index" for c in texts], outputCols=[f"_{c}" for c in texts], dropLast=False),
+        VectorAssembler(inputCols=[f"_{c}" for c in numbers + texts], outputCol="features"),
+        RandomForestClassifier(
+            labelCol="label", featuresCol="features", numTrees=60, maxDepth=8, seed=seed, featureSubsetStrategy="onethird",
+            maxMemoryInMB=1024, cacheNodeIds=True,
+        ),
+    ])
+
+
+def shuffled_factors(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``other``: the factors of another row, drawn so that every row's factors are used once.
+
+    Rows are put into random blocks and there in a random order, and each takes the next one's values.
+    """
+    blocks = -(-rows.count() // SHUFFLE_BLOCK) or 1
+    order = Window.partitionBy("_block").orderBy(F.xxhash64("transaction_id", F.lit(1)), "transaction_id")
+    values = F.struct(*FACTORS.values())
+    placed = rows.withColumn("_block", F.pmod(F.xxhash64("transaction_id", F.lit(2)), F.lit(blocks)))
+    first = F.first(values).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return placed.withColumn("other", F.coalesce(F.lead(values).over(order), first)).drop("_block")
+
+
+def factor_importance(rows: DataFrame) -> DataFrame:
+    """What the ranking of unseen transactions loses when one factor's values are shuffled, per factor."""
+    rows = durable(rows)
+    held_out = transaction_part(5) == 0
+    train, test = rows.where(~held_out), durable(shuffled_factors(rows.where(held_out)))
+    lost = dict.fromkeys(FACTORS, 0.0)
+    if train.select("label").distinct().count() == 2 and test.select("label").distinct().count() == 2:
+        model = factor_pipeline().fit(spread(durable(train)))
+        quality = lambda df: ranking_quality(model.transform(df).select("label", vector_to_array("probability")[1].alias("probability")))
+        whole = quality(test)
+        lost = {name: whole - quality(test.withColumn(c, F.col("other")[c])) for name, c in FACTORS.items()}
+    ranked = sorted(lost, key=lambda name: (-lost[name], name))
+    return literal_table(rows.sparkSession, ("factor", "importance", "rank"), [(n, lost[n], i) for i, n in enumerate(ranked, 1)])

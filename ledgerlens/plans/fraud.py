@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators import cases
 from ledgerlens.operators import fraud as ops
 from ledgerlens.sources import BankTables
 
@@ -112,3 +113,27 @@ FRAUD_RATE_BY_TYPE_SQL = """SELECT transaction_type, count(*)::BIGINT AS reviewe
   count(*) FILTER (WHERE fraud = -1)::BIGINT AS fraud_rows,
   (count(*) FILTER (WHERE fraud = -1))::DOUBLE / count(*) AS fraud_rate
 FROM fraud_txns WHERE transaction_type IS NOT NULL GROUP BY 1"""
+
+
+def fraud_case_files(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """For every transaction found fraudulent, what else happened on its account ``days`` before and after."""
+    t = BankTables(spark, data_dir)
+    return cases.fraud_case_files(t.fraud, t.txns, days)
+
+
+FRAUD_CASE_FILES_SQL = """WITH f AS (SELECT DISTINCT transaction_id FROM fraud_txns WHERE fraud = -1),
+  t AS (SELECT transaction_id, arg_max(account_id, ingested_at) FILTER (WHERE account_id IS NOT NULL) AS account_id,
+          arg_max(transaction_date, ingested_at) FILTER (WHERE transaction_date IS NOT NULL) AS transaction_date,
+          arg_max(amount, ingested_at) FILTER (WHERE amount IS NOT NULL) AS amount,
+          transaction_id IN (SELECT transaction_id FROM f) AS is_fraud FROM txns GROUP BY transaction_id),
+  c AS (SELECT f.transaction_id, t.account_id, t.transaction_date, t.amount FROM f LEFT JOIN t USING (transaction_id)),
+  r AS (SELECT c.transaction_id, o.transaction_date <= c.transaction_date AS earlier, o.amount, o.is_fraud
+        FROM c JOIN t o ON o.account_id = c.account_id AND o.transaction_id <> c.transaction_id
+          AND o.transaction_date BETWEEN c.transaction_date - INTERVAL 7 DAY AND c.transaction_date + INTERVAL 7 DAY)
+SELECT c.*, count(*) FILTER (WHERE earlier)::BIGINT AS transactions_before,
+  coalesce(sum(r.amount) FILTER (WHERE earlier), 0)::DECIMAL(28,2) AS amount_before,
+  count(*) FILTER (WHERE earlier AND is_fraud)::BIGINT AS frauds_before,
+  count(*) FILTER (WHERE NOT earlier)::BIGINT AS transactions_after,
+  coalesce(sum(r.amount) FILTER (WHERE NOT earlier), 0)::DECIMAL(28,2) AS amount_after,
+  count(*) FILTER (WHERE NOT earlier AND is_fraud)::BIGINT AS frauds_after
+FROM c LEFT JOIN r USING (transaction_id) GROUP BY ALL"""

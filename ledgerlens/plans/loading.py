@@ -1,4 +1,4 @@
-"""The typed load job, with the reference SQL for its counts."""
+"""Loading the bank tables and checking the links between them, with reference SQL for the counts."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators.audit import AGREEMENT, LINKS, audit
 from ledgerlens.session import dataset_output_dir
-from ledgerlens.sources import loader
+from ledgerlens.sources import BANK_TABLES, BankTables, loader
 
 #: Session options naming an operational database for accounts, cards, loans and calls.
 JDBC_URL_CONF = "spark.ledgerlens.jdbc.url"
@@ -51,3 +52,30 @@ LOAD_BANK_TABLES_SQL = "\nUNION ALL\n".join([
     _count("chat_messages", "conv_id"),
     _count("geo_states", "state_name"),
 ])
+
+
+def audit_bank_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that break a link between the tables or contradict the feed, by check; they go to a quarantine table."""
+    t = BankTables(spark, data_dir)
+    checks, failing = audit({name: t.table(name) for name in BANK_TABLES})
+    failing.write.mode("overwrite").partitionBy("table", "column").parquet(dataset_output_dir(spark, data_dir, "audit_quarantine"))
+    return checks
+
+
+def _check(table: str, column: str, target: str, fails: str) -> str:
+    return f"""SELECT '{table}' AS "table", '{column}' AS "column", '{target}' AS target, count(*)::BIGINT AS rows,
+  count(*) FILTER (WHERE {column} IS NULL)::BIGINT AS null_rows, count(*) FILTER (WHERE {column} IS NOT NULL AND {fails})::BIGINT AS failed_rows,
+  count(DISTINCT {column}) FILTER (WHERE {fails})::BIGINT AS failed_values FROM {table}"""
+
+
+AUDIT_BANK_TABLES_SQL = "\nUNION ALL\n".join(
+    [
+        _check(table, column, target, f"{column} NOT IN (SELECT {key} FROM {target} WHERE {key} IS NOT NULL)")
+        for table, column, target, key in LINKS
+    ]
+    + [
+        _check("fraud_txns", c, "txns", f"""transaction_id IN (SELECT transaction_id FROM txns WHERE {c} IS NOT NULL)
+    AND (transaction_id, {c}) NOT IN (SELECT (transaction_id, {c}) FROM txns WHERE {c} IS NOT NULL)""")
+        for c in AGREEMENT
+    ]
+)

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import REPORT_AS_OF
-from ledgerlens.functions.columns import shift_months
+from ledgerlens.functions.columns import date_lit, shift_months
 from ledgerlens.functions.stats import exact_quantiles
 from ledgerlens.operators import models as ml
 from ledgerlens.operators.features import customer_features as build_features
@@ -22,7 +23,7 @@ from ledgerlens.operators.transactions import one_row_per_transaction
 from ledgerlens.session import dataset_output_dir, durable, path_exists
 from ledgerlens.sources import BankTables
 from ledgerlens.sources.outbox import append_new
-from ledgerlens.sources.sinks import replace_table
+from ledgerlens.sources.sinks import replace_partitions, replace_table
 
 
 def _features(t: BankTables, as_of: datetime) -> DataFrame:
@@ -125,6 +126,35 @@ def fraud_detection_rate(spark: SparkSession, data_dir: str, as_of: datetime = R
     return ml.detection_rates(ml.cross_fitted(ml.fraud_training_rows(t.fraud, write_features(spark, t, as_of))))
 
 
+#: Past instants at which the churn model is put to the test.
+BACKTEST_CUTOFFS = tuple(datetime(year, month, 1) for year, month in ((2022, 1), (2022, 7), (2023, 1), (2023, 7), (2024, 1)))
+
+
+def churn_model_backtest(spark: SparkSession, data_dir: str, cutoffs: tuple[datetime, ...] = BACKTEST_CUTOFFS) -> DataFrame:
+    """How the churn model would have done at each of ``cutoffs``, knowing only what was known then.
+
+    Each model learns from the half-year before its cutoff and predicts the half-year after it.
+    The predictions are kept with their outcome, by cutoff.
+    """
+    t = BankTables(spark, data_dir)
+    known = {
+        at: durable(ml.churn_training_rows(t.customers, t.accounts, t.txns, write_features(spark, t, at), shift_months(at, 6)))
+        for at in sorted({shift_months(c, -6) for c in cutoffs} | set(cutoffs))
+    }
+    predicted = [
+        ml.fit_and_predict(known[shift_months(c, -6)], known[c], ["customer_id"]).withColumn("cutoff", date_lit(c)) for c in cutoffs
+    ]
+    path = dataset_output_dir(spark, data_dir, "churn_backtest")
+    stored = replace_partitions(reduce(DataFrame.unionByName, predicted), path, "cutoff")
+    return ml.backtest_report(stored, [c.date() for c in cutoffs])
+
+
+def fraud_factors(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """How much time, amount, location, frequency and type each help to tell fraud from legitimate transactions."""
+    t = BankTables(spark, data_dir)
+    return ml.factor_importance(ml.fraud_factor_rows(t.fraud, write_features(spark, t, as_of)))
+
+
 def flag_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
     """The -1/1 fraud flag: amounts outside interquartile fences of their transaction type."""
     txns = BankTables(spark, data_dir).txns
@@ -198,7 +228,7 @@ CUSTOMER_FEATURES_SQL = """WITH
   b AS (SELECT customer_id, coalesce(sum(balance), 0)::DOUBLE AS total_balance, count(DISTINCT account_id) AS n_acc
         FROM accounts WHERE customer_id IS NOT NULL GROUP BY 1),
   tx AS (SELECT transaction_id, max(account_id) AS account_id, max(transaction_date) AS td, max(amount) AS amount
-         FROM txns WHERE account_id IS NOT NULL AND transaction_date <= TIMESTAMP '2024-07-01' GROUP BY 1),
+         FROM txns GROUP BY 1 HAVING max(account_id) IS NOT NULL AND max(transaction_date) <= TIMESTAMP '2024-07-01'),
   act AS (SELECT a.customer_id, max(td) AS last_tx, count(*) FILTER (WHERE td >= TIMESTAMP '2023-07-01') AS tx_12m,
                  sum(tx.amount) AS s, count(tx.amount) AS n
           FROM tx JOIN accounts a ON tx.account_id = a.account_id WHERE a.customer_id IS NOT NULL GROUP BY 1),
@@ -210,7 +240,7 @@ CUSTOMER_FEATURES_SQL = """WITH
            (SELECT DISTINCT ON (call_id) * FROM support_calls
             WHERE customer_id IS NOT NULL AND call_date <= TIMESTAMP '2024-07-01') GROUP BY 1)
 SELECT j.customer_id,
-  coalesce(floor((epoch_us(TIMESTAMP '2024-07-01') - epoch_us(j.jd)) / 86400000000.0) / 365.25, 0.0) AS tenure,
+  coalesce((epoch_us(TIMESTAMP '2024-07-01') - epoch_us(j.jd)) / 86400000000.0 / 365.25, 0.0) AS tenure,
   coalesce(b.total_balance, 0.0) AS total_balance, coalesce(b.n_acc, 0)::BIGINT AS number_of_accounts,
   coalesce(floor((epoch_us(TIMESTAMP '2024-07-01') - epoch_us(act.last_tx)) / 86400000000.0),
            floor((epoch_us(TIMESTAMP '2024-07-01') - epoch_us(j.jd)) / 86400000000.0), 0)::BIGINT AS recency,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import transactions as tx
+from ledgerlens.operators.consolidation import take_in
+from ledgerlens.session import dataset_output_dir
 from ledgerlens.sources import BankTables
 
 
@@ -68,3 +70,19 @@ ENRICH_TRANSACTIONS_SQL = """SELECT x.transaction_id, x.account_id, x.transactio
        a.customer_id, c.state
 FROM txns x LEFT JOIN accounts a ON x.account_id = a.account_id
 LEFT JOIN bank_customers c ON a.customer_id = c.customer_id"""
+
+
+def consolidate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One complete, current row per transaction; the table is kept, and each run merges the feed into it."""
+    return take_in(BankTables(spark, data_dir).txns, dataset_output_dir(spark, data_dir, "transactions"))
+
+
+def latest_sql(field: str) -> str:
+    """The latest non-null value of a transaction's field."""
+    return f"arg_max({field}, ingested_at) FILTER (WHERE {field} IS NOT NULL) AS {field}"
+
+
+CONSOLIDATE_TRANSACTIONS_SQL = f"""SELECT transaction_id, {latest_sql("account_id")}, {latest_sql("transaction_date")},
+  {latest_sql("amount")}, {latest_sql("transaction_type")}, {latest_sql("season")},
+  count(DISTINCT ingested_at)::BIGINT AS deliveries, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM txns GROUP BY transaction_id"""
