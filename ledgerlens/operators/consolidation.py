@@ -57,9 +57,10 @@ def take_in(portion: DataFrame, path: str) -> DataFrame:
         fresh = durable(rows.subtract(known.select(rows.columns)))
     else:
         fresh = rows
-    fresh.repartition("part", F.pmod(F.xxhash64("ingested_at"), F.lit(8))).write.mode("append").partitionBy("part").parquet(deliveries)
+    # Rebalancing gives each part few files of a good size, and splits a part that is large.
+    fresh.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(deliveries)
     # Parts that the portion touches are worked out anew even if nothing in it was new: an earlier
     # run may have stopped between the two tables.
     again = spark.read.parquet(deliveries).where(F.col("part").isin(touched))
-    table = replace_partitions(consolidated(again).withColumn("part", part), current, "part")
+    table = replace_partitions(consolidated(again).withColumn("part", part).hint("rebalance", "part"), current, "part")
     return table.drop("part")
