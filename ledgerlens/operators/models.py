@@ -61,17 +61,22 @@ def forest_pipeline(seed: int = 42, trees: int = 60, depth: int = 8, with_contex
     return Pipeline(stages=[*steps, assembler, forest])
 
 
+#: Most rows of one partition in fitting, about. A forest keeps some hundred bytes for each row and tree pass.
+FIT_ROWS = 100_000
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """At least one partition per core for CPU-heavy fitting; large inputs are left as they are.
+    """``rows`` in as many partitions as fitting needs: one per core, and one per ``FIT_ROWS`` rows.
 
-    ``rows`` are stored ones, so that counting their partitions runs no plan.
+    ``rows`` are stored ones, so that counting them and their partitions runs no plan.
 
     A small training table is often coalesced into one partition, which would make every
-    pass of the forest a single task.
+    pass of the forest a single task. In a large one, partitions that grow with the table would
+    outgrow a task, since a row takes up far more room in fitting than it does when stored.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return durable(rows.repartition(cores))
+    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // FIT_ROWS))
+    if rows.rdd.getNumPartitions() < wanted:
+        return durable(rows.repartition(wanted))
     return rows
 
 

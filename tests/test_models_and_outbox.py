@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import models as ml
 from ledgerlens.plans import models, reports, segments
-from ledgerlens.session import dataset_output_dir
+from ledgerlens.session import dataset_output_dir, durable
 from ledgerlens.operators.features import FEATURES
 from ledgerlens.sources import BANK_TABLES, BankTables, read_table
 from ledgerlens.sources import loader
@@ -262,3 +262,12 @@ def test_small_appends_read_few_parts_of_the_outbox(spark, tmp_path):
     plan = compared._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "key_part" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == list(range(501))
+
+
+def test_fitting_never_gives_one_task_a_share_that_grows_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(ml, "FIT_ROWS", 100, raising=False)
+    cores = spark.sparkContext.defaultParallelism
+    for rows, at_least in ((50, cores), (10_000, 100)):
+        parts = ml.spread(durable(spark.range(rows).coalesce(1))).rdd.glom().map(len).collect()
+        assert sum(parts) == rows and len(parts) == at_least
+        assert max(parts) <= 120
