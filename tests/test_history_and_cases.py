@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import consolidation
 from ledgerlens.operators import models as ml
 from ledgerlens.operators.audit import audit
 from ledgerlens.operators.cases import fraud_case_files
@@ -166,3 +167,13 @@ def test_shuffling_uses_every_row_once(spark):
     shuffled = ml.shuffled_factors(rows).select("transaction_id", "other.amount").collect()
     assert sorted(r["amount"] for r in shuffled) == list(range(500))
     assert all(r["amount"] != r["transaction_id"] for r in shuffled)
+
+
+def test_consolidating_moves_the_deliveries_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(consolidation, "SLICE_ROWS", 10)
+    feed = _tx(spark, [(i % 500, i % 7, NOON, Decimal(i), "Payment", None, NOON + timedelta(minutes=i)) for i in range(1000)])
+    table = consolidated(consolidation.placed(feed, feed.count()), together=("slice",))
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1, plan
+    # Parts that are cut into slices hold the same rows.
+    assert_same_rows(spark_rows(take_in(feed, str(tmp_path / "kept"))), spark_rows(consolidated(feed)))
