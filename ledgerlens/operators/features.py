@@ -58,6 +58,14 @@ def years(earlier: Column, later: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(86_400_000_000.0) / 365.25
 
 
+def merged_transactions(txns: DataFrame) -> DataFrame:
+    """What the features need of each transaction, one row each.
+
+    Copies are merged first: one without an account or date may be the only one with the amount.
+    """
+    return one_row_per_transaction(txns, ("account_id", "transaction_date", "amount"))
+
+
 def customer_features(
     customers: DataFrame,
     accounts: DataFrame,
@@ -66,8 +74,12 @@ def customer_features(
     loans: DataFrame,
     calls: DataFrame,
     as_of: datetime,
+    merged: bool = False,
 ) -> DataFrame:
-    """One row per customer with the ten features at ``as_of`` (see ``FEATURES``)."""
+    """One row per customer with the ten features at ``as_of`` (see ``FEATURES``).
+
+    ``merged`` says that ``txns`` are ``merged_transactions`` already, which serve any number of instants.
+    """
     t = ts_lit(as_of)
     year_ago = ts_lit(shift_months(as_of, -12))
 
@@ -84,10 +96,7 @@ def customer_features(
         )
     )
 
-    # Copies are merged first: one without an account or date may be the only one with the amount.
-    dated = one_row_per_transaction(txns, ("account_id", "transaction_date", "amount")).where(
-        F.col("account_id").isNotNull() & (F.col("transaction_date") <= t)
-    )
+    dated = (txns if merged else merged_transactions(txns)).where(F.col("account_id").isNotNull() & (F.col("transaction_date") <= t))
     per_account = dated.groupBy("account_id").agg(
         F.max("transaction_date").alias("last_tx"),
         F.count_if(F.col("transaction_date") >= year_ago).alias("tx_12m"),

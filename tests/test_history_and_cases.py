@@ -15,6 +15,7 @@ from ledgerlens.operators import models as ml
 from ledgerlens.operators.audit import audit
 from ledgerlens.operators.cases import fraud_case_files
 from ledgerlens.operators.consolidation import consolidated, take_in
+from ledgerlens.operators.features import customer_features, merged_transactions
 from ledgerlens.operators.history import daily_history
 from ledgerlens.plans import dashboard, loading, models, reports
 from ledgerlens.session import dataset_output_dir
@@ -177,3 +178,20 @@ def test_consolidating_moves_the_deliveries_once(spark, tmp_path, monkeypatch):
     assert plan.count("Exchange") == 1, plan
     # Parts that are cut into slices hold the same rows.
     assert_same_rows(spark_rows(take_in(feed, str(tmp_path / "kept"))), spark_rows(consolidated(feed)))
+
+
+def test_merged_transactions_serve_the_features_without_merging_again(spark):
+    make = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name])
+    customers = make("bank_customers", [(1, "A", "2020-01-01", None, None), (2, "B", None, None, None)])
+    accounts = make("accounts", [(7, 1, "Savings", Decimal("10.00"))])
+    # Two copies of one transaction, each lacking what the other has.
+    txns = _tx(spark, [(1, 7, None, Decimal("5.00"), None, None, NOON), (1, None, NOON, None, None, None, NOON), (2, 7, NOON, Decimal("7.00"), None, None, NOON)])
+    others = [make(name, []) for name in ("cards", "loans", "support_calls")]
+    later = NOON + timedelta(days=9)
+    plain = customer_features(customers, accounts, txns, *others, later)
+    stored = spark.createDataFrame(merged_transactions(txns).collect(), merged_transactions(txns).schema)
+    merged = customer_features(customers, accounts, stored, *others, later, merged=True)
+    assert_same_rows(spark_rows(merged), spark_rows(plain))
+    by_transaction = "Aggregate [transaction_id"
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (plain, merged)]
+    assert by_transaction in plans[0] and by_transaction not in plans[1]
