@@ -49,6 +49,11 @@ def added_tokens(ranks_path: str) -> dict[str, int]:
     return {t["content"]: t["id"] for t in tokens}
 
 
+#: Words of each generation whose ids a worker remembers. Most words beyond these occur once, and workers
+#: keep what they remember while other steps run.
+REMEMBERED = 200_000
+
+
 @lru_cache(maxsize=1)
 def word_tokens(ranks_path: str) -> tuple[Callable[[str], bytes], Memo]:
     """An encoder to 32-bit little-endian ids, and its results for single words, kept by a worker between tasks."""
@@ -56,7 +61,7 @@ def word_tokens(ranks_path: str) -> tuple[Callable[[str], bytes], Memo]:
 
     coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=load_ranks(ranks_path), special_tokens=added_tokens(ranks_path))
     encode = lambda text: array("I", coder.encode(text, allowed_special="all")).tobytes()
-    return encode, Memo(lambda words: [encode(word.decode("utf-8", "replace")) for word in words])
+    return encode, Memo(lambda words: [encode(word.decode("utf-8", "replace")) for word in words], REMEMBERED)
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, end_id: int, capacity: int = 2048) -> DataFrame:

@@ -395,3 +395,15 @@ def test_pipeline_stages_keep_columns(spark, tmp_path):
         found = stage(spark, docs, str(tmp_path))
         assert name == "packing" or found.columns == docs.columns
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_a_worker_remembers_a_bounded_number_of_words():
+    from ledgerlens.llm.packing import ranks_file, word_tokens
+
+    encode, known = word_tokens(ranks_file())
+    for at in range(0, 450_000, 1000):  # words made up for the test
+        words = [b"w%d" % n for n in range(at, at + 1000)]
+        ids = known.joined([[word] for word in words])
+    assert ids[-1] == encode("w449999")
+    assert len(known.young) + len(known.old) <= 400_000
+    word_tokens.cache_clear()
