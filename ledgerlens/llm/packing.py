@@ -11,7 +11,6 @@ import base64
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -27,10 +26,6 @@ from ledgerlens.llm.textbytes import raw_texts
 
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space with what follows it. No token reaches from other characters into white space.
-_CHUNK = re.compile(rb"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
-#: White space beyond ASCII, which joins neighbouring white space; texts with it are encoded whole.
-_WIDE_SPACE = re.compile("[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -49,19 +44,28 @@ def added_tokens(ranks_path: str) -> dict[str, int]:
     return {t["content"]: t["id"] for t in tokens}
 
 
-#: Words of each generation whose ids a worker remembers. Most words beyond these occur once, and workers
-#: keep what they remember while other steps run.
+#: Short texts of each generation whose ids a worker remembers; workers keep them while other steps run.
 REMEMBERED = 200_000
+#: Most bytes of a text that is remembered. Longer ones seldom repeat and are encoded at once: looking up
+#: their words one by one takes longer than encoding does.
+SHORT = 32
 
 
 @lru_cache(maxsize=1)
 def word_tokens(ranks_path: str) -> tuple[Callable[[str], bytes], Memo]:
-    """An encoder to 32-bit little-endian ids, and its results for single words, kept by a worker between tasks."""
+    """An encoder to 32-bit little-endian ids, and its results for short texts, kept by a worker between tasks."""
     import tiktoken
 
     coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=load_ranks(ranks_path), special_tokens=added_tokens(ranks_path))
-    encode = lambda text: array("I", coder.encode(text, allowed_special="all")).tobytes()
-    return encode, Memo(lambda words: [encode(word.decode("utf-8", "replace")) for word in words], REMEMBERED)
+    encode = lambda text: coder.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+    return encode, Memo(lambda texts: [encode(text.decode("utf-8", "replace")) for text in texts], REMEMBERED)
+
+
+def token_ids(texts: list[bytes], ranks_path: str) -> list[bytes]:
+    """The ids of each UTF-8 text, 32-bit little-endian."""
+    encode, known = word_tokens(ranks_path)
+    short = known.joined([[text] if len(text) <= SHORT else [] for text in texts])
+    return [ids if len(text) <= SHORT else encode(text.decode("utf-8", "replace")) for text, ids in zip(texts, short)]
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -75,18 +79,14 @@ def token_pieces(docs: DataFrame, ranks_path: str, end_id: int, capacity: int =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, known = word_tokens(ranks_path)
         end = np.array([end_id], "<u4").tobytes()
         step = 4 * capacity
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                texts = raw_texts(part.column("text")).to_pylist()
-                wide = {i for i, text in enumerate(texts) if not text.isascii() and _WIDE_SPACE.search(text.decode("utf-8", "replace"))}
-                coded = known.joined([[] if i in wide else _CHUNK.findall(text) for i, text in enumerate(texts)])
                 row, start, ids, total = [], [], [], []
-                for i, code in enumerate(coded):
-                    code = (encode(texts[i].decode("utf-8", "replace")) if i in wide else code) + end
+                for i, code in enumerate(token_ids(raw_texts(part.column("text")).to_pylist(), ranks_path)):
+                    code += end
                     for begin in range(0, len(code), step):
                         row.append(i)
                         start.append(begin // 4)

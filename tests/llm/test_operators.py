@@ -407,3 +407,18 @@ def test_a_worker_remembers_a_bounded_number_of_words():
     assert ids[-1] == encode("w449999")
     assert len(known.young) + len(known.old) <= 400_000
     word_tokens.cache_clear()
+
+
+def test_long_texts_are_encoded_at_once():
+    from tokenizers import Tokenizer
+
+    from ledgerlens.llm.packing import ranks_file, token_ids, word_tokens
+
+    word_tokens.cache_clear()
+    coder = Tokenizer.from_file(ranks_file().replace(".tiktoken", ".json"))
+    # Made-up texts: many different words, white space of all kinds, and short ones that repeat.
+    texts = [" ".join(f"w{n}" for n in range(5000)), "a \n\n  b\u00a0 \tc\u3000\u3000d  \r\n" * 9, "", "ok", "ok", "<|endoftext|> so"]
+    found = token_ids([text.encode() for text in texts], ranks_file())
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [coder.encode(t, add_special_tokens=False).ids for t in texts]
+    assert word_tokens(ranks_file())[1].young.keys() == {b"", b"ok", b"<|endoftext|> so"}
+    word_tokens.cache_clear()
